@@ -160,7 +160,8 @@ _CUISINE_MAP_SQL = (
 )
 _CUISINES_SQL = (
     "list_filter(list_transform(string_split(coalesce(cuisine_codes, ''), ','), "
-    f"p -> element_at({_CUISINE_MAP_SQL}, regexp_replace(p, '^\\s+|\\s+$', '', 'g'))[1]), x -> x IS NOT NULL)"
+    f"lambda p: element_at({_CUISINE_MAP_SQL}, regexp_replace(p, '^\\s+|\\s+$', '', 'g'))[1]), "
+    "lambda x: x IS NOT NULL)"
 )
 
 ROUTE_REQUESTS_SQL = """

@@ -11,19 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# What the reader reports for an unquoted empty field when empty text must
+# stay distinct from NULL; a quoted empty field then reads as ''.
+NULL_MARKER = "\u0000forkcast:null\u0000"
+
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
     multiline: bool = False,
+    keep_empty_text: bool | None = None,
 ) -> DataFrame:
     """Read a headed CSV file or folder.
 
     Without a schema, column types are inferred, which costs a full extra
     pass over the input; jobs pass a declared schema. ``multiline`` keeps
     quoted line breaks inside values (RFC 4180 quoting, ``""`` as an escaped
-    quote).
+    quote). ``keep_empty_text`` (on by default for multi-line reads) reads an
+    unquoted empty field as NULL and a quoted one (``""``) as the empty text,
+    matching what ``write_csv`` writes.
     """
     reader = spark.read.option("header", True)
     if schema is None:
@@ -32,6 +39,10 @@ def read_csv(
         reader = reader.schema(schema)
     if multiline:
         reader = reader.option("multiLine", True).option("quote", '"').option("escape", '"')
+    if keep_empty_text is None:
+        keep_empty_text = multiline
+    if keep_empty_text:
+        reader = reader.option("nullValue", NULL_MARKER).option("emptyValue", "")
     return reader.csv(path)
 
 
