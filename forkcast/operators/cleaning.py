@@ -40,20 +40,23 @@ def type_ratings(raw: DataFrame) -> DataFrame:
     )
 
 
-def _usable(typed: DataFrame) -> DataFrame:
+def drop_incomplete(typed: DataFrame) -> DataFrame:
+    """Drop rows with a NULL in any column or a NaN rating."""
     rating = F.col("rating")
-    return typed.filter(
-        F.col("user_id").isNotNull()
-        & F.col("recipe_id").isNotNull()
-        & rating.isNotNull()
-        & ~F.isnan(rating)
-        & (rating != 0)
-    )
+    keep = ~F.isnan(rating)
+    for c in typed.columns:
+        keep = keep & F.col(c).isNotNull()
+    return typed.filter(keep)
+
+
+def drop_unrated(typed: DataFrame) -> DataFrame:
+    """Drop reviews without stars (rating 0) and nothing else; the range is unchecked."""
+    return typed.filter(F.col("rating") != 0)
 
 
 def clean_ratings(raw: DataFrame) -> DataFrame:
     """Raw export rows -> rating log rows ``(user_id int, recipe_id int, rating float)``."""
-    return _usable(type_ratings(drop_unused(raw)))
+    return drop_unrated(drop_incomplete(type_ratings(drop_unused(raw))))
 
 
 def drop_reason(raw: DataFrame) -> F.Column:
@@ -85,9 +88,14 @@ def digit_id_rows(raw: DataFrame, cols: Sequence[str] = ("user_id", "recipe_id")
     return raw.filter(keep)
 
 
+def non_digit_rows(df: DataFrame, col: str = "rating") -> DataFrame:
+    """Rows whose ``col`` is non-NULL and has a character outside 0-9."""
+    return df.filter(has_non_digit(col))
+
+
 def non_digit_rating_rows(raw: DataFrame) -> DataFrame:
     """Digit-id rows whose rating text has a character outside 0-9 ('4.5', ' 4 ', 'NaN')."""
-    return digit_id_rows(raw).filter(has_non_digit("rating"))
+    return non_digit_rows(digit_id_rows(raw), "rating")
 
 
 def has_non_digit_rating(raw: DataFrame) -> DataFrame:

@@ -58,8 +58,19 @@ def pair_bucket(seed: int, buckets: int = SPLIT_BUCKETS) -> Column:
     return F.pmod(mixed, F.lit(SPLIT_MODULUS)) % F.lit(buckets)
 
 
-def split_ratings(rows: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
-    """Every row with ``in_train``: about ``train_fraction`` of rows train, the rest are held out."""
+def split_ratings(
+    rows: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = SPLIT_SEED, method: str = "hash"
+) -> DataFrame:
+    """Every row with ``in_train``: about ``train_fraction`` of rows train, the rest are held out.
+
+    ``method="hash"`` (the default) depends only on row values and the seed.
+    ``method="random"`` draws per row, like ``randomSplit``; it is seeded but
+    moves when the input is partitioned differently.
+    """
+    if method == "random":
+        return rows.withColumn("in_train", F.rand(seed) < F.lit(train_fraction))
+    if method != "hash":
+        raise ValueError(f"unknown split method {method!r}")
     cut = int(round(train_fraction * SPLIT_BUCKETS))
     return rows.withColumn("in_train", F.coalesce(pair_bucket(seed) < F.lit(cut), F.lit(False)))
 

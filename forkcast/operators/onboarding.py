@@ -60,6 +60,13 @@ def starter_seeds(starter: DataFrame) -> DataFrame:
     )
 
 
+def filter_cuisines(starter: DataFrame, cuisines: list[str]) -> DataFrame:
+    """Starter rows of the named cuisines; names match exactly and an empty list keeps none."""
+    if not cuisines:
+        return starter.limit(0)
+    return starter.filter(F.col("cuisine").isin(*cuisines))
+
+
 def seed_ratings(requests: DataFrame, starter: DataFrame) -> DataFrame:
     """Cold start: one rating per starter recipe of each cuisine a new user chose.
 

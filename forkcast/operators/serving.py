@@ -58,6 +58,30 @@ def cut_candidates(candidates: DataFrame, routed: DataFrame, carry: tuple[str, .
     )
 
 
+def for_users(recs: DataFrame, users: DataFrame) -> DataFrame:
+    """Keep only the rows of users listed in ``users`` (one column ``user_id``)."""
+    return recs.join(users.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def attach_catalog(recs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add catalog fields by recipe id: absent recipes vanish, repeated catalog rows multiply."""
+    keyed = recs.withColumn("recipe_key", F.col("recipe_id").cast("bigint"))
+    return keyed.join(small_side(catalog_fields(catalog)), "recipe_key").drop("recipe_key")
+
+
+def rank_recommendations(recs: DataFrame, n: int = TOP_N, key: str = "request_id") -> DataFrame:
+    """The best ``n`` rows per ``key`` by score, ties by recipe id and catalog fields (NULLs first)."""
+    order = Window.partitionBy(key).orderBy(
+        F.desc("rating"),
+        F.asc("recipe_id"),
+        F.asc_nulls_first("name"),
+        F.asc_nulls_first("recipe_url"),
+        F.asc_nulls_first("time_to_cook"),
+        F.asc_nulls_first("spicy_or_no"),
+    )
+    return recs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+
+
 def personalize(
     candidates: DataFrame,
     routed: DataFrame,
@@ -73,20 +97,11 @@ def personalize(
     recipe id, name, url, time label, spice label ascending (NULLs first).
     ``carry`` names extra ``routed`` columns to keep, placed after ``user_id``.
     """
-    cut = cut_candidates(candidates, routed, carry).withColumn("recipe_key", F.col("recipe_id").cast("bigint"))
-    joined = cut.join(small_side(catalog_fields(catalog)), "recipe_key")
+    joined = attach_catalog(cut_candidates(candidates, routed, carry), catalog)
     kept = joined.filter(
         fits_cook_time("cook_time", "time_to_cook", include_15_min) & fits_spice("spicy_pref", "spicy_or_no")
     )
-    order = Window.partitionBy("request_id").orderBy(
-        F.desc("rating"),
-        F.asc("recipe_id"),
-        F.asc_nulls_first("name"),
-        F.asc_nulls_first("recipe_url"),
-        F.asc_nulls_first("time_to_cook"),
-        F.asc_nulls_first("spicy_or_no"),
-    )
-    ranked = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+    ranked = rank_recommendations(kept, n)
     columns = list(RESULT_COLUMNS)
     columns[3:3] = carry
     return ranked.select(*columns)

@@ -263,11 +263,25 @@ def preference_label_audit(catalog: DataFrame) -> DataFrame:
     )
 
 
+def preview(df: DataFrame, n: int = 20, order_by: Iterable[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, in a defined order when ``order_by`` names columns (NULLs first)."""
+    if order_by:
+        df = df.orderBy(*[F.asc_nulls_first(c) for c in order_by])
+    return df.limit(n)
+
+
 def rating_log_preview(log: DataFrame, n: int = 40) -> DataFrame:
     """The first ``n`` rows by user, recipe, rating (NULLs first, NaN after numbers)."""
-    return log.orderBy(
-        F.asc_nulls_first("user_id"), F.asc_nulls_first("recipe_id"), F.asc_nulls_first("rating")
-    ).limit(n)
+    return preview(log, n, ("user_id", "recipe_id", "rating"))
+
+
+def recipe_name_sql(catalog: DataFrame, recipe_id: int) -> DataFrame:
+    """The name lookup as a parameterised SQL query over the catalog DataFrame."""
+    return catalog.sparkSession.sql(
+        "SELECT recipe_id, name FROM {catalog} WHERE recipe_id = :recipe_id",
+        args={"recipe_id": recipe_id},
+        catalog=catalog,
+    )
 
 
 # Reference SQL (DuckDB dialect) over a view rating_log, and recipe_catalog where named.

@@ -201,3 +201,17 @@ def test_recipe_names_ignores_repeated_ids(spark):
     ids = spark.createDataFrame([(5,), (5,), (0,)], "recipe_id bigint")
     assert stats.recipe_names(catalog, ids).count() == 2
     assert stats.recipe_names(catalog, ids.filter(F.col("recipe_id") == 0)).count() == 0
+
+
+def test_small_operators(spark):
+    starter = spark.createDataFrame([(1, "thai", 4.0), (2, "Thai", 4.0)], STARTER_RECIPES)
+    assert [r.recipe_id for r in onboarding.filter_cuisines(starter, ["thai"]).collect()] == [1]
+    assert onboarding.filter_cuisines(starter, []).count() == 0
+    recs = spark.createDataFrame([(1, 5), (2, 6)], "user_id int, recipe_id int")
+    users = spark.createDataFrame([(2,), (2,), (3,)], "user_id int")
+    assert [tuple(r) for r in serving.for_users(recs, users).collect()] == [(2, 6)]
+    catalog = spark.createDataFrame([(7, "soup", None, None, None)], RECIPE_CATALOG)
+    assert [tuple(r) for r in stats.recipe_name_sql(catalog, 7).collect()] == [(7, "soup")]
+    log = log_of(spark, [(2, 1, 1.0), (None, 5, None), (1, 1, float("nan")), (1, 1, 2.0)])
+    first = [tuple(r) for r in stats.preview(log, 3, ("user_id", "recipe_id", "rating")).collect()]
+    assert first[0] == (None, 5, None) and first[1] == (1, 1, 2.0) and first[2][0] == 1 and math.isnan(first[2][2])
