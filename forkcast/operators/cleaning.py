@@ -115,6 +115,30 @@ def raw_rating_audit(raw: DataFrame) -> DataFrame:
     ).withColumn("has_non_digit_rating", F.col("non_digit_ratings") > 0)
 
 
+ISO_DATE = r"^([0-9]{4})-[0-9]{2}-[0-9]{2}$"
+US_DATE = r"^[0-9]{2}/[0-9]{2}/([0-9]{4})$"
+
+
+def rating_year(date: str = "date") -> F.Column:
+    """The year of a rating day written YYYY-MM-DD or MM/DD/YYYY, else NULL."""
+    text = F.col(date)
+    iso = F.when(text.rlike(ISO_DATE), F.regexp_extract(text, ISO_DATE, 1))
+    us = F.when(text.rlike(US_DATE), F.regexp_extract(text, US_DATE, 1))
+    return F.coalesce(iso, us).cast("int")
+
+
+def raw_ratings_by_year(raw: DataFrame) -> DataFrame:
+    """Raw export rows per rating year, and how many of them the cleaning keeps.
+
+    Rows whose date is missing or in another format (broken rows among them)
+    fall in the NULL year.
+    """
+    kept = drop_reason(raw).isNull()
+    return raw.groupBy(rating_year().alias("year")).agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_if(kept).alias("kept_rows")
+    )
+
+
 # Reference SQL for the cleaning rules (DuckDB dialect), over a view raw_ratings.
 _ID_SQL = (
     "CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+') "
@@ -152,6 +176,20 @@ SELECT user_id, recipe_id, date, rating, review, reason FROM (
 WHERE reason IS NOT NULL
 """
 
+RAW_RATINGS_BY_YEAR_SQL = f"""
+SELECT year, count(*) AS raw_rows, count(*) FILTER (WHERE reason IS NULL) AS kept_rows FROM (
+  SELECT CAST(coalesce(
+           CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN substr(date, 1, 4) END,
+           CASE WHEN regexp_full_match(date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN substr(date, 7, 4) END)
+         AS INTEGER) AS year,
+    CASE WHEN {_ID_SQL.format(c="user_id")} IS NULL THEN 'bad_user_id'
+         WHEN {_ID_SQL.format(c="recipe_id")} IS NULL THEN 'bad_recipe_id'
+         WHEN ({_RATING_SQL}) IS NULL OR isnan({_RATING_SQL}) THEN 'bad_rating'
+         WHEN ({_RATING_SQL}) = 0 THEN 'zero_rating' END AS reason
+  FROM raw_ratings) AS dated
+GROUP BY year
+"""
+
 _DIGITS = "({c} IS NOT NULL AND NOT regexp_matches({c}, '[^0-9]'))"
 _DIGIT_IDS = _DIGITS.format(c="user_id") + " AND " + _DIGITS.format(c="recipe_id")
 _NON_DIGIT_RATING = "(rating IS NOT NULL AND regexp_matches(rating, '[^0-9]'))"

@@ -102,6 +102,15 @@ def submitted_log_rows(submitted: DataFrame) -> DataFrame:
     return conform_to_log(distinct_submissions(submitted))
 
 
+def redelivered_submissions(submitted: DataFrame) -> DataFrame:
+    """Submission ids the feed delivered more than once, with the number of copies."""
+    return (
+        submitted.groupBy("submission_id")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("submitted_at").alias("submitted_at"))
+        .filter(F.col("copies") > 1)
+    )
+
+
 def repeated_request_users(requests: DataFrame) -> DataFrame:
     """Users with more than one request, and the id of their earliest request."""
     return (
@@ -195,6 +204,11 @@ FROM (SELECT request_id, user_id, unnest(list_distinct({_CUISINES_SQL})) AS cuis
 JOIN starter_recipes AS s ON s.cuisine = r.cuisine
 """
 
+REDELIVERED_SUBMISSIONS_SQL = """
+SELECT submission_id, count(*) AS copies, min(submitted_at) AS submitted_at
+FROM submitted_ratings GROUP BY submission_id HAVING count(*) > 1
+"""
+
 REPEATED_REQUEST_USERS_SQL = """
 SELECT user_id, count(*) AS requests, arg_min(request_id, (requested_at, request_id)) AS first_request_id
 FROM user_requests GROUP BY user_id HAVING count(*) > 1

@@ -270,6 +270,18 @@ def preview(df: DataFrame, n: int = 20, order_by: Iterable[str] | None = None) -
     return df.limit(n)
 
 
+def rating_value_histogram(log: DataFrame) -> DataFrame:
+    """How often each rating value occurs, and whether it lies in the 1-5 star range.
+
+    Cleaning and appends never check the range, so this is where values such
+    as 0, 9, 55 or -2 become visible. NULL and NaN form groups of their own.
+    """
+    rating = F.col("rating")
+    return log.groupBy("rating").agg(F.count(F.lit(1)).alias("rows")).select(
+        "rating", "rows", F.coalesce((rating >= 1) & (rating <= 5), F.lit(False)).alias("in_star_range")
+    )
+
+
 def rating_log_preview(log: DataFrame, n: int = 40) -> DataFrame:
     """The first ``n`` rows by user, recipe, rating (NULLs first, NaN after numbers)."""
     return preview(log, n, ("user_id", "recipe_id", "rating"))
@@ -378,6 +390,10 @@ SELECT time_to_cook, spicy_or_no, count(*) AS catalog_rows,
        coalesce(spicy_or_no = 'not spicy', false) AS fits_no_spicy
 FROM recipe_catalog GROUP BY time_to_cook, spicy_or_no
 """
+RATING_VALUE_HISTOGRAM_SQL = """
+SELECT rating, count(*) AS rows, coalesce(rating >= 1 AND rating <= 5 AND NOT isnan(rating), false) AS in_star_range
+FROM rating_log GROUP BY rating
+"""
 RATING_LOG_PREVIEW_SQL = """
 SELECT user_id, recipe_id, rating FROM rating_log
 ORDER BY user_id NULLS FIRST, recipe_id NULLS FIRST, rating NULLS FIRST LIMIT 40

@@ -63,6 +63,10 @@ def dropped_raw_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.dropped_ratings(tables.raw_ratings(spark, data_dir))
 
 
+def raw_ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.raw_ratings_by_year(tables.raw_ratings(spark, data_dir))
+
+
 def csv_round_trip_raw_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw ratings as headed CSV, then read them back with multi-line records."""
     path = fresh_dir(spark, "raw-ratings-csv")
@@ -209,6 +213,10 @@ def top_rated_popular_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.top_rated_popular_recipes(_log(spark, data_dir))
 
 
+def rating_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.rating_value_histogram(_log(spark, data_dir))
+
+
 def preference_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.preference_label_audit(tables.recipe_catalog(spark, data_dir))
 
@@ -237,6 +245,10 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redelivered_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return onboarding.redelivered_submissions(tables.submitted_ratings(spark, data_dir))
+
+
 def repeated_request_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return onboarding.repeated_request_users(tables.user_requests(spark, data_dir))
 

@@ -55,6 +55,9 @@ CASES = {
         recommend.TRAINING_INPUT_RETURNING_USERS_SQL,
     ),
     "split_ratings": (jobs.split_ratings, model.SPLIT_RATINGS_SQL),
+    "rating_value_histogram": (jobs.rating_value_histogram, stats.RATING_VALUE_HISTOGRAM_SQL),
+    "redelivered_submissions": (jobs.redelivered_submissions, onboarding.REDELIVERED_SUBMISSIONS_SQL),
+    "raw_ratings_by_year": (jobs.raw_ratings_by_year, cleaning.RAW_RATINGS_BY_YEAR_SQL),
 }
 
 
