@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
+_persisted: list[DataFrame] = []
+
 
 def max_broadcast_rows(df: DataFrame) -> int:
     conf = df.sparkSession.conf.get("forkcast.broadcast.maxRows", None)
@@ -34,5 +36,16 @@ def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
         return df
     limit = max_broadcast_rows(df) if max_rows is None else max_rows
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _persisted.append(kept)
     rows = kept.limit(limit + 1).count()
     return F.broadcast(kept) if rows <= limit else kept
+
+
+def release_small_sides() -> None:
+    """Unpersist the sides cached by ``small_side`` once the jobs that used them are done.
+
+    Long-running loops (the streaming serving job) call this after each
+    micro-batch so cached sides do not pile up.
+    """
+    while _persisted:
+        _persisted.pop().unpersist()

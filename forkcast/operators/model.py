@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.sources.workspace import shared_dir
@@ -34,20 +34,36 @@ SPLIT_BUCKETS = 10_000
 SPLIT_MODULUS = 1_000_003
 
 
+DEFAULT_BLOCKS = 10
+
+
 @dataclass(frozen=True)
 class AlsParams:
-    """ALS settings; block counts are explicit so that reruns agree."""
+    """ALS settings; block counts are explicit so that reruns agree.
+
+    Block counts left as ``None`` come from the session setting
+    ``forkcast.als.blocks`` (default 10). On a cluster set it to about the
+    number of executor cores: it is the parallelism of every sweep, and it
+    must stay the same between runs that should agree.
+    """
 
     rank: int = 5
     max_iter: int = 20
     reg_param: float = 0.15
     nonnegative: bool = True
     seed: int = 42
-    num_user_blocks: int = 10
-    num_item_blocks: int = 10
+    num_user_blocks: int | None = None
+    num_item_blocks: int | None = None
     checkpoint_interval: int = 10
 
 
+def _blocks(spark, given: int | None) -> int:
+    if given:
+        return given
+    conf = spark.conf.get("forkcast.als.blocks", None)
+    return int(conf) if conf else DEFAULT_BLOCKS
+
+
 def pair_bucket(seed: int, buckets: int = SPLIT_BUCKETS) -> Column:
     """A bucket in [0, buckets) from user, recipe and seed, in 64-bit arithmetic."""
     mixed = (
@@ -89,7 +105,8 @@ def holdout_rows(split: DataFrame) -> DataFrame:
     return usable_ratings(split.filter(~F.col("in_train"))).select("user_id", "recipe_id", "rating")
 
 
-def als_estimator(params: AlsParams = AlsParams()) -> ALS:
+def als_estimator(params: AlsParams = AlsParams(), spark=None) -> ALS:
+    spark = spark or SparkSession.getActiveSession()
     return ALS(
         userCol="user_id",
         itemCol="recipe_id",
@@ -101,8 +118,8 @@ def als_estimator(params: AlsParams = AlsParams()) -> ALS:
         implicitPrefs=False,
         coldStartStrategy="drop",
         seed=params.seed,
-        numUserBlocks=params.num_user_blocks,
-        numItemBlocks=params.num_item_blocks,
+        numUserBlocks=_blocks(spark, params.num_user_blocks),
+        numItemBlocks=_blocks(spark, params.num_item_blocks),
         checkpointInterval=params.checkpoint_interval,
     )
 
@@ -113,7 +130,7 @@ def train_rating_model(train: DataFrame, params: AlsParams = AlsParams()) -> ALS
     rows = usable_ratings(train).select("user_id", "recipe_id", "rating")
     if rows.isEmpty():
         raise ValueError("no training rows: the popularity threshold or the split left nothing")
-    return als_estimator(params).fit(rows)
+    return als_estimator(params, train.sparkSession).fit(rows)
 
 
 def model_factors(model: ALSModel) -> DataFrame:
@@ -155,18 +172,23 @@ def recommend_for_users(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
     return _flatten_lists(model.recommendForUserSubset(users.select("user_id").distinct(), k), "user_id")
 
 
-def recommend_for_requests(model: ALSModel, routed: DataFrame, max_k: int) -> DataFrame:
+def recommend_for_requests(
+    model: ALSModel, routed: DataFrame, max_k: int, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Each routed request's best candidates at its own depth ``k`` (at most ``max_k``).
 
     Users are scored once at ``max_k``; each request then keeps its first
-    ``k``. A request whose user has no factors gets no rows.
+    ``k``. A request whose user has no factors gets no rows. ``carry`` names
+    ``routed`` columns to keep on every row (the serving jobs carry the
+    preference answers so that no second join is needed).
     """
     lists = recommend_for_users(model, routed, max_k)
+    extra = [c for c in carry if c not in ("request_id", "user_id", "k")]
     return (
-        routed.select("request_id", "user_id", "k")
+        routed.select("request_id", "user_id", "k", *extra)
         .join(lists, "user_id")
         .filter(F.col("rank") <= F.col("k"))
-        .select("request_id", "rank", "user_id", "recipe_id", "rating")
+        .select("request_id", "rank", "user_id", "recipe_id", "rating", *(["k"] if "k" in carry else []), *extra)
     )
 
 
@@ -216,7 +238,7 @@ def tune_rating_model(
     rows = usable_ratings(train).select("user_id", "recipe_id", "rating").withColumn(
         "fold", fold_column(folds, params.seed)
     )
-    als = als_estimator(params)
+    als = als_estimator(params, train.sparkSession)
     grid = ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(reg_params)).build()
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
     cv = CrossValidator(

@@ -41,18 +41,34 @@ def catalog_fields(catalog: DataFrame) -> DataFrame:
     )
 
 
+ANSWER_COLUMNS = ("k", "cook_time", "spicy_pref")
+
+
+def per_request(*order) -> Window:
+    """A window over one request's rows.
+
+    Partitioned by user and request: a request belongs to one user, so rows
+    already partitioned by user need no further shuffle.
+    """
+    return Window.partitionBy("user_id", "request_id").orderBy(*order)
+
+
 def cut_candidates(candidates: DataFrame, routed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each request's first ``k`` candidates by score descending, then smaller recipe id.
 
     ``candidates``: ``(request_id, user_id, recipe_id, rating)``; ``routed``
-    supplies ``k``, ``cook_time`` and ``spicy_pref`` per request.
+    supplies ``k``, ``cook_time`` and ``spicy_pref`` per request. Candidates
+    that already carry the answers and their model ``rank`` (as the serving
+    jobs produce them) are cut by that rank without a join or a window.
     """
-    by_score = Window.partitionBy("request_id").orderBy(F.desc("rating"), F.asc("recipe_id"))
-    answers = routed.select("request_id", "k", "cook_time", "spicy_pref", *carry)
+    needed = set(ANSWER_COLUMNS) | set(carry) | {"rank"}
+    if needed <= set(candidates.columns):
+        return candidates.filter(F.col("rank") <= F.col("k")).drop("rank")
+    answers = routed.select("request_id", *ANSWER_COLUMNS, *carry)
     return (
         candidates.select("request_id", "user_id", "recipe_id", "rating")
         .join(answers, "request_id")
-        .withColumn("depth", F.row_number().over(by_score))
+        .withColumn("depth", F.row_number().over(per_request(F.desc("rating"), F.asc("recipe_id"))))
         .filter(F.col("depth") <= F.col("k"))
         .drop("depth")
     )
@@ -69,9 +85,9 @@ def attach_catalog(recs: DataFrame, catalog: DataFrame) -> DataFrame:
     return keyed.join(small_side(catalog_fields(catalog)), "recipe_key").drop("recipe_key")
 
 
-def rank_recommendations(recs: DataFrame, n: int = TOP_N, key: str = "request_id") -> DataFrame:
-    """The best ``n`` rows per ``key`` by score, ties by recipe id and catalog fields (NULLs first)."""
-    order = Window.partitionBy(key).orderBy(
+def rank_recommendations(recs: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The best ``n`` rows per request by score, ties by recipe id and catalog fields (NULLs first)."""
+    order = per_request(
         F.desc("rating"),
         F.asc("recipe_id"),
         F.asc_nulls_first("name"),

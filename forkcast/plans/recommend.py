@@ -99,7 +99,7 @@ def train_and_serve(
     split = split_ratings(popular, settings.train_fraction, settings.seed)
     model = train_rating_model(training_rows(split), settings.params)
     max_k = max(settings.k_new, settings.k_returning)
-    candidates = recommend_for_requests(model, routed, max_k)
+    candidates = recommend_for_requests(model, routed, max_k, carry=("k", "cook_time", "spicy_pref", *carry))
     recs = personalize(candidates, routed, catalog, settings.n, settings.include_15_min, carry=carry)
     return Served(recs, model, split)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkcast.operators.joins import release_small_sides
 from forkcast.operators.onboarding import route_requests, seed_log_rows
 from forkcast.operators.stats import key_stats, popular_recipes, profile_from_key_stats, rating_profile_exact_sql
 from forkcast.plans.recommend import LOG_WITH_SUBMISSIONS_SQL, ServingSettings, train_and_serve
@@ -140,6 +141,7 @@ def stream_request_recommendations(spark: SparkSession, data_dir: str) -> DataFr
         out = served.recommendations.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         out.write.mode("overwrite").parquet(f"{work}/recommendations/batch-{batch_id:06d}")
         batch.unpersist()
+        release_small_sides()
 
     requests = _stream_of(spark, data_dir, "user_requests", USER_REQUESTS)
     streams.run([streams.serve_stream(requests, serve_batch, f"{work}/checkpoint-requests")])
