@@ -205,7 +205,7 @@ JOIN starter_recipes AS s ON s.cuisine = r.cuisine
 """
 
 REDELIVERED_SUBMISSIONS_SQL = """
-SELECT submission_id, count(*) AS copies, min(submitted_at) AS submitted_at
+SELECT submission_id, count(*) AS copies, CAST(min(submitted_at) AS TIMESTAMP) AS submitted_at
 FROM submitted_ratings GROUP BY submission_id HAVING count(*) > 1
 """
 

@@ -74,6 +74,18 @@ def cut_candidates(candidates: DataFrame, routed: DataFrame, carry: tuple[str, .
     )
 
 
+def filter_cook_time(recs: DataFrame, cook_time, include_15_min: bool = False) -> DataFrame:
+    """Rows whose ``time_to_cook`` fits the cook-time answer (a value or a column)."""
+    answer = cook_time if isinstance(cook_time, (str, F.Column)) else F.lit(cook_time)
+    return recs.filter(fits_cook_time(answer, "time_to_cook", include_15_min))
+
+
+def filter_spicy(recs: DataFrame, spicy_pref) -> DataFrame:
+    """Rows whose ``spicy_or_no`` fits the spice answer (a value or a column)."""
+    answer = spicy_pref if isinstance(spicy_pref, (str, F.Column)) else F.lit(spicy_pref)
+    return recs.filter(fits_spice(answer, "spicy_or_no"))
+
+
 def for_users(recs: DataFrame, users: DataFrame) -> DataFrame:
     """Keep only the rows of users listed in ``users`` (one column ``user_id``)."""
     return recs.join(users.select("user_id").distinct(), "user_id", "left_semi")

@@ -314,7 +314,7 @@ def evaluate_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.tune_rating_model(model.training_rows(split_ratings(spark, data_dir)), parallelism=2)
+    return model.tune_rating_model(model.training_rows(split_ratings(spark, data_dir)), parallelism=4)
 
 
 # Whole recommendation jobs.

@@ -151,7 +151,7 @@ def stream_request_recommendations(spark: SparkSession, data_dir: str) -> DataFr
 # Reference SQL (DuckDB dialect) for the final state of the streams, over views named after the tables.
 RECIPE_RATING_COUNTS_SQL = """
 SELECT recipe_id, count(*) AS submissions, avg(CAST(rating AS DOUBLE)) AS mean_rating,
-       max(submitted_at) AS last_submitted_at
+       CAST(max(submitted_at) AS TIMESTAMP) AS last_submitted_at
 FROM (SELECT DISTINCT * FROM submitted_ratings) GROUP BY recipe_id
 """
 

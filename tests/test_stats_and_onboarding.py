@@ -215,3 +215,22 @@ def test_small_operators(spark):
     log = log_of(spark, [(2, 1, 1.0), (None, 5, None), (1, 1, float("nan")), (1, 1, 2.0)])
     first = [tuple(r) for r in stats.preview(log, 3, ("user_id", "recipe_id", "rating")).collect()]
     assert first[0] == (None, 5, None) and first[1] == (1, 1, 2.0) and first[2][0] == 1 and math.isnan(first[2][2])
+
+
+def test_preference_filters(spark):
+    recs = spark.createDataFrame(
+        [(1, "15-minutes-or-less", "spicy"), (2, "30-minutes-or-less", "not spicy"), (3, "60-minutes-or-less", None),
+         (4, "4-hours-or-less", "Not Spicy"), (5, None, "not spicy")],
+        "recipe_id int, time_to_cook string, spicy_or_no string",
+    )
+
+    def ids(df):
+        return sorted(r.recipe_id for r in df.collect())
+
+    assert ids(serving.filter_cook_time(recs, 1)) == [2]
+    assert ids(serving.filter_cook_time(recs, 2)) == [2, 3]
+    assert ids(serving.filter_cook_time(recs, 3)) == [1, 2, 3, 4, 5]
+    assert ids(serving.filter_cook_time(recs, 1, include_15_min=True)) == [1, 2]
+    assert ids(serving.filter_spicy(recs, 2)) == [2, 5]
+    assert ids(serving.filter_spicy(recs, 1)) == [1, 2, 3, 4, 5]
+    assert ids(serving.filter_cook_time(recs, None)) == [1, 2, 3, 4, 5]
