@@ -214,6 +214,39 @@ def evaluate_holdout_rmse(predictions: DataFrame, train: DataFrame) -> DataFrame
     )
 
 
+def activity_bucket(count: Column) -> Column:
+    """Users by number of training ratings: '1', '2-4', '5-19', '20+'."""
+    return (
+        F.when(count >= 20, F.lit("20+"))
+        .when(count >= 5, F.lit("5-19"))
+        .when(count >= 2, F.lit("2-4"))
+        .otherwise(F.lit("1"))
+    )
+
+
+def holdout_rmse_by_user_activity(predictions: DataFrame, train: DataFrame) -> DataFrame:
+    """Holdout error per bucket of user activity, against the mean-rating baseline.
+
+    Shows where the model gains on or loses to always predicting the mean:
+    users with a handful of training ratings get noisy factors.
+    """
+    usable = usable_ratings(train)
+    train_mean = usable.select(F.avg(F.col("rating").cast("double"))).scalar()
+    activity = usable.groupBy("user_id").agg(F.count(F.lit(1)).alias("train_ratings"))
+    rating = F.col("rating").cast("double")
+    err = F.col("prediction").cast("double") - rating
+    return (
+        predictions.join(activity, "user_id")
+        .groupBy(activity_bucket(F.col("train_ratings")).alias("activity"))
+        .agg(
+            F.count_distinct("user_id").alias("users"),
+            F.count(F.lit(1)).alias("rows_scored"),
+            F.sqrt(F.avg(err * err)).alias("rmse"),
+            F.sqrt(F.avg((train_mean - rating) * (train_mean - rating))).alias("baseline_rmse"),
+        )
+    )
+
+
 def fold_column(folds: int, seed: int) -> Column:
     """Fold number in [0, folds) from the pair hash, so a pair's rows share a fold."""
     return (pair_bucket(seed + 1, SPLIT_MODULUS) % F.lit(folds)).cast("int")

@@ -146,3 +146,23 @@ def flatten_recommendations(lists: DataFrame) -> DataFrame:
         F.col("rec.recipe_id").alias("recipe_id"),
         F.col("rec.rating").alias("rating"),
     )
+
+
+def catalog_coverage(recs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How much of the catalog the served lists reach, and how concentrated they are.
+
+    One row: served requests and rows, distinct recipes served, distinct
+    catalog recipes, the covered share, and the share of rows taken by the
+    most served recipe.
+    """
+    catalog_recipes = catalog.select(F.count_distinct("recipe_id")).scalar()
+    served_requests = recs.select(F.count_distinct("request_id")).scalar()
+    per_recipe = recs.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("rows"))
+    return per_recipe.agg(
+        served_requests.alias("served_requests"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("served_rows"),
+        F.count(F.lit(1)).alias("distinct_recipes"),
+        catalog_recipes.alias("catalog_recipes"),
+        F.try_divide(F.count(F.lit(1)), catalog_recipes).cast("double").alias("coverage"),
+        F.try_divide(F.max("rows"), F.sum("rows")).cast("double").alias("top_recipe_share"),
+    )

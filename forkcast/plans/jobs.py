@@ -17,7 +17,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.operators import cleaning, model, onboarding, stats
+from forkcast.operators import cleaning, model, onboarding, serving, stats
 from forkcast.plans import recommend
 from forkcast.sources import tables
 from forkcast.sources.csv import read_csv, write_csv
@@ -313,6 +313,12 @@ def evaluate_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.evaluate_holdout_rmse(predictions, model.training_rows(split))
 
 
+def holdout_rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = split_ratings(spark, data_dir)
+    predictions = model.predict_holdout(log_model(spark, data_dir), split)
+    return model.holdout_rmse_by_user_activity(predictions, model.training_rows(split))
+
+
 def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.tune_rating_model(model.training_rows(split_ratings(spark, data_dir)), parallelism=4)
 
@@ -352,6 +358,11 @@ def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.recommendations
 
 
+def recommendation_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog coverage and concentration of one mixed serving batch."""
+    return serving.catalog_coverage(serve_requests(spark, data_dir), tables.recipe_catalog(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) for the jobs that combine operators, over views named after the tables.
 CSV_ROUND_TRIP_RAW_RATINGS_SQL = "SELECT user_id, recipe_id, date, rating, review FROM raw_ratings"
 

@@ -12,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.operators.joins import release_small_sides
-from forkcast.operators.onboarding import route_requests, seed_log_rows
 from forkcast.operators.stats import key_stats, popular_recipes, profile_from_key_stats, rating_profile_exact_sql
-from forkcast.plans.recommend import LOG_WITH_SUBMISSIONS_SQL, ServingSettings, train_and_serve
+from forkcast.plans.recommend import LOG_WITH_SUBMISSIONS_SQL
 from forkcast.sources import tables
 from forkcast.sources.rating_log import RatingLog, read_log_location
 from forkcast.sources.schemas import RAW_RATINGS, SUBMITTED_RATINGS, USER_REQUESTS
@@ -117,34 +115,18 @@ def stream_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve arriving requests batch by batch, retraining on the log as it grows.
 
-    Submitted ratings stream into the log first. Then every micro-batch of
-    requests appends its new users' seeds, retrains one model on the log as
-    it stands, and serves that batch's requests. Seeds and recommendations
-    of a batch are written to folders named by the batch id, so a replayed
-    batch rewrites its own output instead of adding to it.
+    Submitted ratings stream into the log first; then each micro-batch of
+    requests seeds its new users, retrains, and serves that batch.
     """
     work = fresh_dir(spark, "stream-serving")
     feed = _stream_of(spark, data_dir, "submitted_ratings", SUBMITTED_RATINGS)
     streams.run([streams.submitted_to_log_stream(feed, f"{work}/submitted", f"{work}/checkpoint-submitted")])
     log = _base_log(data_dir).with_part(f"{work}/submitted")
-    starter = tables.starter_recipes(spark, data_dir)
-    catalog = tables.recipe_catalog(spark, data_dir)
-    settings = ServingSettings()
-
-    def serve_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        seeds_dir = f"{work}/seeds/batch-{batch_id:06d}"
-        seed_log_rows(batch, starter).write.mode("overwrite").parquet(seeds_dir)
-        grown = log.with_part(f"{work}/seeds/batch-*").read(spark)
-        routed = route_requests(batch)
-        served = train_and_serve(grown, routed, catalog, settings, carry=("user_type",))
-        out = served.recommendations.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        out.write.mode("overwrite").parquet(f"{work}/recommendations/batch-{batch_id:06d}")
-        batch.unpersist()
-        release_small_sides()
-
     requests = _stream_of(spark, data_dir, "user_requests", USER_REQUESTS)
-    streams.run([streams.serve_stream(requests, serve_batch, f"{work}/checkpoint-requests")])
+    query = streams.recommendation_stream(
+        requests, log, tables.starter_recipes(spark, data_dir), tables.recipe_catalog(spark, data_dir), work
+    )
+    streams.run([query])
     return spark.read.parquet(f"{work}/recommendations/batch-*")
 
 

@@ -29,8 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from forkcast.operators.cleaning import clean_ratings
+from forkcast.operators.joins import release_small_sides
 from forkcast.operators.onboarding import route_requests, seed_log_rows
-from forkcast.sources.rating_log import conform_to_log
+from forkcast.operators.stats import key_stats
+from forkcast.plans.recommend import ServingSettings, train_and_serve
+from forkcast.sources.rating_log import RatingLog, conform_to_log
 
 
 def read_stream(
@@ -126,8 +129,6 @@ def recipe_submission_totals(submitted: DataFrame, dedupe_horizon: str | None =
 
 def submission_key_stats(submitted: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
     """Running per-recipe and per-user statistics of distinct submissions, as in ``key_stats``."""
-    from forkcast.operators.stats import key_stats
-
     return key_stats(conform_to_log(distinct_submission_stream(submitted, dedupe_horizon)))
 
 
@@ -146,3 +147,36 @@ def serve_stream(
     """Call ``serve_batch`` on each micro-batch of arriving requests."""
     writer = requests.writeStream.foreachBatch(serve_batch)
     return _start(writer, checkpoint, once).start()
+
+
+def recommendation_stream(
+    requests: DataFrame,
+    log: RatingLog,
+    starter: DataFrame,
+    catalog: DataFrame,
+    work: str,
+    settings: ServingSettings | None = None,
+    once: bool = True,
+) -> StreamingQuery:
+    """Serve arriving requests batch by batch, retraining on the log as it grows.
+
+    Every micro-batch appends its new users' seeds under ``work/seeds``,
+    retrains one model on the log as it then stands (so new users have
+    factors), and writes the batch's recommendations under
+    ``work/recommendations``. Both are written to folders named by the batch
+    id, so a replayed batch rewrites its own output instead of adding to it.
+    """
+    settings = settings or ServingSettings()
+    spark = requests.sparkSession
+
+    def serve_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        seed_log_rows(batch, starter).write.mode("overwrite").parquet(f"{work}/seeds/batch-{batch_id:06d}")
+        grown = log.with_part(f"{work}/seeds/batch-*").read(spark)
+        served = train_and_serve(grown, route_requests(batch), catalog, settings, carry=("user_type",))
+        out = served.recommendations.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        out.write.mode("overwrite").parquet(f"{work}/recommendations/batch-{batch_id:06d}")
+        batch.unpersist()
+        release_small_sides()
+
+    return serve_stream(requests, serve_batch, f"{work}/checkpoint-requests", once)

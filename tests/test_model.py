@@ -123,3 +123,11 @@ def test_tuning_grid_marks_one_best_point(planted):
     assert len(grid) == 2 and sum(r.is_best for r in grid) == 1
     best = [r for r in grid if r.is_best][0]
     assert best.mean_rmse == min(r.mean_rmse for r in grid)
+
+
+def test_rmse_by_activity_covers_every_scored_row(fitted):
+    split, m = fitted
+    preds = model.predict_holdout(m, split)
+    buckets = model.holdout_rmse_by_user_activity(preds, model.training_rows(split)).collect()
+    assert sum(b.rows_scored for b in buckets) == preds.count()
+    assert {b.activity for b in buckets} <= {"1", "2-4", "5-19", "20+"}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from forkcast.operators import onboarding, serving, stats
@@ -234,3 +235,12 @@ def test_preference_filters(spark):
     assert ids(serving.filter_spicy(recs, 2)) == [2, 5]
     assert ids(serving.filter_spicy(recs, 1)) == [1, 2, 3, 4, 5]
     assert ids(serving.filter_cook_time(recs, None)) == [1, 2, 3, 4, 5]
+
+
+def test_catalog_coverage(spark):
+    recs = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (3, 10)], "request_id long, recipe_id int")
+    catalog = spark.createDataFrame([(10, "a", None, None, None), (11, "b", None, None, None),
+                                     (12, "c", None, None, None), (12, "c", None, None, None)], RECIPE_CATALOG)
+    row = serving.catalog_coverage(recs, catalog).collect()[0]
+    assert (row.served_requests, row.served_rows, row.distinct_recipes, row.catalog_recipes) == (3, 4, 2, 3)
+    assert row.coverage == pytest.approx(2 / 3) and row.top_recipe_share == 0.75
