@@ -3,19 +3,39 @@
 Several joins pair a large table (the rating log, the candidate lists) with a
 side that is usually small: the popular-recipe set, the starter list, the
 catalog. Plan statistics cannot prove an aggregate is small, so the side is
-materialised once, its rows are counted, and it is broadcast only when the
-count is within ``forkcast.broadcast.maxRows`` (default 2,000,000 rows).
-Beyond that the join stays a shuffle join, which adaptive execution can
-still split when one key is hot.
+materialised once and measured: its rows, and its bytes (text lengths plus
+fixed widths). It is broadcast only when both are within
+``forkcast.broadcast.maxRows`` (default 2,000,000) and
+``forkcast.broadcast.maxBytes`` (default 256 MiB). Beyond that the join stays
+a shuffle join, which adaptive execution can still split when one key is hot.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+ROW_OVERHEAD_BYTES = 16
+
+# Bytes per value of fixed-width types; text and binary are measured, other types count 64.
+FIXED_WIDTHS = {
+    T.BooleanType: 1,
+    T.ByteType: 1,
+    T.ShortType: 2,
+    T.IntegerType: 4,
+    T.FloatType: 4,
+    T.DateType: 4,
+    T.LongType: 8,
+    T.DoubleType: 8,
+    T.TimestampType: 8,
+    T.TimestampNTZType: 8,
+    T.DecimalType: 16,
+}
+OTHER_WIDTH = 64
 
 _persisted: list[DataFrame] = []
 
@@ -25,20 +45,38 @@ def max_broadcast_rows(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_MAX_BROADCAST_ROWS
 
 
-def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def max_broadcast_bytes(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get("forkcast.broadcast.maxBytes", None)
+    return int(conf) if conf else DEFAULT_MAX_BROADCAST_BYTES
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """Approximate bytes of a row: text and binary lengths, fixed widths for the rest."""
+    size = F.lit(ROW_OVERHEAD_BYTES)
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size = size + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+        else:
+            size = size + F.lit(FIXED_WIDTHS.get(type(field.dataType), OTHER_WIDTH))
+    return size
+
+
+def small_side(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when its measured rows and bytes are within the limits.
 
-    The side is persisted (memory, then disk) so the count and the join read
-    it once; lost blocks are recomputed from lineage. Streaming frames are
-    returned unchanged.
+    The side is persisted (memory, then disk) so the measurement and the
+    join read it once; lost blocks are recomputed from lineage. Streaming
+    frames are returned unchanged.
     """
     if df.isStreaming:
         return df
-    limit = max_broadcast_rows(df) if max_rows is None else max_rows
+    row_limit = max_broadcast_rows(df) if max_rows is None else max_rows
+    byte_limit = max_broadcast_bytes(df) if max_bytes is None else max_bytes
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     _persisted.append(kept)
-    rows = kept.limit(limit + 1).count()
-    return F.broadcast(kept) if rows <= limit else kept
+    measured = kept.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(kept)).alias("bytes")).first()
+    rows, size = measured["rows"], measured["bytes"] or 0
+    return F.broadcast(kept) if rows <= row_limit and size <= byte_limit else kept
 
 
 def release_small_sides() -> None:

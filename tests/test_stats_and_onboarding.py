@@ -244,3 +244,16 @@ def test_catalog_coverage(spark):
     row = serving.catalog_coverage(recs, catalog).collect()[0]
     assert (row.served_requests, row.served_rows, row.distinct_recipes, row.catalog_recipes) == (3, 4, 2, 3)
     assert row.coverage == pytest.approx(2 / 3) and row.top_recipe_share == 0.75
+
+
+def test_small_side_respects_row_and_byte_limits(spark):
+    from forkcast.operators.joins import small_side
+
+    wide = spark.createDataFrame([(i, "x" * 1000) for i in range(50)], "id int, text string")
+
+    def hinted(side):
+        return "broadcast" in side._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(small_side(wide))
+    assert not hinted(small_side(wide, max_bytes=10_000))
+    assert not hinted(small_side(wide, max_rows=10))
