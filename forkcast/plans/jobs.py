@@ -283,7 +283,11 @@ _fitted: dict[tuple[str, str], ALSModel] = {}
 
 
 def log_model(spark: SparkSession, data_dir: str) -> ALSModel:
-    """The model of the log's popular ratings (training side of the split), fitted once per session."""
+    """The model of the log's popular ratings (training side of the split), fitted once per session.
+
+    The factor, top-k, holdout and request-scoring jobs share it, so they all
+    describe the same model.
+    """
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _fitted:
         _fitted[key] = model.train_rating_model(model.training_rows(split_ratings(spark, data_dir)))
@@ -323,11 +327,12 @@ def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.tune_rating_model(model.training_rows(split_ratings(spark, data_dir)), parallelism=4)
 
 
-# Whole recommendation jobs.
+# Whole recommendation jobs. New rows are appended to a fresh folder that joins the base log, so
+# training reads a fresh scan of the grown log and the input folder is never written.
 
 
 def recommend_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeds are appended to a copy-free log view (base log plus a fresh append folder)."""
+    """Seed new users, retrain on the grown log, serve 20 preference-filtered recipes per request."""
     served = recommend.recommend_new_users(
         _log_with_appends(spark, data_dir),
         tables.user_requests(spark, data_dir),
@@ -338,6 +343,7 @@ def recommend_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record submitted ratings, retrain on the grown log, serve returning users."""
     served = recommend.recommend_returning_users(
         _log_with_appends(spark, data_dir),
         tables.user_requests(spark, data_dir),
@@ -348,6 +354,7 @@ def recommend_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One mixed batch: seeds and submissions appended, one model, both kinds served at their depth."""
     served = recommend.serve_requests(
         _log_with_appends(spark, data_dir),
         tables.user_requests(spark, data_dir),
