@@ -81,7 +81,8 @@ def split_ratings(
 
     ``method="hash"`` (the default) depends only on row values and the seed.
     ``method="random"`` draws per row, like ``randomSplit``; it is seeded but
-    moves when the input is partitioned differently.
+    moves when the input is partitioned differently, so persist or write the
+    split before using it for both training and evaluation.
     """
     if method == "random":
         return rows.withColumn("in_train", F.rand(seed) < F.lit(train_fraction))
@@ -201,16 +202,18 @@ def predict_holdout(model: ALSModel, split: DataFrame) -> DataFrame:
 def evaluate_holdout_rmse(predictions: DataFrame, train: DataFrame) -> DataFrame:
     """RMSE of the predictions, and of always predicting the mean training rating.
 
-    The training mean is a scalar subquery, so both errors come from one
-    aggregate over the predictions.
+    The training mean is a scalar subquery projected onto every scored row,
+    so both errors come from one aggregate over the predictions.
     """
     train_mean = usable_ratings(train).select(F.avg(F.col("rating").cast("double"))).scalar()
-    rating = F.col("rating").cast("double")
-    err = F.col("prediction").cast("double") - rating
-    return predictions.agg(
+    scored = predictions.select(
+        (F.col("prediction").cast("double") - F.col("rating").cast("double")).alias("err"),
+        (train_mean - F.col("rating").cast("double")).alias("baseline_err"),
+    )
+    return scored.agg(
         F.count(F.lit(1)).alias("rows_scored"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.sqrt(F.avg((train_mean - rating) * (train_mean - rating))).alias("baseline_rmse"),
+        F.sqrt(F.avg(F.col("err") * F.col("err"))).alias("rmse"),
+        F.sqrt(F.avg(F.col("baseline_err") * F.col("baseline_err"))).alias("baseline_rmse"),
     )
 
 
@@ -233,17 +236,17 @@ def holdout_rmse_by_user_activity(predictions: DataFrame, train: DataFrame) -> D
     usable = usable_ratings(train)
     train_mean = usable.select(F.avg(F.col("rating").cast("double"))).scalar()
     activity = usable.groupBy("user_id").agg(F.count(F.lit(1)).alias("train_ratings"))
-    rating = F.col("rating").cast("double")
-    err = F.col("prediction").cast("double") - rating
-    return (
-        predictions.join(activity, "user_id")
-        .groupBy(activity_bucket(F.col("train_ratings")).alias("activity"))
-        .agg(
-            F.count_distinct("user_id").alias("users"),
-            F.count(F.lit(1)).alias("rows_scored"),
-            F.sqrt(F.avg(err * err)).alias("rmse"),
-            F.sqrt(F.avg((train_mean - rating) * (train_mean - rating))).alias("baseline_rmse"),
-        )
+    scored = predictions.join(activity, "user_id").select(
+        "user_id",
+        activity_bucket(F.col("train_ratings")).alias("activity"),
+        (F.col("prediction").cast("double") - F.col("rating").cast("double")).alias("err"),
+        (train_mean - F.col("rating").cast("double")).alias("baseline_err"),
+    )
+    return scored.groupBy("activity").agg(
+        F.count_distinct("user_id").alias("users"),
+        F.count(F.lit(1)).alias("rows_scored"),
+        F.sqrt(F.avg(F.col("err") * F.col("err"))).alias("rmse"),
+        F.sqrt(F.avg(F.col("baseline_err") * F.col("baseline_err"))).alias("baseline_rmse"),
     )
 
 

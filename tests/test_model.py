@@ -131,3 +131,11 @@ def test_rmse_by_activity_covers_every_scored_row(fitted):
     buckets = model.holdout_rmse_by_user_activity(preds, model.training_rows(split)).collect()
     assert sum(b.rows_scored for b in buckets) == preds.count()
     assert {b.activity for b in buckets} <= {"1", "2-4", "5-19", "20+"}
+
+
+def test_random_split_can_be_evaluated(planted):
+    split = model.split_ratings(planted, method="random", seed=5).persist()
+    m = model.train_rating_model(model.training_rows(split), FAST)
+    row = model.evaluate_holdout_rmse(model.predict_holdout(m, split), model.training_rows(split)).collect()[0]
+    assert row.rows_scored > 0 and row.rmse is not None and row.baseline_rmse is not None
+    split.unpersist()
