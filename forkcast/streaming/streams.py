@@ -106,13 +106,35 @@ def to_changelog(updates: DataFrame, sink: str, checkpoint: str, once: bool = Tr
     return _start(writer, checkpoint, once).start()
 
 
-def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
-    """The current value of every key: its row from the latest batch."""
-    values = [c for c in changelog.columns if c not in keys and c != "batch_id"]
+def latest_per_key(changelog: DataFrame, keys: list[str], keep_batch: bool = False) -> DataFrame:
+    """The current value of every key: its row from the latest batch (with ``batch_id`` if kept)."""
+    values = [c for c in changelog.columns if c not in keys and (keep_batch or c != "batch_id")]
     latest = changelog.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def current_values(spark: SparkSession, changelogs: list[str], keys: list[str]) -> DataFrame:
+    """Current value of every key across a snapshot and the changelogs written after it."""
+    frames = [spark.read.parquet(p) for p in changelogs]
+    merged = frames[0]
+    for frame in frames[1:]:
+        merged = merged.unionByName(frame)
+    return latest_per_key(merged, keys)
+
+
+def compact_changelog(spark: SparkSession, changelog: str, keys: list[str], snapshot: str) -> None:
+    """Write the current value of every key, with the batch it came from, as a new snapshot.
+
+    A changelog grows by the changed keys of every micro-batch. A long-running
+    job compacts it now and then and restarts the stream writing into a new
+    changelog folder; readers then use ``current_values([snapshot, new])``,
+    whose cost is the number of keys plus the newer batches. Nothing is
+    deleted: the old changelog can be retired once no reader needs it.
+    """
+    latest = latest_per_key(spark.read.parquet(changelog), keys, keep_batch=True)
+    latest.write.mode("errorifexists").parquet(snapshot)
+
+
 def recipe_submission_totals(submitted: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
     """Running per-recipe totals of distinct submissions (streaming aggregation)."""
     return (

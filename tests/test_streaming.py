@@ -99,3 +99,21 @@ def test_seed_stream_adds_each_request_once(spark, sf001, scratch):
     streams.run([streams.seeds_to_log_stream(stream, starter, sink, ckpt)])
     want = onboarding.seed_log_rows(requests, starter).collect()
     assert_same_rows(read_log_location(spark, sink).collect(), want, "seeds")
+
+
+def test_compacted_changelog_gives_the_same_current_values(spark, sf001, scratch):
+    feed = tables.submitted_ratings(spark, sf001)
+    landing, first, second = f"{scratch}/landing", f"{scratch}/changes-1", f"{scratch}/changes-2"
+    land(feed.filter(F.col("recipe_id") % 2 == 0), landing, 2)
+    totals = streams.recipe_submission_totals(streams.read_stream(spark, landing, SUBMITTED_RATINGS, 1))
+    streams.run([streams.to_changelog(totals, first, f"{scratch}/ckpt")])
+    streams.compact_changelog(spark, first, ["recipe_id"], f"{scratch}/snapshot")
+    land(feed.filter(F.col("recipe_id") % 2 == 1).unionByName(feed.limit(40)), landing, 2)
+    totals = streams.recipe_submission_totals(streams.read_stream(spark, landing, SUBMITTED_RATINGS, 1))
+    streams.run([streams.to_changelog(totals, second, f"{scratch}/ckpt")])
+
+    compacted = streams.current_values(spark, [f"{scratch}/snapshot", second], ["recipe_id"])
+    full = streams.current_values(spark, [first, second], ["recipe_id"])
+    assert_same_rows(compacted.collect(), full.select(*compacted.columns).collect(), "compacted")
+    want = onboarding.distinct_submissions(feed).groupBy("recipe_id").agg(F.count(F.lit(1)).alias("n"))
+    assert compacted.count() == want.count()
