@@ -93,8 +93,11 @@ def split_ratings(
 
 
 def usable_ratings(rows: DataFrame) -> DataFrame:
+    """Rows ALS can use: both ids present and a rating that is neither NULL nor NaN."""
     rating = F.col("rating")
-    return rows.filter(rating.isNotNull() & ~F.isnan(rating))
+    return rows.filter(
+        F.col("user_id").isNotNull() & F.col("recipe_id").isNotNull() & rating.isNotNull() & ~F.isnan(rating)
+    )
 
 
 def training_rows(split: DataFrame) -> DataFrame:

@@ -139,3 +139,12 @@ def test_random_split_can_be_evaluated(planted):
     row = model.evaluate_holdout_rmse(model.predict_holdout(m, split), model.training_rows(split)).collect()[0]
     assert row.rows_scored > 0 and row.rmse is not None and row.baseline_rmse is not None
     split.unpersist()
+
+
+def test_rows_without_ids_are_left_out(spark, fitted):
+    _, m = fitted
+    split = spark.createDataFrame(
+        [(None, 101, 4.0, False), (1, None, 4.0, False), (1, 101, 4.0, False)],
+        "user_id int, recipe_id int, rating float, in_train boolean",
+    )
+    assert model.predict_holdout(m, split).count() == 1
