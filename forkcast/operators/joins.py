@@ -7,7 +7,15 @@ materialised once and measured: its rows, and its bytes (text lengths plus
 fixed widths). It is broadcast only when both are within
 ``forkcast.broadcast.maxRows`` (default 2,000,000) and
 ``forkcast.broadcast.maxBytes`` (default 256 MiB). Beyond that the join stays
-a shuffle join, which adaptive execution can still split when one key is hot.
+a shuffle join.
+
+A shuffle join cannot rely on adaptive execution to split a hot key when one
+side is a cached or pre-aggregated table, and one recipe can hold a third of
+all ratings. ``join_checked`` therefore splits hot keys itself on that path:
+keys of the large side holding more than 1/(4 * shuffle partitions) of its
+rows (so at most 4 * partitions keys) join against a broadcast of just their
+rows of the other side, and the remaining rows take the shuffle join without
+them.
 """
 
 from __future__ import annotations
@@ -61,22 +69,32 @@ def row_bytes(df: DataFrame) -> Column:
     return size
 
 
-def small_side(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast when its measured rows and bytes are within the limits.
+def checked_side(
+    df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
+) -> tuple[DataFrame, bool]:
+    """``df`` persisted and measured, and whether its rows and bytes are within the broadcast limits.
 
     The side is persisted (memory, then disk) so the measurement and the
-    join read it once; lost blocks are recomputed from lineage. Streaming
-    frames are returned unchanged.
+    join read it once; lost blocks are recomputed from lineage.
     """
-    if df.isStreaming:
-        return df
     row_limit = max_broadcast_rows(df) if max_rows is None else max_rows
     byte_limit = max_broadcast_bytes(df) if max_bytes is None else max_bytes
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     _persisted.append(kept)
     measured = kept.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(kept)).alias("bytes")).first()
     rows, size = measured["rows"], measured["bytes"] or 0
-    return F.broadcast(kept) if rows <= row_limit and size <= byte_limit else kept
+    return kept, rows <= row_limit and size <= byte_limit
+
+
+def small_side(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when its measured rows and bytes are within the limits.
+
+    Streaming frames are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    kept, fits = checked_side(df, max_rows, max_bytes)
+    return F.broadcast(kept) if fits else kept
 
 
 def release_small_sides() -> None:
@@ -87,3 +105,34 @@ def release_small_sides() -> None:
     """
     while _persisted:
         _persisted.pop().unpersist()
+
+
+def _partitions(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(conf) if conf else 200, df.sparkSession.sparkContext.defaultParallelism)
+
+
+def hot_keys(big: DataFrame, on: str) -> DataFrame:
+    """Keys of ``big`` holding more than 1/(4 * shuffle partitions) of its rows (at most that many keys)."""
+    counts = big.groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
+    share = big.select(F.count(F.lit(1)) / F.lit(4 * _partitions(big))).scalar()
+    return counts.filter(F.col("_rows") > share).select(on)
+
+
+def join_checked(big: DataFrame, small: DataFrame, on: str, how: str = "inner", **limits) -> DataFrame:
+    """Join ``big`` with ``small`` on column ``on``: broadcast when measured small, else split hot keys.
+
+    ``how`` is one of inner, left, left_semi, left_anti; every row of ``big``
+    is joined in exactly one of the two parts, so the result is the plain join.
+    """
+    side, fits = checked_side(small, **limits)
+    if fits:
+        return big.join(F.broadcast(side), on, how)
+    if big.isStreaming:
+        return big.join(side, on, how)
+    hot = F.broadcast(hot_keys(big, on))
+    hot_side = F.broadcast(side.join(hot, on, "left_semi"))
+    cold_side = side.join(hot, on, "left_anti")
+    hot_rows = big.join(hot, on, "left_semi").join(hot_side, on, how)
+    cold_rows = big.join(hot, on, "left_anti").join(cold_side, on, how)
+    return hot_rows.unionByName(cold_rows)

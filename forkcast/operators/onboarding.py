@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.functions.cuisines import cuisine_names, cuisine_table
-from forkcast.operators.joins import small_side
+from forkcast.operators.joins import join_checked
 from forkcast.sources.rating_log import conform_to_log
 from forkcast.vocabulary import K_NEW, K_RETURNING, USER_NEW, USER_RETURNING
 
@@ -82,9 +82,7 @@ def seed_ratings(requests: DataFrame, starter: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(cuisine_names("cuisine_codes"))).alias("cuisine"),
     )
     seeds = starter_seeds(starter)
-    if not requests.isStreaming:
-        seeds = small_side(seeds)
-    return chosen.join(seeds, "cuisine").select("request_id", "user_id", "recipe_id", "rating")
+    return join_checked(chosen, seeds, "cuisine").select("request_id", "user_id", "recipe_id", "rating")
 
 
 def seed_log_rows(requests: DataFrame, starter: DataFrame) -> DataFrame:

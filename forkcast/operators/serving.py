@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.functions.preferences import fits_cook_time, fits_spice
-from forkcast.operators.joins import small_side
+from forkcast.operators.joins import join_checked
 from forkcast.vocabulary import TOP_N
 
 RESULT_COLUMNS = (
@@ -94,7 +94,7 @@ def for_users(recs: DataFrame, users: DataFrame) -> DataFrame:
 def attach_catalog(recs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add catalog fields by recipe id: absent recipes vanish, repeated catalog rows multiply."""
     keyed = recs.withColumn("recipe_key", F.col("recipe_id").cast("bigint"))
-    return keyed.join(small_side(catalog_fields(catalog)), "recipe_key").drop("recipe_key")
+    return join_checked(keyed, catalog_fields(catalog), "recipe_key").drop("recipe_key")
 
 
 def rank_recommendations(recs: DataFrame, n: int = TOP_N) -> DataFrame:

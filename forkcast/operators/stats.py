@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forkcast.operators.joins import small_side
+from forkcast.operators.joins import join_checked
 from forkcast.vocabulary import MIN_RATINGS
 
 RECIPE_SET = 1  # grouping_id of the (recipe_id) grouping set
@@ -169,8 +169,8 @@ def popular_rating_rows(log: DataFrame, min_ratings: int = MIN_RATINGS) -> DataF
     A semi-join against the popular set; the set is broadcast when its size
     check passes, so the log itself is never shuffled for it.
     """
-    popular = small_side(popular_recipes(log, min_ratings).select("recipe_id"))
-    return log.join(popular, "recipe_id", "left_semi").select(*log.columns)
+    popular = popular_recipes(log, min_ratings).select("recipe_id")
+    return join_checked(log, popular, "recipe_id", "left_semi").select(*log.columns)
 
 
 def _ranked(df: DataFrame, order: Iterable[Column], n: int) -> DataFrame:
@@ -216,8 +216,8 @@ def recipe_names(catalog: DataFrame, ids: DataFrame) -> DataFrame:
 
     Repeated ids do not repeat rows, repeated catalog rows each appear.
     """
-    wanted = small_side(ids.select(F.col("recipe_id").cast("bigint").alias("recipe_id")).distinct())
-    return catalog.join(wanted, "recipe_id", "left_semi").select("recipe_id", "name")
+    wanted = ids.select(F.col("recipe_id").cast("bigint").alias("recipe_id")).distinct()
+    return join_checked(catalog, wanted, "recipe_id", "left_semi").select("recipe_id", "name")
 
 
 def repeated_rating_pairs(log: DataFrame) -> DataFrame:

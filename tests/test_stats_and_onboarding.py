@@ -247,13 +247,9 @@ def test_catalog_coverage(spark):
 
 
 def test_small_side_respects_row_and_byte_limits(spark):
-    from forkcast.operators.joins import small_side
+    from forkcast.operators.joins import checked_side
 
     wide = spark.createDataFrame([(i, "x" * 1000) for i in range(50)], "id int, text string")
-
-    def hinted(side):
-        return "broadcast" in side._jdf.queryExecution().logical().toString().lower()
-
-    assert hinted(small_side(wide))
-    assert not hinted(small_side(wide, max_bytes=10_000))
-    assert not hinted(small_side(wide, max_rows=10))
+    assert checked_side(wide)[1]
+    assert not checked_side(wide, max_bytes=10_000)[1]
+    assert not checked_side(wide, max_rows=10)[1]
