@@ -27,6 +27,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkcast.operators.joins import join_checked
 from forkcast.sources.workspace import shared_dir
 from forkcast.vocabulary import SPLIT_SEED, TRAIN_FRACTION
 
@@ -189,8 +190,7 @@ def recommend_for_requests(
     lists = recommend_for_users(model, routed, max_k)
     extra = [c for c in carry if c not in ("request_id", "user_id", "k")]
     return (
-        routed.select("request_id", "user_id", "k", *extra)
-        .join(lists, "user_id")
+        join_checked(routed.select("request_id", "user_id", "k", *extra), lists, "user_id")
         .filter(F.col("rank") <= F.col("k"))
         .select("request_id", "rank", "user_id", "recipe_id", "rating", *(["k"] if "k" in carry else []), *extra)
     )
@@ -239,7 +239,7 @@ def holdout_rmse_by_user_activity(predictions: DataFrame, train: DataFrame) -> D
     usable = usable_ratings(train)
     train_mean = usable.select(F.avg(F.col("rating").cast("double"))).scalar()
     activity = usable.groupBy("user_id").agg(F.count(F.lit(1)).alias("train_ratings"))
-    scored = predictions.join(activity, "user_id").select(
+    scored = join_checked(predictions, activity, "user_id").select(
         "user_id",
         activity_bucket(F.col("train_ratings")).alias("activity"),
         (F.col("prediction").cast("double") - F.col("rating").cast("double")).alias("err"),

@@ -148,12 +148,8 @@ def rejected_requests(
     seeded = seed_ratings(requests, starter).select("request_id").distinct().withColumn("seeded", F.lit(True))
     log_users = log.select("user_id").distinct().withColumn("in_log", F.lit(True))
     submitters = submitted.select("user_id").distinct().withColumn("submitted", F.lit(True))
-    flagged = (
-        requests.select("request_id", "user_id", kind.alias("kind"))
-        .join(seeded, "request_id", "left")
-        .join(log_users, "user_id", "left")
-        .join(submitters, "user_id", "left")
-    )
+    answers = requests.select("request_id", "user_id", kind.alias("kind")).join(seeded, "request_id", "left")
+    flagged = join_checked(join_checked(answers, log_users, "user_id", "left"), submitters, "user_id", "left")
     in_log = F.coalesce(F.col("in_log"), F.lit(False))
     reason = (
         F.when(~F.coalesce(F.col("kind").isin(USER_NEW, USER_RETURNING), F.lit(False)), F.lit("bad_user_type"))
