@@ -115,7 +115,7 @@ def _partitions(df: DataFrame) -> int:
 def hot_keys(big: DataFrame, on: str) -> DataFrame:
     """Keys of ``big`` holding more than 1/(4 * shuffle partitions) of its rows (at most that many keys)."""
     counts = big.groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
-    share = big.select(F.count(F.lit(1)) / F.lit(4 * _partitions(big))).scalar()
+    share = counts.select(F.sum("_rows") / F.lit(4 * _partitions(big))).scalar()
     return counts.filter(F.col("_rows") > share).select(on)
 
 
