@@ -100,6 +100,32 @@ def submitted_log_rows(submitted: DataFrame) -> DataFrame:
     return conform_to_log(distinct_submissions(submitted))
 
 
+def starter_ratings_by_cuisine(starter: DataFrame, log: DataFrame) -> DataFrame:
+    """Per starter cuisine: how its recipes are rated in the log, next to the seed rating new users get.
+
+    Cuisine labels are reported exactly as listed, so variant spellings show
+    up as cuisines of their own. A recipe listed under two cuisines counts in
+    both.
+    """
+    listed = starter.select(F.col("recipe_id").cast("int").alias("recipe_id"), "cuisine").distinct()
+    seeds = starter.groupBy("cuisine").agg(
+        F.count_distinct("recipe_id").alias("starter_recipes"),
+        F.avg("sum_of_average_rating").alias("mean_seed_rating"),
+    )
+    rated = (
+        join_checked(log.select("recipe_id", "rating"), listed, "recipe_id")
+        .groupBy("cuisine")
+        .agg(F.count("rating").alias("log_ratings"), F.avg(F.col("rating").cast("double")).alias("mean_log_rating"))
+    )
+    return seeds.join(rated, "cuisine", "left").select(
+        "cuisine",
+        "starter_recipes",
+        F.coalesce("log_ratings", F.lit(0)).cast("bigint").alias("log_ratings"),
+        "mean_log_rating",
+        "mean_seed_rating",
+    )
+
+
 def redelivered_submissions(submitted: DataFrame) -> DataFrame:
     """Submission ids the feed delivered more than once, with the number of copies."""
     return (
@@ -198,6 +224,17 @@ FROM (SELECT request_id, user_id, unnest(list_distinct({_CUISINES_SQL})) AS cuis
 JOIN starter_recipes AS s ON s.cuisine = r.cuisine
 """
 
+STARTER_RATINGS_BY_CUISINE_SQL = """
+WITH listed AS (SELECT DISTINCT CAST(recipe_id AS INTEGER) AS recipe_id, cuisine FROM starter_recipes),
+seeds AS (SELECT cuisine, count(DISTINCT recipe_id) AS starter_recipes, avg(sum_of_average_rating) AS mean_seed_rating
+          FROM starter_recipes GROUP BY cuisine),
+rated AS (SELECT listed.cuisine, count(l.rating) AS log_ratings, avg(CAST(l.rating AS DOUBLE)) AS mean_log_rating
+          FROM rating_log AS l JOIN listed ON l.recipe_id = listed.recipe_id GROUP BY listed.cuisine)
+SELECT seeds.cuisine, starter_recipes, CAST(coalesce(log_ratings, 0) AS BIGINT) AS log_ratings,
+       mean_log_rating, mean_seed_rating
+FROM seeds LEFT JOIN rated ON rated.cuisine = seeds.cuisine
+"""
+
 REDELIVERED_SUBMISSIONS_SQL = """
 SELECT submission_id, count(*) AS copies, CAST(min(submitted_at) AS TIMESTAMP) AS submitted_at
 FROM submitted_ratings GROUP BY submission_id HAVING count(*) > 1

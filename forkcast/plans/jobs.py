@@ -245,6 +245,10 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def starter_ratings_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return onboarding.starter_ratings_by_cuisine(tables.starter_recipes(spark, data_dir), _log(spark, data_dir))
+
+
 def redelivered_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return onboarding.redelivered_submissions(tables.submitted_ratings(spark, data_dir))
 

@@ -58,6 +58,7 @@ CASES = {
     "rating_value_histogram": (jobs.rating_value_histogram, stats.RATING_VALUE_HISTOGRAM_SQL),
     "redelivered_submissions": (jobs.redelivered_submissions, onboarding.REDELIVERED_SUBMISSIONS_SQL),
     "raw_ratings_by_year": (jobs.raw_ratings_by_year, cleaning.RAW_RATINGS_BY_YEAR_SQL),
+    "starter_ratings_by_cuisine": (jobs.starter_ratings_by_cuisine, onboarding.STARTER_RATINGS_BY_CUISINE_SQL),
 }
 
 
