@@ -48,16 +48,18 @@ STREAM_COLUMNS = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(COLUMNS))
-def test_batch_job_runs(spark, sf0001, name):
-    df = getattr(jobs, name)(spark, sf0001)
+def test_batch_job_runs(spark, data_root, folder, name):
+    df = getattr(jobs, name)(spark, f"{data_root}/{folder}")
     assert df.columns == COLUMNS[name]
     assert df.count() >= 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(STREAM_COLUMNS))
-def test_stream_job_runs(spark, sf0001, name):
-    df = getattr(stream_jobs, name)(spark, sf0001)
+def test_stream_job_runs(spark, data_root, folder, name):
+    df = getattr(stream_jobs, name)(spark, f"{data_root}/{folder}")
     assert df.columns == STREAM_COLUMNS[name]
     assert df.count() > 0
 
