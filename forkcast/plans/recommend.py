@@ -87,6 +87,26 @@ def training_input_returning_users(
     return popular_rating_rows(log.unionByName(submitted_log_rows(submitted)), min_ratings)
 
 
+def fit_batch_model(rows: DataFrame, settings: ServingSettings) -> tuple[ALSModel, DataFrame]:
+    """Threshold, split and fit one model on the grown log; returns the model and the split."""
+    popular = popular_rating_rows(rows, settings.min_ratings)
+    split = split_ratings(popular, settings.train_fraction, settings.seed)
+    return train_rating_model(training_rows(split), settings.params), split
+
+
+def serve_with(
+    model: ALSModel,
+    routed: DataFrame,
+    catalog: DataFrame,
+    settings: ServingSettings,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """Score the routed requests with ``model`` and personalize the candidates."""
+    max_k = max(settings.k_new, settings.k_returning)
+    candidates = recommend_for_requests(model, routed, max_k, carry=("k", "cook_time", "spicy_pref", *carry))
+    return personalize(candidates, routed, catalog, settings.n, settings.include_15_min, carry=carry)
+
+
 def train_and_serve(
     rows: DataFrame,
     routed: DataFrame,
@@ -95,13 +115,8 @@ def train_and_serve(
     carry: tuple[str, ...] = (),
 ) -> Served:
     """Threshold, split, fit one model, score the routed requests, personalize."""
-    popular = popular_rating_rows(rows, settings.min_ratings)
-    split = split_ratings(popular, settings.train_fraction, settings.seed)
-    model = train_rating_model(training_rows(split), settings.params)
-    max_k = max(settings.k_new, settings.k_returning)
-    candidates = recommend_for_requests(model, routed, max_k, carry=("k", "cook_time", "spicy_pref", *carry))
-    recs = personalize(candidates, routed, catalog, settings.n, settings.include_15_min, carry=carry)
-    return Served(recs, model, split)
+    model, split = fit_batch_model(rows, settings)
+    return Served(serve_with(model, routed, catalog, settings, carry), model, split)
 
 
 def recommend_new_users(

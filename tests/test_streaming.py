@@ -117,3 +117,23 @@ def test_compacted_changelog_gives_the_same_current_values(spark, sf001, scratch
     assert_same_rows(compacted.collect(), full.select(*compacted.columns).collect(), "compacted")
     want = onboarding.distinct_submissions(feed).groupBy("recipe_id").agg(F.count(F.lit(1)).alias("n"))
     assert compacted.count() == want.count()
+
+
+def test_recommendation_stream_serves_each_batch(spark, sf0001, scratch):
+    from forkcast.sources.rating_log import RatingLog
+
+    requests = tables.user_requests(spark, sf0001)
+    landing = f"{scratch}/landing"
+    land(requests, landing, 2)
+    log = RatingLog((tables.table_path(sf0001, "rating_log"),))
+    stream = streams.read_stream(spark, landing, USER_REQUESTS, 1)
+    query = streams.recommendation_stream(
+        stream, log, tables.starter_recipes(spark, sf0001), tables.recipe_catalog(spark, sf0001),
+        f"{scratch}/work", retrain_every=2,
+    )
+    streams.run([query])
+    recs = spark.read.parquet(f"{scratch}/work/recommendations/batch-*")
+    routed = onboarding.route_requests(requests).select("request_id")
+    assert recs.join(routed, "request_id", "left_anti").count() == 0
+    assert recs.select("batch_id").distinct().count() <= 2
+    assert recs.groupBy("request_id").count().filter("count > 20").count() == 0
