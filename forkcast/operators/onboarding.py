@@ -108,9 +108,11 @@ def starter_ratings_by_cuisine(starter: DataFrame, log: DataFrame) -> DataFrame:
     both.
     """
     listed = starter.select(F.col("recipe_id").cast("int").alias("recipe_id"), "cuisine").distinct()
+    seed = F.col("sum_of_average_rating")
     seeds = starter.groupBy("cuisine").agg(
         F.count_distinct("recipe_id").alias("starter_recipes"),
-        F.avg("sum_of_average_rating").alias("mean_seed_rating"),
+        # Summed as exact decimals, so the mean does not depend on summation order.
+        F.try_divide(F.sum(seed.cast("decimal(38,12)")).cast("double"), F.count(seed)).alias("mean_seed_rating"),
     )
     rated = (
         join_checked(log.select("recipe_id", "rating"), listed, "recipe_id")
@@ -226,7 +228,10 @@ JOIN starter_recipes AS s ON s.cuisine = r.cuisine
 
 STARTER_RATINGS_BY_CUISINE_SQL = """
 WITH listed AS (SELECT DISTINCT CAST(recipe_id AS INTEGER) AS recipe_id, cuisine FROM starter_recipes),
-seeds AS (SELECT cuisine, count(DISTINCT recipe_id) AS starter_recipes, avg(sum_of_average_rating) AS mean_seed_rating
+seeds AS (SELECT cuisine, count(DISTINCT recipe_id) AS starter_recipes,
+                 CASE WHEN count(sum_of_average_rating) > 0
+                      THEN CAST(sum(CAST(sum_of_average_rating AS DECIMAL(38, 12))) AS DOUBLE)
+                           / count(sum_of_average_rating) END AS mean_seed_rating
           FROM starter_recipes GROUP BY cuisine),
 rated AS (SELECT listed.cuisine, count(l.rating) AS log_ratings, avg(CAST(l.rating AS DOUBLE)) AS mean_log_rating
           FROM rating_log AS l JOIN listed ON l.recipe_id = listed.recipe_id GROUP BY listed.cuisine)
