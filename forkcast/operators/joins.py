@@ -124,6 +124,8 @@ def join_checked(big: DataFrame, small: DataFrame, on: str, how: str = "inner",
 
     ``how`` is one of inner, left, left_semi, left_anti; every row of ``big``
     is joined in exactly one of the two parts, so the result is the plain join.
+    The hot keys are at most 4 * partitions by construction; their rows of
+    ``small`` are measured like any side before they are broadcast.
     """
     side, fits = checked_side(small, **limits)
     if fits:
@@ -131,7 +133,9 @@ def join_checked(big: DataFrame, small: DataFrame, on: str, how: str = "inner",
     if big.isStreaming:
         return big.join(side, on, how)
     hot = F.broadcast(hot_keys(big, on))
-    hot_side = F.broadcast(side.join(hot, on, "left_semi"))
+    hot_side, hot_fits = checked_side(side.join(hot, on, "left_semi"), **limits)
+    if hot_fits:
+        hot_side = F.broadcast(hot_side)
     cold_side = side.join(hot, on, "left_anti")
     hot_rows = big.join(hot, on, "left_semi").join(hot_side, on, how)
     cold_rows = big.join(hot, on, "left_anti").join(cold_side, on, how)
