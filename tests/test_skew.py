@@ -12,7 +12,7 @@ from forkcast.operators.joins import hot_keys, join_checked
 from tests.helpers import assert_same_rows
 
 SKEW_SETTINGS = {
-    "forkcast.broadcast.maxRows": "0",
+    "forkcast.broadcast.maxRows": "10",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "true",
@@ -56,8 +56,10 @@ def test_semi_join_fallback_is_correct_and_keeps_the_hot_recipe_out_of_the_shuff
         hot = [r.recipe_id for r in hot_keys(log, "recipe_id").collect()]
         shuffled = stats.popular_rating_rows(log)
         got = shuffled.collect()
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
     assert hot == [409127]
     assert_same_rows(got, expected, "hot recipe")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
