@@ -17,6 +17,7 @@ from forkcast.streaming import jobs as stream_jobs
 
 
 def available() -> dict:
+    """Every job by name."""
     found = {}
     for module in (jobs, stream_jobs):
         for name in dir(module):
@@ -28,6 +29,7 @@ def available() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job, print or write its result."""
     registry = available()
     parser = argparse.ArgumentParser(prog="forkcast", description="Run a forkcast job over a table folder.")
     parser.add_argument("job", choices=sorted(registry))

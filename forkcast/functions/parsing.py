@@ -31,6 +31,7 @@ NEGATIVE_INFINITY_WORDS = ("-inf", "-infinity")
 
 
 def as_column(c: Column | str) -> Column:
+    """A column for a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

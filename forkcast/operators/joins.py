@@ -49,11 +49,13 @@ _persisted: list[DataFrame] = []
 
 
 def max_broadcast_rows(df: DataFrame) -> int:
+    """The session's row limit for a broadcast side."""
     conf = df.sparkSession.conf.get("forkcast.broadcast.maxRows", None)
     return int(conf) if conf else DEFAULT_MAX_BROADCAST_ROWS
 
 
 def max_broadcast_bytes(df: DataFrame) -> int:
+    """The session's byte limit for a broadcast side."""
     conf = df.sparkSession.conf.get("forkcast.broadcast.maxBytes", None)
     return int(conf) if conf else DEFAULT_MAX_BROADCAST_BYTES
 

@@ -107,10 +107,12 @@ def training_rows(split: DataFrame) -> DataFrame:
 
 
 def holdout_rows(split: DataFrame) -> DataFrame:
+    """The held-out side of a split with usable ratings."""
     return usable_ratings(split.filter(~F.col("in_train"))).select("user_id", "recipe_id", "rating")
 
 
 def als_estimator(params: AlsParams = AlsParams(), spark=None) -> ALS:
+    """The ALS estimator for ``params``; block counts default to the session setting."""
     spark = spark or SparkSession.getActiveSession()
     return ALS(
         userCol="user_id",

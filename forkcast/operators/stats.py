@@ -94,14 +94,17 @@ def rating_profile(log: DataFrame, relative_error: float = 0.01) -> DataFrame:
 
 
 def total_ratings(log: DataFrame) -> DataFrame:
+    """One row: the number of log rows, NULL and NaN ratings included."""
     return log.agg(F.count(F.lit(1)).alias("total_ratings"))
 
 
 def distinct_recipes(log: DataFrame) -> DataFrame:
+    """One row: the number of distinct non-NULL recipe ids."""
     return log.agg(F.count_distinct("recipe_id").alias("distinct_recipes"))
 
 
 def distinct_users(log: DataFrame) -> DataFrame:
+    """One row: the number of distinct non-NULL user ids."""
     return log.agg(F.count_distinct("user_id").alias("distinct_users"))
 
 
@@ -126,6 +129,7 @@ def ratings_per_recipe(log: DataFrame) -> DataFrame:
 
 
 def mean_ratings_per_recipe(log: DataFrame) -> DataFrame:
+    """One row: mean number of non-NULL ratings over the recipes in the log."""
     per_recipe = log.groupBy("recipe_id").agg(F.count("rating").alias("n"))
     return per_recipe.agg(F.avg("n").cast("double").alias("mean_ratings_per_recipe"))
 
@@ -137,10 +141,12 @@ def median_ratings_per_recipe(log: DataFrame, relative_error: float = 0.01) -> D
 
 
 def ratings_per_user(log: DataFrame) -> DataFrame:
+    """Per user: number of rows, whatever the rating."""
     return log.groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings"))
 
 
 def mean_ratings_per_user(log: DataFrame) -> DataFrame:
+    """One row: mean number of rows per non-NULL user."""
     per_user = log.filter(F.col("user_id").isNotNull()).groupBy("user_id").count()
     return per_user.agg(F.avg("count").cast("double").alias("mean_ratings_per_user"))
 
@@ -181,6 +187,7 @@ def _ranked(df: DataFrame, order: Iterable[Column], n: int) -> DataFrame:
 
 
 def most_rated_recipes(log: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` recipes with the most rows, ties by smaller id, ranked from 1."""
     counts = log.filter(F.col("recipe_id").isNotNull()).groupBy("recipe_id").agg(
         F.count(F.lit(1)).alias("ratings")
     )

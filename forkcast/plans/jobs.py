@@ -40,30 +40,37 @@ def clean_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_rating_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows, digit-only id rows, and how many of those carry a non-digit rating."""
     return cleaning.raw_rating_audit(tables.raw_ratings(spark, data_dir))
 
 
 def digit_id_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose user and recipe ids are ASCII digits only."""
     return cleaning.digit_id_rows(tables.raw_ratings(spark, data_dir))
 
 
 def non_digit_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digit-id raw rows whose rating text has a non-digit character."""
     return cleaning.non_digit_rating_rows(tables.raw_ratings(spark, data_dir))
 
 
 def has_non_digit_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether any digit-id raw row carries a rating with a non-digit character."""
     return cleaning.has_non_digit_rating(tables.raw_ratings(spark, data_dir))
 
 
 def typed_raw_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row typed (ids int, rating float), NULL where the text is invalid."""
     return cleaning.type_ratings(tables.raw_ratings(spark, data_dir))
 
 
 def dropped_raw_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows cleaning removes, each with the first rule it breaks."""
     return cleaning.dropped_ratings(tables.raw_ratings(spark, data_dir))
 
 
 def raw_ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per rating year and how many of them cleaning keeps."""
     return cleaning.raw_ratings_by_year(tables.raw_ratings(spark, data_dir))
 
 
@@ -114,74 +121,92 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_log_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 40 log rows by user, recipe and rating."""
     return stats.rating_log_preview(_log(spark, data_dir))
 
 
 def repeated_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User and recipe pairs rated more than once, with their distinct ratings."""
     return stats.repeated_rating_pairs(_log(spark, data_dir))
 
 
 def uncatalogued_rated_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated recipes the catalog lacks, with their rating rows."""
     return stats.uncatalogued_rated_recipes(_log(spark, data_dir), tables.recipe_catalog(spark, data_dir))
 
 
 def repeated_catalog_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog ids with several rows, and how many distinct versions they are."""
     return stats.repeated_catalog_recipes(tables.recipe_catalog(spark, data_dir))
 
 
 def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six-figure profile of the log from one scan (approximate median)."""
     return stats.rating_profile(_log(spark, data_dir))
 
 
 def total_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of log rows."""
     return stats.total_ratings(_log(spark, data_dir))
 
 
 def distinct_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct rated recipes."""
     return stats.distinct_recipes(_log(spark, data_dir))
 
 
 def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct users with a rating."""
     return stats.distinct_users(_log(spark, data_dir))
 
 
 def mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of all non-NULL ratings."""
     return stats.mean_rating(_log(spark, data_dir))
 
 
 def ratings_per_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recipe: non-NULL ratings and all rows."""
     return stats.ratings_per_recipe(_log(spark, data_dir))
 
 
 def mean_ratings_per_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean number of non-NULL ratings per rated recipe."""
     return stats.mean_ratings_per_recipe(_log(spark, data_dir))
 
 
 def median_ratings_per_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median rows per recipe within 1% rank error."""
     return stats.median_ratings_per_recipe(_log(spark, data_dir), relative_error=0.01)
 
 
 def median_ratings_per_recipe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lower median of rows per recipe."""
     return stats.median_ratings_per_recipe(_log(spark, data_dir), relative_error=0.0)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimates of distinct users and recipes."""
     return stats.approx_distinct_counts(_log(spark, data_dir))
 
 
 def popular_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recipes with at least five rating rows."""
     return stats.popular_recipes(_log(spark, data_dir))
 
 
 def popular_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows of popular recipes, the rows a model trains on."""
     return stats.popular_rating_rows(_log(spark, data_dir))
 
 
 def most_rated_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most-rated recipes with their rank."""
     return stats.most_rated_recipes(_log(spark, data_dir))
 
 
 def most_rated_recipe_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog name of the most-rated recipe."""
     return stats.most_rated_recipe_name(_log(spark, data_dir), tables.recipe_catalog(spark, data_dir))
 
 
@@ -194,30 +219,37 @@ def recipe_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per user."""
     return stats.ratings_per_user(_log(spark, data_dir))
 
 
 def mean_ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean number of rows per user."""
     return stats.mean_ratings_per_user(_log(spark, data_dir))
 
 
 def mean_rating_by_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating and number of ratings per recipe."""
     return stats.mean_rating_by(_log(spark, data_dir), "recipe_id")
 
 
 def mean_rating_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating and number of ratings per user."""
     return stats.mean_rating_by(_log(spark, data_dir), "user_id")
 
 
 def top_rated_popular_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty best-rated recipes among those with five usable ratings."""
     return stats.top_rated_popular_recipes(_log(spark, data_dir))
 
 
 def rating_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per rating value, flagged in or out of the 1-5 star range."""
     return stats.rating_value_histogram(_log(spark, data_dir))
 
 
 def preference_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog label pairs, their rows, and which answers let them through."""
     return stats.preference_label_audit(tables.recipe_catalog(spark, data_dir))
 
 
@@ -225,18 +257,22 @@ def preference_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of type new or returning with their candidate depth."""
     return onboarding.route_requests(tables.user_requests(spark, data_dir))
 
 
 def parse_cuisines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's cuisine names."""
     return onboarding.parse_cuisines(tables.user_requests(spark, data_dir))
 
 
 def seed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cold-start seed ratings of every new-user request."""
     return onboarding.seed_ratings(tables.user_requests(spark, data_dir), tables.starter_recipes(spark, data_dir))
 
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that cannot get a recommendation, with the reason."""
     return onboarding.rejected_requests(
         tables.user_requests(spark, data_dir),
         tables.starter_recipes(spark, data_dir),
@@ -246,33 +282,40 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def starter_ratings_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per starter cuisine: log ratings of its recipes next to the seed rating."""
     return onboarding.starter_ratings_by_cuisine(tables.starter_recipes(spark, data_dir), _log(spark, data_dir))
 
 
 def redelivered_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submission ids delivered more than once."""
     return onboarding.redelivered_submissions(tables.submitted_ratings(spark, data_dir))
 
 
 def repeated_request_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with several requests and their first request."""
     return onboarding.repeated_request_users(tables.user_requests(spark, data_dir))
 
 
 def cuisine_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New-user requests per cuisine, all twelve cuisines listed."""
     return onboarding.cuisine_demand(tables.user_requests(spark, data_dir))
 
 
 def popular_recipes_with_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popular recipes once the seed ratings count."""
     seeds = onboarding.seed_log_rows(tables.user_requests(spark, data_dir), tables.starter_recipes(spark, data_dir))
     return stats.popular_recipes(_log(spark, data_dir).unionByName(seeds))
 
 
 def training_input_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of the new-user model before the split."""
     return recommend.training_input_new_users(
         _log(spark, data_dir), tables.user_requests(spark, data_dir), tables.starter_recipes(spark, data_dir)
     )
 
 
 def training_input_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of the returning-user model before the split."""
     return recommend.training_input_returning_users(_log(spark, data_dir), tables.submitted_ratings(spark, data_dir))
 
 
@@ -280,6 +323,7 @@ def training_input_returning_users(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popular log rows with their repeatable train/holdout assignment."""
     return model.split_ratings(stats.popular_rating_rows(_log(spark, data_dir)))
 
 
@@ -299,35 +343,42 @@ def log_model(spark: SparkSession, data_dir: str) -> ALSModel:
 
 
 def train_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors of the log model as (side, id, features)."""
     return model.model_factors(log_model(spark, data_dir))
 
 
 def top_k_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty best recipes for every user of the log model."""
     return model.top_k_recommendations(log_model(spark, data_dir), 20)
 
 
 def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each routed request's model candidates at its depth, before filters."""
     routed = onboarding.route_requests(tables.user_requests(spark, data_dir))
     return model.recommend_for_requests(log_model(spark, data_dir), routed, recommend.ServingSettings().k_new)
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows the log model can score, with predictions."""
     return model.predict_holdout(log_model(spark, data_dir), split_ratings(spark, data_dir))
 
 
 def evaluate_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE of the log model and of predicting the training mean."""
     split = split_ratings(spark, data_dir)
     predictions = model.predict_holdout(log_model(spark, data_dir), split)
     return model.evaluate_holdout_rmse(predictions, model.training_rows(split))
 
 
 def holdout_rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE and baseline per bucket of user training activity."""
     split = split_ratings(spark, data_dir)
     predictions = model.predict_holdout(log_model(spark, data_dir), split)
     return model.holdout_rmse_by_user_activity(predictions, model.training_rows(split))
 
 
 def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold cross-validated RMSE over the rank and penalty grid."""
     return model.tune_rating_model(model.training_rows(split_ratings(spark, data_dir)), parallelism=4)
 
 

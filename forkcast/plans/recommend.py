@@ -47,6 +47,8 @@ from forkcast.vocabulary import (
 
 @dataclass(frozen=True)
 class ServingSettings:
+    """Settings of a serving job: model, split, threshold, depths and list length."""
+
     params: AlsParams = AlsParams()
     train_fraction: float = TRAIN_FRACTION
     seed: int = SPLIT_SEED

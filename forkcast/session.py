@@ -19,6 +19,7 @@ def build_session(
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
+    """A session with the settings the jobs rely on at scale; see the module docstring."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -30,6 +30,7 @@ def conform_to_log(df: DataFrame) -> DataFrame:
 
 
 def read_log_location(spark: SparkSession, path: str) -> DataFrame:
+    """One log location read with the log schema."""
     return spark.read.schema(RATING_LOG).parquet(path)
 
 

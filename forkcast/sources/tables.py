@@ -24,24 +24,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def raw_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ratings export, all text."""
     return read_table(spark, data_dir, "raw_ratings")
 
 
 def rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rating log."""
     return read_table(spark, data_dir, "rating_log")
 
 
 def recipe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recipe catalog."""
     return read_table(spark, data_dir, "recipe_catalog")
 
 
 def starter_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The onboarding picks per cuisine."""
     return read_table(spark, data_dir, "starter_recipes")
 
 
 def user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The questionnaire answers."""
     return read_table(spark, data_dir, "user_requests")
 
 
 def submitted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The submitted-ratings feed as delivered."""
     return read_table(spark, data_dir, "submitted_ratings")

@@ -64,6 +64,7 @@ def to_file_sink(stream: DataFrame, sink: str, checkpoint: str, once: bool = Tru
 
 
 def distinct_submission_stream(submitted: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+    """The feed with redelivered copies of a submission dropped."""
     if dedupe_horizon:
         return submitted.withWatermark("submitted_at", dedupe_horizon).dropDuplicatesWithinWatermark(
             ["submission_id"]
