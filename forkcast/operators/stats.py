@@ -228,7 +228,12 @@ def recipe_names(catalog: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def repeated_rating_pairs(log: DataFrame) -> DataFrame:
-    """(user, recipe) pairs rated more than once; each repeat counts toward training."""
+    """(user, recipe) pairs rated more than once; each repeat counts toward training.
+
+    The distinct count is planned as a map-side fold per (user, recipe,
+    rating) and then per pair, all in code-generated hash aggregates; NaN
+    counts as one value and -0.0 as 0.
+    """
     return (
         log.groupBy("user_id", "recipe_id")
         .agg(F.count(F.lit(1)).alias("ratings"), F.count_distinct("rating").alias("distinct_ratings"))

@@ -253,3 +253,13 @@ def test_small_side_respects_row_and_byte_limits(spark):
     assert checked_side(wide)[1]
     assert not checked_side(wide, max_bytes=10_000)[1]
     assert not checked_side(wide, max_rows=10)[1]
+
+
+def test_repeated_pairs_count_values_like_equality(spark):
+    log = log_of(
+        spark,
+        [(1, 1, 0.0), (1, 1, -0.0), (1, 1, float("nan")), (1, 1, float("nan")), (1, 1, None), (2, 2, 4.0), (3, 3, 1.0),
+         (3, 3, 1.0)],
+    )
+    got = {(r.user_id, r.recipe_id): (r.ratings, r.distinct_ratings) for r in stats.repeated_rating_pairs(log).collect()}
+    assert got == {(1, 1): (5, 2), (3, 3): (2, 1)}
