@@ -174,16 +174,20 @@ def rejected_requests(
     """
     kind = request_kind()
     seeded = seed_ratings(requests, starter).select("request_id").distinct().withColumn("seeded", F.lit(True))
-    log_users = log.select("user_id").distinct().withColumn("in_log", F.lit(True))
-    submitters = submitted.select("user_id").distinct().withColumn("submitted", F.lit(True))
+    known = (
+        log.select("user_id", F.lit(True).alias("in_log"), F.lit(False).alias("submitted"))
+        .unionByName(submitted.select("user_id", F.lit(False).alias("in_log"), F.lit(True).alias("submitted")))
+        .groupBy("user_id")
+        .agg(F.max("in_log").alias("in_log"), F.max("submitted").alias("submitted"))
+    )
     answers = requests.select("request_id", "user_id", kind.alias("kind")).join(seeded, "request_id", "left")
-    flagged = join_checked(join_checked(answers, log_users, "user_id", "left"), submitters, "user_id", "left")
+    flagged = join_checked(answers, known, "user_id", "left")
     in_log = F.coalesce(F.col("in_log"), F.lit(False))
     reason = (
         F.when(~F.coalesce(F.col("kind").isin(USER_NEW, USER_RETURNING), F.lit(False)), F.lit("bad_user_type"))
         .when((F.col("kind") == USER_NEW) & F.col("seeded").isNull() & ~in_log, F.lit("no_seeds"))
         .when(
-            (F.col("kind") == USER_RETURNING) & ~in_log & F.col("submitted").isNull(),
+            (F.col("kind") == USER_RETURNING) & ~in_log & ~F.coalesce(F.col("submitted"), F.lit(False)),
             F.lit("unknown_user"),
         )
     )
