@@ -255,6 +255,31 @@ def holdout_rmse_by_user_activity(predictions: DataFrame, train: DataFrame) -> D
     )
 
 
+def top_k_overlap(first: ALSModel, second: ALSModel, k: int = 20) -> DataFrame:
+    """How much two models agree on each user's top ``k``: one row summarising all shared users.
+
+    ``users`` counts users with factors in both models; ``mean_overlap`` is
+    the mean share of a user's ``k`` recipes that both lists contain, and
+    ``identical_share`` the share of users whose two lists hold the same
+    recipes.
+    """
+    a = top_k_recommendations(first, k).select("user_id", "recipe_id")
+    b = top_k_recommendations(second, k).select("user_id", "recipe_id", F.lit(1).alias("shared"))
+    sizes = a.groupBy("user_id").agg(F.count(F.lit(1)).alias("listed"))
+    common = a.join(b, ["user_id", "recipe_id"]).groupBy("user_id").agg(F.count(F.lit(1)).alias("common"))
+    users_b = b.select("user_id").distinct()
+    per_user = (
+        join_checked(sizes, users_b, "user_id", "left_semi")
+        .join(common, "user_id", "left")
+        .select("user_id", (F.coalesce("common", F.lit(0)) / F.col("listed")).alias("overlap"))
+    )
+    return per_user.agg(
+        F.count(F.lit(1)).alias("users"),
+        F.avg("overlap").alias("mean_overlap"),
+        F.avg((F.col("overlap") == 1).cast("double")).alias("identical_share"),
+    )
+
+
 def fold_column(folds: int, seed: int) -> Column:
     """Fold number in [0, folds) from the pair hash, so a pair's rows share a fold."""
     return (pair_bucket(seed + 1, SPLIT_MODULUS) % F.lit(folds)).cast("int")

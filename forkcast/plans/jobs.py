@@ -377,6 +377,18 @@ def holdout_rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFra
     return model.holdout_rmse_by_user_activity(predictions, model.training_rows(split))
 
 
+# Seed of the second fit that the stability report compares with the log model.
+STABILITY_SEED = 7
+
+
+def recommendation_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each user's top 20 changes when the log model is refitted from another seed."""
+    refit = model.train_rating_model(
+        model.training_rows(split_ratings(spark, data_dir)), model.AlsParams(seed=STABILITY_SEED)
+    )
+    return model.top_k_overlap(log_model(spark, data_dir), refit, 20)
+
+
 def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validated RMSE over the rank and penalty grid."""
     return model.tune_rating_model(model.training_rows(split_ratings(spark, data_dir)), parallelism=4)

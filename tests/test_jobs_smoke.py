@@ -32,6 +32,7 @@ COLUMNS = {
         "request_id", "rank", "user_id", "user_type", "recipe_id", "rating",
         "name", "recipe_url", "time_to_cook", "spicy_or_no",
     ],
+    "recommendation_seed_stability": ["users", "mean_overlap", "identical_share"],
     "recommendation_catalog_coverage": [
         "served_requests", "served_rows", "distinct_recipes", "catalog_recipes", "coverage", "top_recipe_share",
     ],

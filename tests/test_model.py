@@ -148,3 +148,20 @@ def test_rows_without_ids_are_left_out(spark, fitted):
         "user_id int, recipe_id int, rating float, in_train boolean",
     )
     assert model.predict_holdout(m, split).count() == 1
+
+
+def test_top_k_overlap_of_a_model_with_itself_is_complete(fitted):
+    _, m = fitted
+    row = model.top_k_overlap(m, m, 5).collect()[0]
+    assert row.users == m.userFactors.count()
+    assert row.mean_overlap == 1.0 and row.identical_share == 1.0
+
+
+def test_top_k_overlap_between_seeds_is_a_share(planted, fitted):
+    split, m = fitted
+    other = model.train_rating_model(
+        model.training_rows(split), model.AlsParams(max_iter=8, num_user_blocks=2, num_item_blocks=2, seed=7)
+    )
+    row = model.top_k_overlap(m, other, 5).collect()[0]
+    assert row.users == m.userFactors.count()
+    assert 0.0 <= row.identical_share <= row.mean_overlap <= 1.0
