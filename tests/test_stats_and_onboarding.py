@@ -263,3 +263,30 @@ def test_repeated_pairs_count_values_like_equality(spark):
     )
     got = {(r.user_id, r.recipe_id): (r.ratings, r.distinct_ratings) for r in stats.repeated_rating_pairs(log).collect()}
     assert got == {(1, 1): (5, 2), (3, 3): (2, 1)}
+
+
+def test_a_seed_makes_a_four_rating_recipe_popular(spark):
+    from forkcast.plans import recommend
+
+    log = log_of(spark, [(u, 100, 4.0) for u in range(4)] + [(u, 200, 4.0) for u in range(4)])
+    starter = spark.createDataFrame([(100, "thai", 4.5)], STARTER_RECIPES)
+    reqs = requests_of(spark, [(77, "new", 1, 1, "11")])
+    rows = recommend.training_input_new_users(log, reqs, starter)
+    assert sorted({r.recipe_id for r in rows.collect()}) == [100]
+    assert rows.count() == 5
+
+
+def test_a_match_just_below_the_cut_gives_no_rows(spark):
+    routed = spark.createDataFrame(
+        [(1, 9, "returning", 2, 1, 1)],
+        "request_id long, user_id int, user_type string, k int, cook_time int, spicy_pref int",
+    )
+    catalog = spark.createDataFrame(
+        [(10, "a", None, "4-hours-or-less", None), (11, "b", None, "4-hours-or-less", None),
+         (12, "c", None, "30-minutes-or-less", None)],
+        RECIPE_CATALOG,
+    )
+    cands = spark.createDataFrame(
+        [(1, 9, 10, 3.0), (1, 9, 11, 2.0), (1, 9, 12, 1.0)], "request_id long, user_id int, recipe_id int, rating float"
+    )
+    assert serving.personalize(cands, routed, catalog).count() == 0
