@@ -55,3 +55,15 @@ def test_seed_append_reads_back_with_int_recipe_ids(spark, scratch):
     rows = sorted(read_log_location(spark, f"{scratch}/log").collect(), key=lambda r: r.recipe_id)
     assert [(r.user_id, r.recipe_id) for r in rows] == [(77, 11), (77, 409127)]
     assert rows[0].rating is None and abs(rows[1].rating - 4.7) < 1e-6
+
+
+def test_measured_sides_never_go_stale_after_an_append(spark, scratch):
+    from forkcast.operators import stats
+
+    base = f"{scratch}/base"
+    spark.createDataFrame([(u, 10, 4.0) for u in range(4)], "user_id int, recipe_id int, rating float").write.parquet(base)
+    log = RatingLog((base,), append_to=f"{scratch}/appends")
+    before = stats.popular_rating_rows(log.append(spark.createDataFrame([], "user_id int, recipe_id int, rating float")).read(spark))
+    assert before.count() == 0
+    grown = log.append(spark.createDataFrame([(9, 10, 5.0)], "user_id int, recipe_id int, rating float"))
+    assert stats.popular_rating_rows(grown.read(spark)).count() == 5
