@@ -30,7 +30,8 @@ def reference_float(text):
         return None
     t = text.strip(" ")
     if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
-        return float(np.float32(float(t)))
+        with np.errstate(over="ignore"):
+            return float(np.float32(float(t)))
     word = t.lower()
     if word in ("nan", "+nan", "-nan"):
         return math.nan
