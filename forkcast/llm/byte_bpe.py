@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.llm.pretokens import SPLIT_PATTERN, WordCache, grouped
-from forkcast.llm.rows import map_texts
+from forkcast.llm.rows import made_once, map_texts, sent_once
 
 #: Each byte is written as the character this far above it, all of them letters.
 _BYTE_BASE = 0x100
@@ -75,14 +75,11 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
 
 
 class ByteBpe:
-    """Encodes texts and decodes ids; cheap to send, the model is loaded where it is first used."""
+    """Encodes texts and decodes ids; the model is built at the first use."""
 
     def __init__(self, pieces: list[bytes]) -> None:
         self.pieces = pieces
 
-    def __reduce__(self) -> tuple:
-        return ByteBpe, (self.pieces,)
-
     @cached_property
     def _model(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.pieces))
@@ -119,27 +116,27 @@ class ByteBpe:
 
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` of every document's whole text."""
-    codec = docs.sparkSession.sparkContext.broadcast(ByteBpe(read_ranks(ranks_path)))
-    return map_texts(docs, lambda texts: ((ids,) for ids in codec.value.encode_all(texts)), "ids array<int>")
+    codec = sent_once(docs.sparkSession, read_ranks(ranks_path))
+    return map_texts(docs, lambda texts: ((ids,) for ids in made_once(codec, ByteBpe).encode_all(texts)), "ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and the decoded ``text`` of every row of ids; bytes that are no UTF-8 become U+FFFD."""
-    codec = encoded.sparkSession.sparkContext.broadcast(ByteBpe(read_ranks(ranks_path)))
+    codec = sent_once(encoded.sparkSession, read_ranks(ranks_path))
 
     @F.udf("string", useArrow=True)
     def decode(ids: list[int] | None) -> str | None:
-        return None if ids is None else codec.value.decode(ids).decode("utf-8", "replace")
+        return None if ids is None else made_once(codec, ByteBpe).decode(ids).decode("utf-8", "replace")
 
     return encoded.select("doc_id", decode("ids").alias("text"))
 
 
 def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encode every text, decode its ids again, and return the count and digests of both."""
-    codec = docs.sparkSession.sparkContext.broadcast(ByteBpe(read_ranks(ranks_path)))
+    codec = sent_once(docs.sparkSession, read_ranks(ranks_path))
 
     def compute(texts: Iterator[str | None]) -> Iterator[tuple]:
-        bpe = codec.value
+        bpe = made_once(codec, ByteBpe)
         decimals = [str(i) for i in range(len(bpe.pieces))]
         for ids in bpe.encode_all(texts):
             written = " ".join(map(decimals.__getitem__, ids)).encode()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -77,6 +78,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sent_once(spark: SparkSession, data: object) -> Broadcast:
+    """Plain data of bounded size for ``made_once``."""
+    return spark.sparkContext.broadcast({"data": data})
+
+
+def made_once(sent: Broadcast, make: Callable) -> object:
+    """``make(data)``, built by the first task of a worker process and kept there for its later tasks.
+
+    A worker keeps the value of a broadcast while the broadcast lives, so
+    loaded vocabularies and words already encoded last as long.
+    """
+    held = sent.value
+    if "made" not in held:
+        held["made"] = make(held["data"])
+    return held["made"]
+
+
 def training_rows(doc_id: str = "doc_id") -> Column:
     """True for the documents that models may learn labels from: four fifths, by a checksum of the id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 != 0
