@@ -120,15 +120,19 @@ def bounded_sample(df: DataFrame, by: str, most: int, key: Column) -> DataFrame:
     return df.where(wanted)
 
 
-def ranked(df: DataFrame, group: str, order: list[str | Column], spread: Column, buckets: int) -> DataFrame:
+def dealt(buckets: int, *columns: str) -> Column:
+    """A bucket number from a hash of the columns."""
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+
+
+def ranked(df: DataFrame, group: str, order: list[str | Column], bucket: Column) -> DataFrame:
     """``df`` with ``rank``, gapless from 0 within each ``group``, whatever the size of a group.
 
-    A group's rows are dealt over ``buckets`` by ``spread`` (a hash of the
-    row, as a long) and numbered there; a bucket starts where the ones before
-    it end. So no task holds a whole group. ``order`` must order a bucket's
-    rows up to rows that are equal in every column.
+    A group's rows are numbered bucket by bucket, and a bucket starts where
+    the ones before it end, so no task holds a whole group. ``order`` must
+    order a bucket's rows up to rows that are equal in every column.
     """
-    dealt = df.withColumn("_bucket", F.pmod(spread, F.lit(buckets)).cast("int"))
+    dealt = df.withColumn("_bucket", bucket)
     sizes = dealt.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(
