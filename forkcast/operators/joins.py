@@ -3,7 +3,7 @@
 Several joins pair a large table (the rating log, the candidate lists) with a
 side that is usually small: the popular-recipe set, the starter list, the
 catalog. Plan statistics cannot prove an aggregate is small, so the side is
-materialised once and measured: its rows, and its bytes (text lengths plus
+written once to the shared checkpoint folder and measured: its rows, and its bytes (text lengths plus
 fixed widths). It is broadcast only when both are within
 ``forkcast.broadcast.maxRows`` (default 2,000,000) and
 ``forkcast.broadcast.maxBytes`` (default 256 MiB). Beyond that the join stays
@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forkcast.sources.workspace import shared_dir
+
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 16
@@ -45,8 +47,6 @@ FIXED_WIDTHS = {
 }
 OTHER_WIDTH = 64
 
-_persisted: list[DataFrame] = []
-
 
 def max_broadcast_rows(df: DataFrame) -> int:
     """The session's row limit for a broadcast side."""
@@ -74,41 +74,26 @@ def row_bytes(df: DataFrame) -> Column:
 def checked_side(
     df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
 ) -> tuple[DataFrame, bool]:
-    """``df`` persisted and measured, and whether its rows and bytes are within the broadcast limits.
+    """``df`` checkpointed and measured, and whether its rows and bytes are within the broadcast limits.
 
-    The side is persisted (memory, then disk) so the measurement and the
-    join read it once; lost blocks are recomputed from lineage.
+    The measurement and the join read the same checkpoint, which survives a
+    lost executor. Unlike a cached side, it can't answer for a later query
+    whose files have changed since.
     """
     row_limit = max_broadcast_rows(df) if max_rows is None else max_rows
     byte_limit = max_broadcast_bytes(df) if max_bytes is None else max_bytes
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _persisted.append(kept)
+    shared_dir(df.sparkSession)
+    own_cache = df.storageLevel == StorageLevel.NONE
+    if own_cache:
+        df.persist(StorageLevel.MEMORY_AND_DISK)  # a checkpoint reads its input twice
+    kept = df.checkpoint()
+    if own_cache:
+        df.unpersist()
     measured = kept.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(kept)).alias("bytes")).first()
     rows, size = measured["rows"], measured["bytes"] or 0
     return kept, rows <= row_limit and size <= byte_limit
 
 
-def small_side(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast when its measured rows and bytes are within the limits.
-
-    Streaming frames are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    kept, fits = checked_side(df, max_rows, max_bytes)
-    return F.broadcast(kept) if fits else kept
-
-
-def release_small_sides() -> None:
-    """Unpersist the sides cached by ``small_side`` once the jobs that used them are done.
-
-    Long-running loops (the streaming serving job) call this after each
-    micro-batch so cached sides do not pile up.
-    """
-    while _persisted:
-        _persisted.pop().unpersist()
-
-
 def _partitions(df: DataFrame) -> int:
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
     return max(int(conf) if conf else 200, df.sparkSession.sparkContext.defaultParallelism)

@@ -19,11 +19,11 @@ serves a whole batch of requests.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +43,9 @@ class AlsParams:
     """ALS settings; block counts are explicit so that reruns agree.
 
     Block counts left as ``None`` come from the session setting
-    ``forkcast.als.blocks`` (default 10). On a cluster set it to about the
-    number of executor cores: it is the parallelism of every sweep, and it
-    must stay the same between runs that should agree.
+    ``forkcast.als.blocks``. It is the parallelism of every sweep, and it must
+    stay the same between runs that should agree. A local session may leave
+    it out (10); a cluster must set it, to about its number of executor cores.
     """
 
     rank: int = 5
@@ -62,6 +62,8 @@ def _blocks(spark, given: int | None) -> int:
     if given:
         return given
     conf = spark.conf.get("forkcast.als.blocks", None)
+    if not conf and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set forkcast.als.blocks to about the number of executor cores; it is the parallelism of ALS")
     return int(conf) if conf else DEFAULT_BLOCKS
 
 
@@ -192,16 +194,24 @@ def recommend_for_requests(
     lists = recommend_for_users(model, routed, max_k)
     extra = [c for c in carry if c not in ("request_id", "user_id", "k")]
     return (
-        join_checked(routed.select("request_id", "user_id", "k", *extra), lists, "user_id")
+        join_checked(lists, routed.select("request_id", "user_id", "k", *extra), "user_id")
         .filter(F.col("rank") <= F.col("k"))
         .select("request_id", "rank", "user_id", "recipe_id", "rating", *(["k"] if "k" in carry else []), *extra)
     )
 
 
 def predict_holdout(model: ALSModel, split: DataFrame) -> DataFrame:
-    """Held-out rows the model can score, with ``prediction = u.v`` as float."""
-    scored = model.transform(holdout_rows(split))
-    return scored.select("user_id", "recipe_id", "rating", F.col("prediction").cast("float").alias("prediction"))
+    """Held-out rows the model can score, with ``prediction = u.v`` as float.
+
+    The factors join as checked sides, so a recipe with a large share of all
+    ratings is not shuffled to one task.
+    """
+    recipes = model.itemFactors.select(F.col("id").alias("recipe_id"), F.col("features").alias("recipe_factors"))
+    users = model.userFactors.select(F.col("id").alias("user_id"), F.col("features").alias("user_factors"))
+    rated = join_checked(join_checked(holdout_rows(split), recipes, "recipe_id"), users, "user_id")
+    products = F.zip_with("user_factors", "recipe_factors", lambda u, v: u.cast("double") * v)
+    prediction = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return rated.select("user_id", "recipe_id", "rating", prediction.cast("float").alias("prediction"))
 
 
 def evaluate_holdout_rmse(predictions: DataFrame, train: DataFrame) -> DataFrame:
@@ -297,30 +307,25 @@ def tune_rating_model(
 
     Folds are by pair hash, so the rows of one user-recipe pair share a fold.
     Rows the model cannot score are dropped by the cold-start strategy
-    before the error is taken. ``is_best`` marks the smallest mean RMSE
+    before the error is taken. One model is fitted for each point and fold,
+    ``parallelism`` of them at a time. ``is_best`` marks the smallest mean RMSE
     (ties: smaller rank, then smaller reg_param).
     """
     shared_dir(train.sparkSession)
     rows = usable_ratings(train).select("user_id", "recipe_id", "rating").withColumn(
         "fold", fold_column(folds, params.seed)
     )
-    als = als_estimator(params, train.sparkSession)
-    grid = ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(reg_params)).build()
-    evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
-    cv = CrossValidator(
-        estimator=als,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=parallelism,
-        seed=params.seed,
-    )
-    fitted = cv.fit(rows)
-    points = [
-        (int(pm[als.rank]), float(pm[als.regParam]), float(metric))
-        for pm, metric in zip(grid, fitted.avgMetrics)
-    ]
+    grid = [(rank, reg_param) for rank in ranks for reg_param in reg_params]
+
+    def error(task: tuple[int, float, int]) -> float:
+        rank, reg_param, fold = task
+        als = als_estimator(replace(params, rank=rank, reg_param=reg_param), train.sparkSession)
+        scored = als.fit(rows.filter(F.col("fold") != fold)).transform(rows.filter(F.col("fold") == fold))
+        return RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(scored)
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        errors = list(pool.map(error, [(*point, fold) for point in grid for fold in range(folds)]))
+    points = [(*point, sum(errors[i * folds : (i + 1) * folds]) / folds) for i, point in enumerate(grid)]
     best = min(points, key=lambda p: (p[2], p[0], p[1]))
     result = [(r, g, m, (r, g, m) == best) for r, g, m in points]
     return train.sparkSession.createDataFrame(

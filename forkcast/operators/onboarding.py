@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forkcast.functions.cuisines import cuisine_names, cuisine_table
 from forkcast.operators.joins import join_checked
 from forkcast.sources.rating_log import conform_to_log
-from forkcast.vocabulary import K_NEW, K_RETURNING, USER_NEW, USER_RETURNING
+from forkcast.vocabulary import CUISINE_CODES, K_NEW, K_RETURNING, USER_NEW, USER_RETURNING
 
 
 def request_kind() -> F.Column:
@@ -173,7 +173,9 @@ def rejected_requests(
     (a returning user found neither in the log nor among submissions).
     """
     kind = request_kind()
-    seeded = seed_ratings(requests, starter).select("request_id").distinct().withColumn("seeded", F.lit(True))
+    offered = F.broadcast(starter.select("cuisine").distinct().filter(F.col("cuisine").isin(*CUISINE_CODES.values())))
+    chosen = requests.filter(kind == USER_NEW).select("request_id", F.explode(cuisine_names("cuisine_codes")).alias("cuisine"))
+    seeded = chosen.join(offered, "cuisine", "left_semi").select("request_id").distinct().withColumn("seeded", F.lit(True))
     known = (
         log.select("user_id", F.lit(True).alias("in_log"), F.lit(False).alias("submitted"))
         .unionByName(submitted.select("user_id", F.lit(False).alias("in_log"), F.lit(True).alias("submitted")))

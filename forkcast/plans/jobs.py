@@ -7,8 +7,8 @@ its result as a DataFrame. Jobs that write (the cleaned log, appends, CSV
 exports) write into a fresh folder under the session's shared checkpoint
 directory and never into the input folder.
 
-The model jobs share one fitted model per session and input folder, as a
-team would share the nightly model between reports.
+Every model job fits its own model, so it always describes the log as it
+stands.
 """
 
 from __future__ import annotations
@@ -327,19 +327,13 @@ def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.split_ratings(stats.popular_rating_rows(_log(spark, data_dir)))
 
 
-_fitted: dict[tuple[str, str], ALSModel] = {}
-
-
 def log_model(spark: SparkSession, data_dir: str) -> ALSModel:
-    """The model of the log's popular ratings (training side of the split), fitted once per session.
+    """The model of the log's popular ratings (training side of the split), fitted on the log as it stands.
 
-    The factor, top-k, holdout and request-scoring jobs share it, so they all
-    describe the same model.
+    Split, seed and blocks are fixed, so jobs over an unchanged log describe
+    the same model.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _fitted:
-        _fitted[key] = model.train_rating_model(model.training_rows(split_ratings(spark, data_dir)))
-    return _fitted[key]
+    return model.train_rating_model(model.training_rows(split_ratings(spark, data_dir)))
 
 
 def train_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,9 +102,13 @@ def serve_with(
     catalog: DataFrame,
     settings: ServingSettings,
     carry: tuple[str, ...] = (),
+    max_k: int | None = None,
 ) -> DataFrame:
-    """Score the routed requests with ``model`` and personalize the candidates."""
-    max_k = max(settings.k_new, settings.k_returning)
+    """Score the routed requests with ``model`` and personalize the candidates.
+
+    ``max_k`` is the largest depth among the requests, if not that of all kinds.
+    """
+    max_k = max_k or max(settings.k_new, settings.k_returning)
     candidates = recommend_for_requests(model, routed, max_k, carry=("k", "cook_time", "spicy_pref", *carry))
     return personalize(candidates, routed, catalog, settings.n, settings.include_15_min, carry=carry)
 
@@ -115,10 +119,11 @@ def train_and_serve(
     catalog: DataFrame,
     settings: ServingSettings,
     carry: tuple[str, ...] = (),
+    max_k: int | None = None,
 ) -> Served:
     """Threshold, split, fit one model, score the routed requests, personalize."""
     model, split = fit_batch_model(rows, settings)
-    return Served(serve_with(model, routed, catalog, settings, carry), model, split)
+    return Served(serve_with(model, routed, catalog, settings, carry, max_k), model, split)
 
 
 def recommend_new_users(
@@ -133,7 +138,7 @@ def recommend_new_users(
         F.col("user_type") == USER_NEW
     )
     rows = grown_log(log, seed_log_rows(requests, starter))
-    return train_and_serve(rows, routed, catalog, settings)
+    return train_and_serve(rows, routed, catalog, settings, max_k=settings.k_new)
 
 
 def recommend_returning_users(
@@ -151,7 +156,7 @@ def recommend_returning_users(
         rows = log.read(requests.sparkSession) if isinstance(log, RatingLog) else log
     else:
         rows = grown_log(log, submitted_log_rows(submitted))
-    return train_and_serve(rows, routed, catalog, settings)
+    return train_and_serve(rows, routed, catalog, settings, max_k=settings.k_returning)
 
 
 def serve_requests(

@@ -19,7 +19,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.operators.joins import release_small_sides
 from forkcast.sources.schemas import RATING_LOG
 
 
@@ -67,8 +66,6 @@ class RatingLog:
         if self.append_to is None:
             raise ValueError("this rating log has no append location")
         append_log(df, self.append_to)
-        # Sides measured and cached from the log before this append must not serve later joins.
-        release_small_sides()
         written = self._written if self.append_to in self._written else self._written + (self.append_to,)
         return RatingLog(self.parts, self.append_to, written)
 

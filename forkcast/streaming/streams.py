@@ -29,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from forkcast.operators.cleaning import clean_ratings
-from forkcast.operators.joins import release_small_sides
 from forkcast.operators.onboarding import route_requests, seed_log_rows
 from forkcast.operators.stats import key_stats
 from forkcast.plans.recommend import ServingSettings, fit_batch_model, serve_with
@@ -180,32 +179,25 @@ def recommendation_stream(
     work: str,
     settings: ServingSettings | None = None,
     once: bool = True,
-    retrain_every: int = 1,
 ) -> StreamingQuery:
     """Serve arriving requests batch by batch, retraining on the log as it grows.
 
     Every micro-batch appends its new users' seeds under ``work/seeds`` and
     writes its recommendations under ``work/recommendations``, both in
     folders named by the batch id, so a replayed batch rewrites its own
-    output instead of adding to it. The model is refitted on the log as it
-    then stands every ``retrain_every`` batches (and on the first batch after
-    a start); batches in between are served by the last model, so their new
-    users get recommendations from the next refit on.
+    output instead of adding to it. Each batch refits the model on the log as
+    it then stands, so that its own new users have factors.
     """
     settings = settings or ServingSettings()
     spark = requests.sparkSession
-    current: dict[str, object] = {}
 
     def serve_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         seed_log_rows(batch, starter).write.mode("overwrite").parquet(f"{work}/seeds/batch-{batch_id:06d}")
-        if "model" not in current or batch_id % retrain_every == 0:
-            grown = log.with_part(f"{work}/seeds/batch-*").read(spark)
-            current["model"], _ = fit_batch_model(grown, settings)
-        recs = serve_with(current["model"], route_requests(batch), catalog, settings, carry=("user_type",))
+        model, _ = fit_batch_model(log.with_part(f"{work}/seeds/batch-*").read(spark), settings)
+        recs = serve_with(model, route_requests(batch), catalog, settings, carry=("user_type",))
         out = recs.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         out.write.mode("overwrite").parquet(f"{work}/recommendations/batch-{batch_id:06d}")
         batch.unpersist()
-        release_small_sides()
 
     return serve_stream(requests, serve_batch, f"{work}/checkpoint-requests", once)

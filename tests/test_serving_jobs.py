@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -55,3 +56,44 @@ def test_rows_pass_filters_match_catalog_and_are_ranked(spark, sf001, served):
     order = Window.partitionBy("request_id").orderBy("rank")
     descending = recs.withColumn("previous", F.lag("rating").over(order)).filter(F.col("previous") < F.col("rating"))
     assert descending.count() == 0
+
+
+@pytest.mark.parametrize("kind", ["new", "returning"])
+def test_each_request_gets_the_list_its_factors_give(spark, sf001, kind):
+    """Every list recomputed on its own: best k by dot product, catalog, answers, best 20."""
+    log, requests = tables.rating_log(spark, sf001), tables.user_requests(spark, sf001)
+    catalog = tables.recipe_catalog(spark, sf001)
+    if kind == "new":
+        served = recommend.recommend_new_users(log, requests, tables.starter_recipes(spark, sf001), catalog)
+    else:
+        served = recommend.recommend_returning_users(log, requests, catalog, tables.submitted_ratings(spark, sf001))
+    users = {r.id: np.array(r.features, dtype=np.float64) for r in served.model.userFactors.collect()}
+    items = served.model.itemFactors.orderBy("id").collect()
+    ids, factors = np.array([r.id for r in items]), np.array([r.features for r in items], dtype=np.float64)
+    fields = {}
+    for row in catalog.collect():
+        fields.setdefault(row.recipe_id, []).append(row)
+    got = {}
+    for row in served.recommendations.orderBy("request_id", "rank").collect():
+        got.setdefault(row.request_id, []).append(row.recipe_id)
+    depth = {"new": 50, "returning": 20}[kind]
+    allowed = {1: {"30-minutes-or-less"}, 2: {"30-minutes-or-less", "60-minutes-or-less"}}
+    answered = 0
+    for request in requests.collect():
+        if (request.user_type or "").lower() != kind or request.user_id not in users:
+            assert request.request_id not in got
+            continue
+        scores = factors @ users[request.user_id]
+        want = []
+        for i in np.lexsort((ids, -scores))[:depth]:
+            for row in fields.get(int(ids[i]), []):
+                in_time = request.cook_time not in allowed or row.time_to_cook in allowed[request.cook_time]
+                if in_time and (request.spicy_pref != 2 or row.spicy_or_no == "not spicy"):
+                    want.append((int(ids[i]), scores[i]))
+        served_ids = got.get(request.request_id, [])
+        assert len(served_ids) == min(20, len(want))
+        by_id = dict(zip(ids.tolist(), scores.tolist(), strict=True))
+        # equal but for the order of scores that differ only by float rounding
+        assert np.allclose([by_id[i] for i in served_ids], [s for _, s in want[:20]], atol=1e-5)
+        answered += 1
+    assert answered > 10

@@ -129,7 +129,7 @@ def test_recommendation_stream_serves_each_batch(spark, sf0001, scratch):
     stream = streams.read_stream(spark, landing, USER_REQUESTS, 1)
     query = streams.recommendation_stream(
         stream, log, tables.starter_recipes(spark, sf0001), tables.recipe_catalog(spark, sf0001),
-        f"{scratch}/work", retrain_every=2,
+        f"{scratch}/work",
     )
     streams.run([query])
     recs = spark.read.parquet(f"{scratch}/work/recommendations/batch-*")
@@ -137,3 +137,8 @@ def test_recommendation_stream_serves_each_batch(spark, sf0001, scratch):
     assert recs.join(routed, "request_id", "left_anti").count() == 0
     assert recs.select("batch_id").distinct().count() <= 2
     assert recs.groupBy("request_id").count().filter("count > 20").count() == 0
+    # every new user with a popular seed recipe has factors in their own batch, unless the filters leave nothing
+    free = requests.filter("cook_time = 3 and spicy_pref = 1").select("request_id", "user_id")
+    seeded = onboarding.seed_ratings(requests, tables.starter_recipes(spark, sf0001)).filter("rating is not null")
+    often = seeded.groupBy("request_id").count().filter("count >= 10").join(free, "request_id", "left_semi")
+    assert often.join(recs, "request_id", "left_anti").count() == 0
