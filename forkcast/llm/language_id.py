@@ -39,7 +39,7 @@ PRIOR_COUNT = 0.01
 #: Below this posterior a text's language is in doubt.
 MIN_SCORE = 0.4
 
-_CACHED_WORDS = 250_000
+_CACHED_WORDS = 200_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _START = "▁"
 _RESCALE_BELOW, _SCALE = 1e-200, 1e200
