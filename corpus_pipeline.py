@@ -45,7 +45,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place all documents in training sequences."""
-    return packing.pack_documents(docs, vocabulary("byte_bpe_50k.json"))
+    return packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [

@@ -58,7 +58,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return packing.pack_documents(read_documents(spark, folder), vocabulary("byte_bpe_50k.json"))
+    return packing.pack_documents(read_documents(spark, folder), vocabulary("byte_bpe_50k.tiktoken"))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

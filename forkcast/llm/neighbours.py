@@ -200,7 +200,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     chosen = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(1_000_000)) < int(1e6 * min(1, SAMPLE_VECTORS / max(1, total)))
     sample = [row.embedding for row in rows.where(chosen).orderBy("vec_id").select("embedding").collect()]
     parts = min(MAX_PARTS, total // ROWS_PER_PART, len(sample) // 20)
-    router = train_router(np.array(sample, dtype=float).reshape(len(sample), -1), parts)
+    router = train_router(np.array(sample, dtype=float).reshape(len(sample), len(sample[0]) if sample else 0), parts)
     candidates = written(_filed(rows, router, 1), "filed-vectors")
     queries = written(_filed(rows.where(is_query), router, router.visits), "routed-queries")
 

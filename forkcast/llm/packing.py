@@ -24,11 +24,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from forkcast.llm.pretokens import WordCache, grouped
+from forkcast.llm.byte_bpe import read_ranks
+from forkcast.llm.pretokens import SPLIT_PATTERN, WordCache, grouped
 from forkcast.llm.rows import dealt, made_once, map_texts, ranked, sent_once, written
 
 CAPACITY = 2048
@@ -40,16 +41,15 @@ Contents = dict[int, int]
 
 
 class TokenIds:
-    """Packed 32-bit ids of texts, by a tokenizer in the JSON format."""
+    """Packed 32-bit ids of texts, by the ranks of a byte-level BPE vocabulary."""
 
-    def __init__(self, tokenizer: str) -> None:
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, pieces: list[bytes]) -> None:
+        ranks = {piece: rank for rank, piece in enumerate(pieces)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.words = WordCache(self._encode)
 
     def _encode(self, parts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(encoding.ids, dtype="<u4").tobytes() for encoding in found]
+        return [np.array(ids, dtype="<u4").tobytes() for ids in map(self.encoding.encode_ordinary, parts)]
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text and the separator after them, four little-endian bytes each."""
@@ -70,10 +70,9 @@ def pieces_of(ids: bytes, capacity: int = CAPACITY) -> list[dict[str, int]]:
     ]
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` for every piece of every document."""
-    with open(tokenizer_path, encoding="utf-8") as file:
-        tokenizer = sent_once(docs.sparkSession, file.read())
+    tokenizer = sent_once(docs.sparkSession, read_ranks(ranks_path))
 
     def compute(texts: Iterator[str | None]) -> Iterator[tuple]:
         return ((pieces_of(ids, capacity),) for ids in made_once(tokenizer, TokenIds).encode_all(texts))
@@ -188,6 +187,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return numbered.select(*columns, "rank").mapInArrow(place, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Every piece of every document with its place in a sequence."""
-    return pack(written(tokenized_pieces(docs, tokenizer_path, capacity), "token-pieces"), capacity)
+    return pack(written(tokenized_pieces(docs, ranks_path, capacity), "token-pieces"), capacity)
