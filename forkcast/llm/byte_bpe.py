@@ -93,8 +93,11 @@ class ByteBpe:
         return WordCache(self._encode_parts)
 
     def _encode_parts(self, parts: list[str]) -> list[list[int]]:
-        """The ids of each part: its matches are encoded separately, all in one call, and joined again."""
-        matches = [self._split.findall(part) for part in parts]
+        """The ids of each part: its matches are encoded separately, all in one call, and joined again.
+
+        A space and letters are always one match.
+        """
+        matches = [[part] if part[1:].isalpha() and part[0] == " " else self._split.findall(part) for part in parts]
         mapped = [match.encode().decode("latin-1").translate(_TO_CHARS) for found in matches for match in found]
         ids = iter(self._model.encode(mapped, num_threads=1) if len(mapped) > 1 else map(self._model.encode, mapped))
         return [next(ids) if len(found) == 1 else list(chain.from_iterable(islice(ids, len(found)))) for found in matches]

@@ -21,7 +21,7 @@ _RUNS = ("  ", " \n", "\n ", " \t", "\t ", " \r", "\r ")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 #: Distinct words whose ids a task remembers at least; twice as many at most, to bound its memory.
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000
 
 
 def split_at_spaces(text: str) -> list[str]:
