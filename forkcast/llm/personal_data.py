@@ -73,6 +73,12 @@ def _digits(text: str) -> str:
     return "".join(_DIGIT.findall(text))
 
 
+def _is_octet(number: str) -> bool:
+    """Whether a number, with any amount of leading zeros, is at most 255."""
+    value = number.lstrip("0")
+    return len(value) < 4 and int(value or 0) < 256
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Each address grows to the left of its "@", so text without one costs nothing."""
     done, at = 0, text.find("@")
@@ -91,7 +97,7 @@ def strict_spans(text: str) -> list[Span]:
     """``(start, kind, end)`` of everything that the strict patterns find, in that order."""
     spans = list(_emails(text))
     if _DIGIT.search(text):
-        spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(n.lstrip("0")) < 4 and int(n) < 256 for n in m.groups())]
+        spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(map(_is_octet, m.groups()))]
         for m in _CARD.finditer(text):
             if 14 <= len(number := _digits(m[0])) <= 19 and luhn(number):
                 spans.append((m.start(), 2, m.end()))
