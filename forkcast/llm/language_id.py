@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forkcast.llm.pretokens import grouped
 from forkcast.llm.rows import bounded_sample, filter_texts, made_once, map_texts, sent_once, written
 
 UNDETERMINED = "und"
 #: Labelled texts of each language that the probabilities are fitted on, at most about this many.
 SAMPLE_TEXTS = 500
 FITTING_PASSES = 3
+#: Tasks that share the sample's words in each pass.
+FITTING_TASKS = 32
 #: Probability of a character that no piece covers.
 UNKNOWN_CHAR = 1e-7
 #: Added to each expected count, so that no piece is impossible in a language.
@@ -64,53 +68,70 @@ class PieceModel:
     """Piece probabilities of several languages, and forward passes over words."""
 
     def __init__(self, languages: list[str], table: dict[str, tuple[float, ...]]) -> None:
-        self.places: dict[str, int] = {}
-        self.logs = np.zeros((_CACHED_WORDS if languages else 0, len(languages)))
         self.languages = languages
         self.table = table
         self.longest = max(map(len, table), default=1)
-        self._unknown = (UNKNOWN_CHAR,) * len(languages)
-
-    def forward(self, word: str) -> list[float]:
-        """The log probability of a word in each language, over all its segmentations."""
-        marked = _START + word
-        table, longest, zero = self.table, self.longest, [0.0] * len(self.languages)
-        sums, scaled = [[1.0] * len(self.languages)], 0
-        for end in range(1, len(marked) + 1):
-            here = zero
-            for start in range(max(0, end - longest), end):
-                p = table.get(marked[start:end]) or (self._unknown if end - start == 1 else None)
-                if p:
-                    here = [h + s * q for h, s, q in zip(here, sums[start], p)]
+        # row 0 is for strings that are no piece, row 1 for characters that no piece covers
+        self._rows = {piece: row for row, piece in enumerate(table, 2)}
+        fixed = [(0.0,) * len(languages), (UNKNOWN_CHAR,) * len(languages)]
+        self._probabilities = np.array([*fixed, *table.values()]).reshape(-1, len(languages))
+        self._places: dict[str, int] = {}
+        self._logs = np.zeros((_CACHED_WORDS if languages else 0, len(languages)))
+
+    def forward(self, words: list[str]) -> np.ndarray:
+        """The log probability of words of one length in each language, over all their segmentations.
+
+        All words advance together, one character at a time. Only the sums
+        that a piece can still reach back to are held.
+        """
+        marked = [_START + word for word in words]
+        row_of, scaled = self._rows.get, np.zeros((len(words), 1))
+        sums = deque([np.ones((len(words), len(self.languages)))], maxlen=self.longest)
+        for end in range(1, len(marked[0]) + 1):
+            here = np.zeros_like(sums[0])
+            for size, before in enumerate(reversed(sums), 1):
+                other = int(size == 1)
+                rows = [row_of(word[end - size : end], other) for word in marked]
+                if any(rows):
+                    here += before * self._probabilities[rows]
             sums.append(here)
-            if max(here) < _RESCALE_BELOW:
-                scaled += 1
-                for i in range(max(0, end - longest), end + 1):
-                    sums[i] = [s * _SCALE for s in sums[i]]
-        return [math.log(max(s, 5e-324)) - scaled * math.log(_SCALE) for s in sums[-1]]
+            low = here.max(axis=1) < _RESCALE_BELOW
+            if low.any():
+                scaled[low] += 1
+                for held in sums:
+                    held[low] *= _SCALE
+        return np.log(np.maximum(sums[-1], 5e-324)) - scaled * math.log(_SCALE)
+
+    def _logs_of(self, words: list[str]) -> np.ndarray:
+        """The log probabilities of at most ``_CACHED_WORDS`` words, remembered for their repeats."""
+        new = set(words).difference(self._places)
+        if len(self._places) + len(new) > _CACHED_WORDS:
+            self._places.clear()
+            new = set(words)
+        for _, alike in groupby(sorted(new, key=len), key=len):
+            group = list(alike)
+            start = len(self._places)
+            self._logs[start : start + len(group)] = self.forward(group)
+            self._places.update(zip(group, range(start, start + len(group)), strict=True))
+        return self._logs[list(map(self._places.__getitem__, words))]
 
     def classify(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
         """The likeliest language of each text and its posterior probability."""
-        places, logs = self.places, self.logs
-        for text in texts:
-            words = words_of(text)
-            if not words or not self.languages:
-                yield UNDETERMINED, 0.0
-                continue
-            total = np.zeros(len(self.languages))
+        for group in grouped(texts):
+            found = [words_of(text) if self.languages else [] for text in group]
+            words = list(chain.from_iterable(found))
+            owner = np.repeat(np.arange(len(group)), list(map(len, found)))
+            totals = np.zeros((len(group), len(self.languages)))
             for i in range(0, len(words), _CACHED_WORDS // 4):
-                part = words[i : i + _CACHED_WORDS // 4]
-                new = set(part).difference(places)
-                if len(places) + len(new) > _CACHED_WORDS:
-                    places.clear()
-                    new = set(part)
-                for word in new:
-                    logs[len(places)] = self.forward(word)
-                    places[word] = len(places)
-                total += logs[list(map(places.__getitem__, part))].sum(axis=0)
-            share = np.exp(total - total.max())
-            best = int(total.argmax())
-            yield self.languages[best], float(share[best] / share.sum())
+                part = slice(i, i + _CACHED_WORDS // 4)
+                for which, logs in enumerate(self._logs_of(words[part]).T):
+                    totals[:, which] += np.bincount(owner[part], logs, len(group))
+            for own, total in zip(found, totals, strict=True):
+                if own:
+                    share = np.exp(total - total.max())
+                    yield self.languages[int(total.argmax())], float(share.max() / share.sum())
+                else:
+                    yield UNDETERMINED, 0.0
 
 
 def expected_pieces(word: str, probability: dict[str, float], longest: int) -> Iterator[tuple[str, float]]:
@@ -140,7 +161,7 @@ def fit(labelled: DataFrame, pieces: list[str], sample_texts: int = SAMPLE_TEXTS
     The driver gets no texts: it gets sums for each piece and language.
     """
     sample = bounded_sample(labelled.where("lang is not null and text is not null"), "lang", sample_texts, F.col("doc_id"))
-    counts = written(_word_counts(sample), "language-words")
+    counts = written(_word_counts(sample).repartition(FITTING_TASKS), "language-words")
     languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
     spark = labelled.sparkSession
     even = 1 / max(1, len(pieces))

@@ -23,8 +23,10 @@ def test_language_sums_all_segmentations():
     start = language_id._START
     model = language_id.PieceModel(["xx"], {p: (q,) for p, q in ((start, 0.2), (start + "a", 0.1), ("a", 0.3), ("b", 0.1), ("ab", 0.2))})
     # start a b, start ab, start+a b
-    assert model.forward("ab")[0] == pytest.approx(math.log(0.2 * 0.3 * 0.1 + 0.2 * 0.2 + 0.1 * 0.1))
-    assert math.isfinite(model.forward("ab" * 5000)[0])
+    both = [math.log(0.2 * 0.3 * 0.1 + 0.2 * 0.2 + 0.1 * 0.1), math.log(0.2 * 0.1 * 0.3 + 0.0)]
+    assert model.forward(["ab", "ba"])[:, 0] == pytest.approx(both)
+    one, two = (model.forward(["ab" * n])[0, 0] for n in (2500, 5000))
+    assert two / one == pytest.approx(2, rel=0.01)
     assert [*model.classify([None, "", "123 ²", "ab"])] == [("und", 0.0), ("und", 0.0), ("und", 0.0), ("xx", 1.0)]
 
 
