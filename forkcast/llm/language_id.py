@@ -74,7 +74,7 @@ class PieceModel:
         # row 0 is for strings that are no piece, row 1 for characters that no piece covers
         self._rows = {piece: row for row, piece in enumerate(table, 2)}
         fixed = [(0.0,) * len(languages), (UNKNOWN_CHAR,) * len(languages)]
-        self._probabilities = np.array([*fixed, *table.values()]).reshape(-1, len(languages))
+        self._probabilities = np.array([*fixed, *table.values()])
         self._places: dict[str, int] = {}
         self._logs = np.zeros((_CACHED_WORDS if languages else 0, len(languages)))
 
