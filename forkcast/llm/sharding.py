@@ -2,7 +2,7 @@
 
 Documents with the same text are linked. Every document starts in a shard by
 a hash of its id. Then, round by round, a group's members ask to move to the
-shard that already holds most of them. A shard admits no more linked
+shard with room that already holds most of them. A shard admits no more linked
 documents than its quota, so it cannot overflow; documents without links
 make room, since moving them cuts nothing. A group larger than a shard aims
 at as many shards as it needs. The last step evens out the sizes to within
@@ -64,24 +64,21 @@ def _wishes(placed: DataFrame, quota: int, room: list[int], turn: int) -> DataFr
     """The cells with the shard each would like best and the lot its request is in.
 
     A group's favourites are the shards with most of its members, as many as
-    it needs; members of a favourite stay, and the others spread over those
-    that have room.
+    it needs. Those that have room come first, since a full one would keep
+    the group apart. Members of a favourite stay, and the others spread over
+    the favourites.
     """
     held = placed.groupBy("link", "shard").agg(F.sum("n").alias("held"))
-    open_shards = F.array_contains(F.lit([i for i, free in enumerate(room) if free > 0] or [-1]), F.col("shard"))
-    entry = F.struct((-F.col("held")).alias("less"), F.col("shard").alias("shard"), open_shards.alias("open"))
+    full = F.array_contains(F.lit([i for i, free in enumerate(room) if free <= 0] or [-1]), F.col("shard"))
+    entry = F.struct(full.alias("full"), (-F.col("held")).alias("less"), F.col("shard").alias("shard"))
     groups = held.groupBy(F.col("link").alias("group")).agg(
         F.array_sort(F.collect_list(entry)).alias("by_size"), F.sum("held").alias("total")
     )
     needed = F.ceil(F.col("total") / F.lit(max(1, quota))).cast("int")
-    best = F.slice("by_size", 1, needed)
-    joined = placed.join(groups.withColumn("best", best), F.col("link") == F.col("group"))
-    free = F.filter("best", lambda b: b["open"])
-    fallback = F.filter("by_size", lambda b: b["open"])
-    choice = F.when(F.size(free) > 0, free).otherwise(F.slice(fallback, 1, 1))
-    place = F.pmod(F.xxhash64("link", "home"), F.greatest(F.size(choice), F.lit(1))).cast("int")
+    joined = placed.join(groups.withColumn("best", F.slice("by_size", 1, needed)), F.col("link") == F.col("group"))
+    place = F.pmod(F.xxhash64("link", "home"), F.size("best")).cast("int")
     settled = F.exists("best", lambda b: b["shard"] == F.col("shard"))
-    wish = F.when(settled | (F.size(choice) == 0), F.col("shard")).otherwise(F.get(choice, place)["shard"])
+    wish = F.when(settled, F.col("shard")).otherwise(F.get("best", place)["shard"])
     lot = F.pmod(F.xxhash64("link", "home", F.lit(turn)), F.lit(LOTS)).cast("int")
     return joined.select("link", "home", "n", "shard", wish.alias("wish"), lot.alias("lot"))
 

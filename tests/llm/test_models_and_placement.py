@@ -76,6 +76,15 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_pairs_share_a_shard_while_there_is_room(spark):
+    text = F.when(F.col("id") < 4800, F.concat(F.lit("pair "), F.floor(F.col("id") / 2))).otherwise(F.concat(F.lit("single "), "id"))
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    rows = sharding.shard_documents(docs, shards=6).toPandas()
+    shards = rows.sort_values("doc_id").shard.to_numpy()[:4800].reshape(-1, 2)
+    assert (shards[:, 0] != shards[:, 1]).sum() == 0
+    assert rows.shard.value_counts().tolist() == [1000] * 6
+
+
 def test_few_vectors_are_searched_exactly_and_odd_ones_left_out(spark):
     random = np.random.default_rng(5)
     vectors = [(i, random.normal(size=4).tolist()) for i in range(40)]
