@@ -1,12 +1,15 @@
 """Shards of equal size that keep linked documents together.
 
-Documents with the same text are linked. Every document starts in a shard by
-a hash of its id. Then, round by round, a group's members ask to move to the
-shard with room that already holds most of them. A shard admits no more linked
-documents than its quota, so it cannot overflow; documents without links
-make room, since moving them cuts nothing. A group larger than a shard aims
-at as many shards as it needs. The last step evens out the sizes to within
-one row by moving unlinked documents only.
+Documents with the same text are linked. The largest groups are placed
+first, each in as few shards as hold it. Every other document starts in a
+shard by a hash of its id, among the places left. Then, round by round, the
+groups that are apart ask to meet in the shard with room that already holds
+most of their members. Requests are admitted in lots, if what a lot brings
+to the shards, less what it takes away, fits there; documents without links
+make room, since moving them cuts nothing. A group that has met stays, so
+the rounds come to an end: when no lot is admitted any more. The last step
+evens out the sizes to within one row by moving unlinked documents, and
+linked ones only where nearly all are linked.
 
 A group is a handful of counts (how many of its members started where), not
 a list or pairs, so any number of copies may be linked.
@@ -18,6 +21,9 @@ result.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import accumulate, count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,62 +31,87 @@ from forkcast.llm.rows import dealt, ranked, written
 
 SHARDS = 24
 ROW_OVERHEAD = 8
-MAX_ROUNDS = 12
-#: Requests to move are admitted in so many lots for each shard.
+#: A group is large if it has more than one in so many of all rows, so there are fewer large groups than this.
+LARGE_GROUPS = 2000
+#: Requests to meet are admitted in so many lots.
 LOTS = 256
 #: Rows that are numbered in one task.
 RANKED_AT_ONCE = 20_000
 
 
-def place_linked(cells: DataFrame, quota: int, shards: int) -> DataFrame:
-    """``shard`` for every cell of linked documents.
+def place_large(totals: dict[int, int], room: list[int]) -> dict[int, list[tuple[int, int]]]:
+    """The shards of each group, each with the number of members placed up to there.
 
-    A cell has a ``link``, the ``home`` shard its ``n`` members start in, and
-    nothing else; its members move together. Each round is one aggregation,
-    one join and one small table of requests for the driver.
+    The largest group comes first. It fills the emptiest shards until the
+    rest of it fits in one, and that goes where it leaves the least room.
+    ``room`` is lowered by what is placed.
     """
-    placed = written(cells.withColumn("shard", F.col("home")), "linked-cells")
-    for turn in range(MAX_ROUNDS):
-        load = {row.shard: row.n for row in placed.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        room = [quota - load.get(shard, 0) for shard in range(shards)]
-        wishes = _wishes(placed, quota, room, turn)
-        wanted = wishes.where("wish != shard").groupBy("wish", "lot").agg(F.sum("n").alias("n")).orderBy("wish", "lot")
-        admitted: list[int] = []
-        for row in wanted.collect():
-            if row.n <= room[row.wish]:
-                room[row.wish] -= row.n
-                admitted.append(row.wish * LOTS + row.lot)
-        if not admitted:
-            break
-        moves = F.array_contains(F.lit(admitted), F.col("wish") * LOTS + F.col("lot"))
-        placed = written(
-            wishes.select("link", "home", "n", F.when(moves, F.col("wish")).otherwise(F.col("shard")).alias("shard")),
-            "linked-cells",
-        )
+    placed = {}
+    for group, total in sorted(totals.items(), key=lambda item: (-item[1], item[0])):
+        parts, left = [], total
+        while left:
+            fitting = [shard for shard, free in enumerate(room) if free >= left]
+            shard = min(fitting, key=room.__getitem__) if fitting else room.index(max(room))
+            taken = min(room[shard], left)
+            room[shard] -= taken
+            left -= taken
+            parts.append((total - left, shard))
+        placed[group] = parts
     return placed
 
 
-def _wishes(placed: DataFrame, quota: int, room: list[int], turn: int) -> DataFrame:
-    """The cells with the shard each would like best and the lot its request is in.
+def place_linked(groups: DataFrame, room: list[int]) -> DataFrame:
+    """``groups`` with the ``shard`` where each one meets, null for those that stay where they are.
 
-    A group's favourites are the shards with most of its members, as many as
-    it needs. Those that have room come first, since a full one would keep
-    the group apart. Members of a favourite stay, and the others spread over
-    the favourites.
+    A group has a ``link`` and ``held``, the number ``n`` of its members that
+    start in each ``shard``. Each round is one small table of changes for the
+    driver. ``room`` is what the groups leave free where they start. Once no
+    lot fits, a lot may overfill shards by half as many rows as it has groups:
+    each row too many cuts one group at most, so more are mended than cut.
     """
-    held = placed.groupBy("link", "shard").agg(F.sum("n").alias("held"))
-    full = F.array_contains(F.lit([i for i, free in enumerate(room) if free <= 0] or [-1]), F.col("shard"))
-    entry = F.struct(full.alias("full"), (-F.col("held")).alias("less"), F.col("shard").alias("shard"))
-    groups = held.groupBy(F.col("link").alias("group")).agg(
-        F.array_sort(F.collect_list(entry)).alias("by_size"), F.sum("held").alias("total")
-    )
-    needed = F.ceil(F.col("total") / F.lit(max(1, quota))).cast("int")
-    joined = placed.join(groups.withColumn("best", F.slice("by_size", 1, needed)), F.col("link") == F.col("group"))
-    place = F.pmod(F.xxhash64("link", "home"), F.size("best")).cast("int")
-    settled = F.exists("best", lambda b: b["shard"] == F.col("shard"))
-    wish = F.when(settled, F.col("shard")).otherwise(F.get("best", place)["shard"])
-    lot = F.pmod(F.xxhash64("link", "home", F.lit(turn)), F.lit(LOTS)).cast("int")
-    return joined.select("link", "home", "n", "shard", wish.alias("wish"), lot.alias("lot"))
+    placed = written(groups.withColumn("shard", F.lit(None).cast("int")), "linked-groups")
+    crowded = False
+    for turn in count():
+        wishes = _wishes(placed, [shard for shard, free in enumerate(room) if free > 0 or crowded], turn)
+        movers = wishes.select("lot", "wish", F.explode("held").alias("from")).where("from.shard != wish")
+        gain = F.struct(F.col("wish").alias("shard"), F.col("from.n").alias("n"))
+        loss = F.struct(F.col("from.shard").alias("shard"), (-F.col("from.n")).alias("n"))
+        each = movers.select("lot", F.explode(F.array(gain, loss)).alias("change"))
+        changes: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for row in each.groupBy("lot", "change.shard").agg(F.sum("change.n").alias("n")).collect():
+            changes[row.lot].append((row.shard, row.n))
+        asking = wishes.where("wish is not null").groupBy("lot").count().collect() if crowded else []
+        groups_of = {row.lot: row["count"] for row in asking}
+        admitted = []
+        for lot, change in sorted(changes.items()):
+            if sum(max(0, n - room[shard]) - max(0, -room[shard]) for shard, n in change) <= groups_of.get(lot, 0) // 2:
+                admitted.append(lot)
+                for shard, n in change:
+                    room[shard] -= n
+        if not admitted:
+            if crowded:
+                return placed
+            crowded = True
+            continue
+        met = F.when(F.array_contains(F.lit(admitted), F.col("lot")), F.col("wish"))
+        placed = written(wishes.select("link", "held", F.coalesce("shard", met).alias("shard")), "linked-groups")
+
+
+def _wishes(placed: DataFrame, free: list[int], turn: int) -> DataFrame:
+    """The groups with the shard where each one that is apart would like to meet, and the lot its request is in.
+
+    That is the shard with most of its members among the ``free`` ones, or
+    any free one if it has no member there. Ties go by a hash, so that no
+    shard is asked for more than others.
+    """
+    if not free:
+        return placed.withColumns({"wish": F.lit(None).cast("int"), "lot": F.lit(0)})
+    inside = F.filter("held", lambda h: F.array_contains(F.lit(free), h["shard"]))
+    sized = F.transform(inside, lambda h: F.struct(h["n"], F.xxhash64("link", h["shard"]), h["shard"].alias("shard")))
+    other = F.get(F.lit(free), F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(len(free))).cast("int"))
+    wish = F.when(F.col("shard").isNull() & (F.size("held") > 1), F.coalesce(F.array_max(sized)["shard"], other))
+    lot = F.pmod(F.xxhash64("link", F.lit(turn), F.lit("lot")), F.lit(LOTS)).cast("int")
+    return placed.withColumns({"wish": wish, "lot": lot})
 
 
 def _evened(counts: list[int], quotas: list[int], shard: Column, rank: Column) -> tuple[Column, Column]:
@@ -104,6 +135,13 @@ def _evened(counts: list[int], quotas: list[int], shard: Column, rank: Column) -
     return new_shard.cast("int"), new_slot.cast("long")
 
 
+def _started(room: list[int]) -> Column:
+    """The shard a document starts in, by a hash of its id: each one as often as it has room."""
+    ends = list(accumulate(room))
+    place = dealt(max(1, ends[-1]), "doc_id")
+    return sum((place >= end).cast("int") for end in ends[:-1]) + F.lit(0)
+
+
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and its gapless ``slot`` for every document."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -113,22 +151,39 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
             (F.octet_length(text) + F.lit(ROW_OVERHEAD)).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.when(F.col("text").isNotNull(), F.xxhash64(text)).alias("link"),
-            dealt(shards, "doc_id").cast("int").alias("home"),
         ),
         "document-sizes",
     )
     total = rows.count()
     quotas = [total // shards + (i < total % shards) for i in range(shards)]
-    cells = rows.where("link is not null").groupBy("link", "home").agg(F.count(F.lit(1)).alias("n"))
-    linked = cells.groupBy(F.col("link").alias("group")).agg(F.sum("n").alias("total")).where("total > 1")
-    placed = place_linked(cells.join(linked, F.col("link") == F.col("group"), "left_semi"), total // shards, shards)
-    named = placed.select(F.col("link").alias("_link"), F.col("home").alias("_home"), F.col("shard").alias("_shard"))
-    joined = rows.join(named, (F.col("link") == F.col("_link")) & (F.col("home") == F.col("_home")), "left").select(
-        "doc_id", "size", "text_crc32", F.coalesce("_shard", "home").alias("shard"), F.col("_shard").isNull().alias("single")
+    buckets = max(1, total // shards // RANKED_AT_ONCE)
+    order = ["doc_id", "text_crc32", "size"]
+
+    totals = rows.where("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    large = {row.link: row.n for row in totals.where(F.col("n") > total // LARGE_GROUPS).collect()}
+    room = list(quotas)
+    parts = [(link, *map(list, zip(*ends, strict=True))) for link, ends in place_large(large, room).items()]
+    table = docs.sparkSession.createDataFrame(parts, "_link long, ends array<long>, shards array<int>")
+    marked = rows.join(F.broadcast(table), F.col("link") == F.col("_link"), "left")
+    members = ranked(marked.where("ends is not null"), "link", order, dealt(buckets * shards, "doc_id", "text_crc32"))
+    part = F.size(F.filter("ends", lambda end: end <= F.col("rank")))
+    first = members.select(*order, F.get("shards", part).alias("shard"), F.lit(False).alias("single"))
+
+    others = marked.where("ends is null").select(*order, "link", _started(room).alias("home"))
+    cells = others.where("link is not null").groupBy("link", "home").agg(F.count(F.lit(1)).alias("n"))
+    held = F.collect_list(F.struct(F.col("home").alias("shard"), "n")).alias("held")
+    groups = written(cells.groupBy("link").agg(held, F.sum("n").alias("total")).where("total > 1").drop("total"), "groups")
+    for row in groups.select(F.explode("held").alias("h")).groupBy("h.shard").agg(F.sum("h.n").alias("n")).collect():
+        room[row.shard] -= row.n
+    placed = place_linked(groups, room).select(F.col("link").alias("_link"), "shard", F.explode("held").alias("h"))
+    named = placed.select("_link", F.col("h.shard").alias("_home"), F.coalesce("shard", "h.shard").alias("_shard"))
+    rest = others.join(named, (F.col("link") == F.col("_link")) & (F.col("home") == F.col("_home")), "left").select(
+        *order, F.coalesce("_shard", "home").alias("shard"), F.col("_shard").isNull().alias("single")
     )
+
+    joined = written(first.unionByName(rest), "placed-documents")
     found = {row.shard: row["count"] for row in joined.groupBy("shard").count().collect()}
-    buckets = max(1, total // shards // RANKED_AT_ONCE)
     bucket = F.col("single").cast("long") * buckets + dealt(buckets, "doc_id", "text_crc32")
-    numbered = ranked(joined, "shard", ["doc_id", "text_crc32", "size"], bucket)
+    numbered = ranked(joined, "shard", order, bucket)
     shard, slot = _evened([found.get(i, 0) for i in range(shards)], quotas, F.col("shard"), F.col("rank"))
     return numbered.select("doc_id", "size", "text_crc32", shard.alias("shard"), slot.alias("slot"))

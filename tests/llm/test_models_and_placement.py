@@ -85,6 +85,17 @@ def test_pairs_share_a_shard_while_there_is_room(spark):
     assert rows.shard.value_counts().tolist() == [1000] * 6
 
 
+def test_a_text_larger_than_a_shard_takes_as_few_as_hold_it(spark):
+    i = F.col("id")
+    pair = F.concat(F.lit("pair "), F.floor(i / 2))
+    docs = spark.range(6000).select(i.alias("doc_id"), F.when(i < 2000, F.lit("copy")).otherwise(pair).alias("text"))
+    rows = sharding.shard_documents(docs, shards=6).toPandas().sort_values("doc_id")
+    shards = rows.shard.to_numpy()
+    assert len(set(shards[:2000])) == 2
+    assert (shards[2000::2] != shards[2001::2]).sum() < 200
+    assert rows.shard.value_counts().tolist() == [1000] * 6
+
+
 def test_few_vectors_are_searched_exactly_and_odd_ones_left_out(spark):
     random = np.random.default_rng(5)
     vectors = [(i, random.normal(size=4).tolist()) for i in range(40)]
