@@ -135,24 +135,33 @@ class PieceModel:
 
 
 def expected_pieces(word: str, probability: dict[str, float], longest: int) -> Iterator[tuple[str, float]]:
-    """How often each piece occurs in a word on average, over its segmentations by their probability."""
-    marked = (_START + word)[:200]
+    """How often each piece occurs in a word on average, over its segmentations by their probability.
+
+    A piece's share of all ways to reach its end is taken at once, so sums
+    that get small can be scaled up and words of any length count.
+    """
+    marked = _START + word
     n = len(marked)
-    ahead, behind = [1.0] + [0.0] * n, [0.0] * n + [1.0]
+    ahead, reached = [1.0] + [0.0] * n, [0.0] * n + [1.0]
     arcs = []
     for end in range(1, n + 1):
+        here = []
         for start in range(max(0, end - longest), end):
             piece = marked[start:end]
             p = probability.get(piece) or (UNKNOWN_CHAR if end - start == 1 else 0.0)
             if p:
-                arcs.append((start, end, piece, p))
+                here.append((start, piece, ahead[start] * p))
                 ahead[end] += ahead[start] * p
-    for start, end, _, p in reversed(arcs):
-        behind[start] += behind[end] * p
-    if ahead[n] > 1e-290:
-        for start, end, piece, p in arcs:
+        arcs.append([(start, piece, ways / ahead[end]) for start, piece, ways in here])
+        if ahead[end] < _RESCALE_BELOW:
+            for held in range(max(0, end + 1 - longest), end + 1):
+                ahead[held] *= _SCALE
+    for end in range(n, 0, -1):
+        for start, piece, share in arcs[end - 1]:
+            expected = reached[end] * share
+            reached[start] += expected
             if piece in probability:
-                yield piece, ahead[start] * p * behind[end] / ahead[n]
+                yield piece, expected
 
 
 def fit(labelled: DataFrame, pieces: list[str], sample_texts: int = SAMPLE_TEXTS) -> PieceModel:

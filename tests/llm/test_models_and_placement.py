@@ -30,6 +30,17 @@ def test_language_sums_all_segmentations():
     assert [*model.classify([None, "", "123 ²", "ab"])] == [("und", 0.0), ("und", 0.0), ("und", 0.0), ("xx", 1.0)]
 
 
+def test_expected_pieces_cover_words_of_any_length():
+    start = language_id._START
+    probability = {start: 0.2, start + "a": 0.1, "a": 0.3, "b": 0.1, "ab": 0.2}
+    found = [*language_id.expected_pieces("ab", probability, 2)]
+    # start a b, start ab, start+a b
+    assert sum(n for piece, n in found if piece == "ab") == pytest.approx(0.04 / (0.006 + 0.04 + 0.01))
+    for times in (50, 5000):
+        found = [*language_id.expected_pieces("ab" * times, probability, 2)]
+        assert sum(len(piece) * n for piece, n in found) == pytest.approx(2 * times + 1)
+
+
 def test_without_labels_every_language_is_undetermined(spark):
     docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
     model = language_id.fit_on(docs, training_rows(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
