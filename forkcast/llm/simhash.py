@@ -4,7 +4,8 @@ A text's 64-bit fingerprint holds, in each bit, the majority over the hashes
 of its word shingles. Two fingerprints at most ``2 * r`` bits apart have a
 third within ``r`` bits of both. So every fingerprint owns all variants
 within ``r`` bits, variants are shuffled by their leading bits, and
-fingerprints that share a variant are verified and linked. To keep the
+fingerprints that share a variant are verified and linked. For an odd
+distance, ``2 * r - 1``, one of the two must be within ``r - 1`` bits. To keep the
 shuffle small, a fingerprint travels once to each group of variants it
 reaches, and the variants are spelled out there.
 
@@ -73,10 +74,12 @@ def ball(bits: int, radius: int) -> np.ndarray:
     return np.array(masks, dtype=np.uint64)
 
 
-def shared_variants(prints: np.ndarray, radius: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def shared_variants(prints: np.ndarray, radius: np.ndarray, bits: int, odd: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of fingerprints that share a variant of their low ``bits`` bits, paired with the first that has it.
 
     ``radius`` says how many of those bits each fingerprint may still change.
+    With ``odd``, the first is one that reaches the variant with a change to
+    spare, so that no pair is more than an odd distance apart.
     """
     sizes = np.array([len(ball(bits, r)) for r in range(int(radius.max(initial=0)) + 1)])
     if sizes[radius].sum() > VARIANTS_AT_ONCE and bits > 1:
@@ -85,13 +88,14 @@ def shared_variants(prints: np.ndarray, radius: np.ndarray, bits: int) -> Iterat
             left = radius - (bit != value)
             inside = np.flatnonzero(left >= 0)
             if len(inside) > 1:
-                for one, first in shared_variants(prints[inside], left[inside], bits - 1):
+                for one, first in shared_variants(prints[inside], left[inside], bits - 1, odd):
                     yield inside[one], inside[first]
         return
     low = prints & np.uint64((1 << bits) - 1)
-    variants, owners = [], []
+    variants, owners, spares = [], [], []
     for r in np.unique(radius):
         own = np.flatnonzero(radius == r)
+        spares.append(np.tile(np.bitwise_count(ball(bits, int(r))) <= r - odd, len(own)))
         variants.append((low[own, None] ^ ball(bits, int(r))).ravel())
         owners.append(np.repeat(own, len(ball(bits, int(r)))))
     variant, owner = np.concatenate(variants), np.concatenate(owners)
@@ -101,10 +105,11 @@ def shared_variants(prints: np.ndarray, radius: np.ndarray, bits: int) -> Iterat
         return
     place = np.minimum(np.searchsorted(met, variant), len(met) - 1)
     shared = met[place] == variant
-    place, owner = place[shared], owner[shared]
+    place, owner, spare = place[shared], owner[shared], np.concatenate(spares)[shared]
     first = np.full(len(met), len(prints))
-    np.minimum.at(first, place, owner)
-    pairs = np.unique(np.stack([owner, first[place]]), axis=1)
+    np.minimum.at(first, place[spare], owner[spare])
+    linked = first[place] < len(prints)
+    pairs = np.unique(np.stack([owner, first[place]])[:, linked], axis=1)
     yield pairs[0], pairs[1]
 
 
@@ -148,7 +153,7 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) ->
         unsigned = signed.view(np.uint64)
 
         def verified() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for one, other in shared_variants(unsigned, left, rest):
+            for one, other in shared_variants(unsigned, left, rest, max_distance % 2 == 1):
                 near = np.bitwise_count(unsigned[one] ^ unsigned[other]) <= max_distance
                 yield one[near], other[near]
 
