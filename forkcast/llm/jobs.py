@@ -1,7 +1,8 @@
 """The corpus operators applied to a folder of tables.
 
 Every function takes ``(spark, folder)`` and returns one row for each
-document (for packing: each piece; for the search: each query and rank).
+document (for packing: each piece; for the search: each query and rank; for
+the archives: each page).
 Vocabularies are read from the folder that the environment variable
 ``TOKENIZER_DIR`` names.
 """
@@ -13,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.llm import byte_bpe, language_id, neighbours, packing, personal_data, quality_classifier, quality_rules
-from forkcast.llm import secrets, sharding, simhash
+from forkcast.llm import byte_bpe, fill_in_middle, importance_resampling, language_id, neighbours, packing, personal_data
+from forkcast.llm import quality_classifier, quality_rules, secrets, sharding, simhash, web_archive
 from forkcast.llm.rows import held_out, read_documents, training_rows
 
 
@@ -79,3 +80,36 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials; a source is a repository, its first part the owner."""
     return secrets.scan_secrets(read_documents(spark, folder), F.col("source"), F.substring_index("source", "/", 1))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which quarter of the documents to draw so that the corpus reads more like ``benchmark``."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    ranks = importance_resampling.rank_documents(read_documents(spark, folder), target)
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document with its middle moved to the end, and of the text restored from that."""
+    moved = fill_in_middle.fill_in_middle(read_documents(spark, folder))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored_text("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the web archives made of ``pages`` say about each page, once read back."""
+    packages = web_archive.write_archives(spark.read.parquet(f"{folder}/pages.parquet"))
+    return web_archive.read_archives(packages, payloads=False).select(
+        F.col("id").try_cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").try_cast("long").alias("refers_to"),
+    )
