@@ -22,7 +22,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,16 +132,50 @@ def als_estimator(params: AlsParams = AlsParams(), spark=None) -> ALS:
     )
 
 
-def train_rating_model(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
-    """Fit ALS on ``(user_id, recipe_id, rating)`` rows; NULL and NaN ratings are left out."""
+@dataclass(frozen=True)
+class EmptyModel:
+    """What training returns when no rating is left to train on: it knows nobody and recommends nothing.
+
+    It has the members of a fitted model that this library uses, so a young
+    log gives empty results instead of an error.
+    """
+
+    spark: SparkSession
+    rank: int
+
+    @property
+    def userFactors(self) -> DataFrame:
+        return self.spark.createDataFrame([], "id int, features array<float>")
+
+    @property
+    def itemFactors(self) -> DataFrame:
+        return self.userFactors
+
+    def recommendForAllUsers(self, numItems: int) -> DataFrame:
+        return self.spark.createDataFrame(
+            [], "user_id int, recommendations array<struct<recipe_id: int, rating: float>>"
+        )
+
+    def recommendForUserSubset(self, dataset: DataFrame, numItems: int) -> DataFrame:
+        return self.recommendForAllUsers(numItems)
+
+
+RatingModel = ALSModel | EmptyModel
+
+
+def train_rating_model(train: DataFrame, params: AlsParams = AlsParams()) -> RatingModel:
+    """Fit ALS on ``(user_id, recipe_id, rating)`` rows; NULL and NaN ratings are left out.
+
+    With no such row the result is an :class:`EmptyModel`.
+    """
     shared_dir(train.sparkSession)
     rows = usable_ratings(train).select("user_id", "recipe_id", "rating")
     if rows.isEmpty():
-        raise ValueError("no training rows: the popularity threshold or the split left nothing")
+        return EmptyModel(train.sparkSession, params.rank)
     return als_estimator(params, train.sparkSession).fit(rows)
 
 
-def model_factors(model: ALSModel) -> DataFrame:
+def model_factors(model: RatingModel) -> DataFrame:
     """All factors as ``(side, id, features)``, side being 'user' or 'recipe'."""
     users = model.userFactors.select(F.lit("user").alias("side"), "id", "features")
     items = model.itemFactors.select(F.lit("recipe").alias("side"), "id", "features")
@@ -171,18 +204,18 @@ def _flatten_lists(recs: DataFrame, key: str) -> DataFrame:
     )
 
 
-def top_k_recommendations(model: ALSModel, k: int = 20) -> DataFrame:
+def top_k_recommendations(model: RatingModel, k: int = 20) -> DataFrame:
     """For every user with factors, the ``k`` recipes with the highest u.v (unclamped)."""
     return _flatten_lists(model.recommendForAllUsers(k), "user_id")
 
 
-def recommend_for_users(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
+def recommend_for_users(model: RatingModel, users: DataFrame, k: int) -> DataFrame:
     """Top-``k`` lists for the users in ``users`` only: ``(user_id, rank, recipe_id, rating)``."""
     return _flatten_lists(model.recommendForUserSubset(users.select("user_id").distinct(), k), "user_id")
 
 
 def recommend_for_requests(
-    model: ALSModel, routed: DataFrame, max_k: int, carry: tuple[str, ...] = ()
+    model: RatingModel, routed: DataFrame, max_k: int, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Each routed request's best candidates at its own depth ``k`` (at most ``max_k``).
 
@@ -200,7 +233,7 @@ def recommend_for_requests(
     )
 
 
-def predict_holdout(model: ALSModel, split: DataFrame) -> DataFrame:
+def predict_holdout(model: RatingModel, split: DataFrame) -> DataFrame:
     """Held-out rows the model can score, with ``prediction = u.v`` as float.
 
     The factors join as checked sides, so a recipe with a large share of all
@@ -265,7 +298,7 @@ def holdout_rmse_by_user_activity(predictions: DataFrame, train: DataFrame) -> D
     )
 
 
-def top_k_overlap(first: ALSModel, second: ALSModel, k: int = 20) -> DataFrame:
+def top_k_overlap(first: RatingModel, second: RatingModel, k: int = 20) -> DataFrame:
     """How much two models agree on each user's top ``k``: one row summarising all shared users.
 
     ``users`` counts users with factors in both models; ``mean_overlap`` is
@@ -306,28 +339,32 @@ def tune_rating_model(
     """Cross-validated mean held-out RMSE for each (rank, reg_param) point.
 
     Folds are by pair hash, so the rows of one user-recipe pair share a fold.
-    Rows the model cannot score are dropped by the cold-start strategy
-    before the error is taken. One model is fitted for each point and fold,
-    ``parallelism`` of them at a time. ``is_best`` marks the smallest mean RMSE
-    (ties: smaller rank, then smaller reg_param).
+    Rows the model cannot score are left out of the error. One model is fitted
+    for each point and fold, ``parallelism`` of them at a time, all from one
+    written copy of the rows. ``is_best`` marks the smallest mean RMSE (ties:
+    smaller rank, then smaller reg_param). A fold without a scored row has no
+    error; a point without any has a NULL mean and is never the best.
     """
     shared_dir(train.sparkSession)
-    rows = usable_ratings(train).select("user_id", "recipe_id", "rating").withColumn(
-        "fold", fold_column(folds, params.seed)
-    )
+    rows = usable_ratings(train).select("user_id", "recipe_id", "rating", fold_column(folds, params.seed).alias("fold"))
+    rows = rows.checkpoint()
     grid = [(rank, reg_param) for rank in ranks for reg_param in reg_params]
 
-    def error(task: tuple[int, float, int]) -> float:
+    def error(task: tuple[int, float, int]) -> float | None:
         rank, reg_param, fold = task
-        als = als_estimator(replace(params, rank=rank, reg_param=reg_param), train.sparkSession)
-        scored = als.fit(rows.filter(F.col("fold") != fold)).transform(rows.filter(F.col("fold") == fold))
-        return RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(scored)
+        split = rows.withColumn("in_train", F.col("fold") != fold)
+        model = train_rating_model(training_rows(split), replace(params, rank=rank, reg_param=reg_param))
+        miss = F.col("prediction").cast("double") - F.col("rating").cast("double")
+        return predict_holdout(model, split).agg(F.sqrt(F.avg(miss * miss))).first()[0]
 
     with ThreadPoolExecutor(parallelism) as pool:
         errors = list(pool.map(error, [(*point, fold) for point in grid for fold in range(folds)]))
-    points = [(*point, sum(errors[i * folds : (i + 1) * folds]) / folds) for i, point in enumerate(grid)]
-    best = min(points, key=lambda p: (p[2], p[0], p[1]))
-    result = [(r, g, m, (r, g, m) == best) for r, g, m in points]
+    points = []
+    for i, point in enumerate(grid):
+        known = [e for e in errors[i * folds : (i + 1) * folds] if e is not None]
+        points.append((*point, sum(known) / len(known) if known else None))
+    best = min((p for p in points if p[2] is not None), key=lambda p: (p[2], p[0], p[1]), default=None)
+    result = [(*point, point == best) for point in points]
     return train.sparkSession.createDataFrame(
         result, "rank int, reg_param double, mean_rmse double, is_best boolean"
     )

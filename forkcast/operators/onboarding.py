@@ -176,9 +176,11 @@ def rejected_requests(
     offered = F.broadcast(starter.select("cuisine").distinct().filter(F.col("cuisine").isin(*CUISINE_CODES.values())))
     chosen = requests.filter(kind == USER_NEW).select("request_id", F.explode(cuisine_names("cuisine_codes")).alias("cuisine"))
     seeded = chosen.join(offered, "cuisine", "left_semi").select("request_id").distinct().withColumn("seeded", F.lit(True))
+    rated = log.select("user_id", F.lit(True).alias("in_log"), F.lit(False).alias("submitted")).unionByName(
+        submitted.select("user_id", F.lit(False).alias("in_log"), F.lit(True).alias("submitted"))
+    )
     known = (
-        log.select("user_id", F.lit(True).alias("in_log"), F.lit(False).alias("submitted"))
-        .unionByName(submitted.select("user_id", F.lit(False).alias("in_log"), F.lit(True).alias("submitted")))
+        join_checked(rated, requests.select("user_id").distinct(), "user_id", "left_semi")
         .groupBy("user_id")
         .agg(F.max("in_log").alias("in_log"), F.max("submitted").alias("submitted"))
     )

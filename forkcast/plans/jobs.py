@@ -13,7 +13,6 @@ stands.
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -327,13 +326,15 @@ def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.split_ratings(stats.popular_rating_rows(_log(spark, data_dir)))
 
 
-def log_model(spark: SparkSession, data_dir: str) -> ALSModel:
+def log_model(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> model.RatingModel:
     """The model of the log's popular ratings (training side of the split), fitted on the log as it stands.
 
     Split, seed and blocks are fixed, so jobs over an unchanged log describe
-    the same model.
+    the same model. A job that has the ``split`` already passes it on.
     """
-    return model.train_rating_model(model.training_rows(split_ratings(spark, data_dir)))
+    if split is None:
+        split = split_ratings(spark, data_dir)
+    return model.train_rating_model(model.training_rows(split))
 
 
 def train_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,20 +355,21 @@ def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows the log model can score, with predictions."""
-    return model.predict_holdout(log_model(spark, data_dir), split_ratings(spark, data_dir))
+    split = split_ratings(spark, data_dir)
+    return model.predict_holdout(log_model(spark, data_dir, split), split)
 
 
 def evaluate_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout RMSE of the log model and of predicting the training mean."""
     split = split_ratings(spark, data_dir)
-    predictions = model.predict_holdout(log_model(spark, data_dir), split)
+    predictions = model.predict_holdout(log_model(spark, data_dir, split), split)
     return model.evaluate_holdout_rmse(predictions, model.training_rows(split))
 
 
 def holdout_rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout RMSE and baseline per bucket of user training activity."""
     split = split_ratings(spark, data_dir)
-    predictions = model.predict_holdout(log_model(spark, data_dir), split)
+    predictions = model.predict_holdout(log_model(spark, data_dir, split), split)
     return model.holdout_rmse_by_user_activity(predictions, model.training_rows(split))
 
 
@@ -377,10 +379,9 @@ STABILITY_SEED = 7
 
 def recommendation_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each user's top 20 changes when the log model is refitted from another seed."""
-    refit = model.train_rating_model(
-        model.training_rows(split_ratings(spark, data_dir)), model.AlsParams(seed=STABILITY_SEED)
-    )
-    return model.top_k_overlap(log_model(spark, data_dir), refit, 20)
+    split = split_ratings(spark, data_dir)
+    refit = model.train_rating_model(model.training_rows(split), model.AlsParams(seed=STABILITY_SEED))
+    return model.top_k_overlap(log_model(spark, data_dir, split), refit, 20)
 
 
 def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:

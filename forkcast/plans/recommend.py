@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.operators.model import (
     AlsParams,
+    RatingModel,
     recommend_for_requests,
     split_ratings,
     train_rating_model,
@@ -64,7 +64,7 @@ class Served:
     """A batch's recommendations and the model that produced them."""
 
     recommendations: DataFrame
-    model: ALSModel
+    model: RatingModel
     split: DataFrame
 
 
@@ -89,7 +89,7 @@ def training_input_returning_users(
     return popular_rating_rows(log.unionByName(submitted_log_rows(submitted)), min_ratings)
 
 
-def fit_batch_model(rows: DataFrame, settings: ServingSettings) -> tuple[ALSModel, DataFrame]:
+def fit_batch_model(rows: DataFrame, settings: ServingSettings) -> tuple[RatingModel, DataFrame]:
     """Threshold, split and fit one model on the grown log; returns the model and the split."""
     popular = popular_rating_rows(rows, settings.min_ratings)
     split = split_ratings(popular, settings.train_fraction, settings.seed)
@@ -97,7 +97,7 @@ def fit_batch_model(rows: DataFrame, settings: ServingSettings) -> tuple[ALSMode
 
 
 def serve_with(
-    model: ALSModel,
+    model: RatingModel,
     routed: DataFrame,
     catalog: DataFrame,
     settings: ServingSettings,

@@ -111,9 +111,22 @@ def test_split_share_on_many_rows(spark):
     assert abs(share - 0.8) <= 0.01
 
 
-def test_empty_training_input_fails_clearly(spark):
-    with pytest.raises(ValueError):
-        model.train_rating_model(spark.createDataFrame([], RATING_LOG), FAST)
+def test_nothing_to_train_on_gives_empty_results(spark, planted):
+    m = model.train_rating_model(spark.createDataFrame([(1, 101, None), (2, 101, float("nan"))], RATING_LOG), FAST)
+    split = model.split_ratings(planted)
+    routed = spark.createDataFrame([(1, 5, "new", 4)], "request_id long, user_id int, user_type string, k int")
+    empty = {
+        "side, id, features": model.model_factors(m),
+        "user_id, rank, recipe_id, rating": model.top_k_recommendations(m, 5),
+        "request_id, rank, user_id, recipe_id, rating": model.recommend_for_requests(m, routed, 4),
+        "user_id, recipe_id, rating, prediction": model.predict_holdout(m, split),
+    }
+    for columns, result in empty.items():
+        assert ", ".join(result.columns) == columns and result.count() == 0
+    errors = model.evaluate_holdout_rmse(model.predict_holdout(m, split), model.training_rows(split).limit(0))
+    assert [tuple(r) for r in errors.collect()] == [(0, None, None)]
+    grid = model.tune_rating_model(planted.limit(0), ranks=(2, 5), reg_params=(0.15,), params=FAST).collect()
+    assert [tuple(r) for r in grid] == [(2, 0.15, None, False), (5, 0.15, None, False)]
 
 
 def test_tuning_grid_marks_one_best_point(planted):
