@@ -67,6 +67,15 @@ def filter_cuisines(starter: DataFrame, cuisines: list[str]) -> DataFrame:
     return starter.filter(F.col("cuisine").isin(*cuisines))
 
 
+def chosen_cuisines(requests: DataFrame) -> DataFrame:
+    """Each cuisine that a new user's request names, once."""
+    return requests.filter(request_kind() == USER_NEW).select(
+        "request_id",
+        "user_id",
+        F.explode(F.array_distinct(cuisine_names("cuisine_codes"))).alias("cuisine"),
+    )
+
+
 def seed_ratings(requests: DataFrame, starter: DataFrame) -> DataFrame:
     """Cold start: one rating per starter recipe of each cuisine a new user chose.
 
@@ -76,13 +85,8 @@ def seed_ratings(requests: DataFrame, starter: DataFrame) -> DataFrame:
     is broadcast once its size check passes; on a stream it joins as a
     static table.
     """
-    chosen = requests.filter(request_kind() == USER_NEW).select(
-        "request_id",
-        "user_id",
-        F.explode(F.array_distinct(cuisine_names("cuisine_codes"))).alias("cuisine"),
-    )
     seeds = starter_seeds(starter)
-    return join_checked(chosen, seeds, "cuisine").select("request_id", "user_id", "recipe_id", "rating")
+    return join_checked(chosen_cuisines(requests), seeds, "cuisine").select("request_id", "user_id", "recipe_id", "rating")
 
 
 def seed_log_rows(requests: DataFrame, starter: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.operators import cleaning, model, onboarding, serving, stats
+from forkcast.operators import cleaning, fold_in, lateness, model, onboarding, serving, similarity, stats
 from forkcast.plans import recommend
 from forkcast.sources import tables
 from forkcast.sources.csv import read_csv, write_csv
@@ -252,6 +252,11 @@ def preference_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.preference_label_audit(tables.recipe_catalog(spark, data_dir))
 
 
+def similar_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each popular recipe the twenty that share most of its fans."""
+    return similarity.similar_recipes(_log(spark, data_dir))
+
+
 # Requests and onboarding.
 
 
@@ -290,6 +295,25 @@ def redelivered_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return onboarding.redelivered_submissions(tables.submitted_ratings(spark, data_dir))
 
 
+def request_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and submissions that arrived after later ones, with the delay a watermark must allow for."""
+    requests = lateness.deliveries(
+        "request",
+        tables.read_table(spark, data_dir, "request_arrivals"),
+        tables.user_requests(spark, data_dir),
+        "request_id",
+        "requested_at",
+    )
+    submissions = lateness.deliveries(
+        "submission",
+        tables.read_table(spark, data_dir, "submission_arrivals"),
+        tables.submitted_ratings(spark, data_dir),
+        "submission_id",
+        "submitted_at",
+    )
+    return lateness.late_deliveries(requests.unionByName(submissions))
+
+
 def repeated_request_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with several requests and their first request."""
     return onboarding.repeated_request_users(tables.user_requests(spark, data_dir))
@@ -404,6 +428,18 @@ def recommend_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.recommendations
 
 
+def recommend_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the log model's recipe factors, load them, and serve new users from them without training."""
+    path = fresh_dir(spark, "recipe-factors")
+    fold_in.save_recipe_factors(log_model(spark, data_dir), path)
+    return recommend.recommend_with_factors(
+        fold_in.load_recipe_factors(spark, path),
+        tables.user_requests(spark, data_dir),
+        tables.starter_recipes(spark, data_dir),
+        tables.recipe_catalog(spark, data_dir),
+    )
+
+
 def recommend_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record submitted ratings, retrain on the grown log, serve returning users."""
     served = recommend.recommend_returning_users(

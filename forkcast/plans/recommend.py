@@ -29,7 +29,15 @@ from forkcast.operators.model import (
     train_rating_model,
     training_rows,
 )
-from forkcast.operators.onboarding import route_requests, seed_log_rows, submitted_log_rows
+from forkcast.operators.fold_in import add_sums, best_recipes, rating_sums, solve_factors
+from forkcast.operators.joins import join_checked
+from forkcast.operators.onboarding import (
+    chosen_cuisines,
+    route_requests,
+    seed_log_rows,
+    starter_seeds,
+    submitted_log_rows,
+)
 from forkcast.operators.serving import personalize
 from forkcast.operators.stats import popular_rating_rows
 from forkcast.sources.rating_log import RatingLog
@@ -174,6 +182,28 @@ def serve_requests(
     return train_and_serve(rows, routed, catalog, settings, carry=("user_type",))
 
 
+def recommend_with_factors(
+    recipe_factors: DataFrame,
+    requests: DataFrame,
+    starter: DataFrame,
+    catalog: DataFrame,
+    settings: ServingSettings = ServingSettings(),
+) -> DataFrame:
+    """Serve new users from saved ``(recipe_id, features)``, without training anything.
+
+    A request's factors follow from its seed ratings. All requests that pick
+    a cuisine share its seeds, so the sums are made once for each cuisine and added
+    up for each request. A request whose seeds have no factors gets nothing.
+    """
+    rank = settings.params.rank
+    seeds = rating_sums(starter_seeds(starter), recipe_factors, rank, "cuisine")
+    chosen = join_checked(chosen_cuisines(requests).select("request_id", "cuisine"), seeds, "cuisine")
+    factors = solve_factors(add_sums(chosen, rank, "request_id"), rank, "request_id", settings.params.reg_param)
+    routed = route_requests(requests, settings.k_new, settings.k_returning)
+    best = best_recipes(factors.checkpoint(), recipe_factors, settings.k_new, "request_id")
+    return personalize(best.join(routed, "request_id"), routed, catalog, settings.n, settings.include_15_min)
+
+
 # Reference SQL (DuckDB dialect) for the training inputs, over views named after the tables.
 def _seed_rows_sql() -> str:
     from forkcast.operators.onboarding import SEED_RATINGS_SQL

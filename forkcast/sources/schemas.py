@@ -73,6 +73,14 @@ SUBMITTED_RATINGS = T.StructType(
     ]
 )
 
+# When each row of the two feeds arrived; a redelivered submission has a row for each delivery.
+REQUEST_ARRIVALS = T.StructType(
+    [T.StructField("request_id", T.LongType()), T.StructField("arrived_at", T.TimestampType())]
+)
+SUBMISSION_ARRIVALS = T.StructType(
+    [T.StructField("submission_id", T.LongType()), T.StructField("arrived_at", T.TimestampType())]
+)
+
 TABLE_SCHEMAS = {
     "raw_ratings": RAW_RATINGS,
     "rating_log": RATING_LOG,
@@ -80,6 +88,8 @@ TABLE_SCHEMAS = {
     "starter_recipes": STARTER_RECIPES,
     "user_requests": USER_REQUESTS,
     "submitted_ratings": SUBMITTED_RATINGS,
+    "request_arrivals": REQUEST_ARRIVALS,
+    "submission_arrivals": SUBMISSION_ARRIVALS,
 }
 
 LOG_COLUMNS = tuple(RATING_LOG.fieldNames())

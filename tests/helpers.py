@@ -8,7 +8,10 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("raw_ratings", "rating_log", "recipe_catalog", "starter_recipes", "user_requests", "submitted_ratings")
+TABLES = (
+    "raw_ratings", "rating_log", "recipe_catalog", "starter_recipes", "user_requests", "submitted_ratings",
+    "request_arrivals", "submission_arrivals",
+)
 
 
 def duck_views(data_dir: str) -> duckdb.DuckDBPyConnection:

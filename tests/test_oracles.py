@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from forkcast.operators import cleaning, model, onboarding, stats
+from forkcast.operators import cleaning, lateness, model, onboarding, similarity, stats
 from forkcast.plans import jobs, recommend
 from tests.helpers import assert_same_rows, duck_views
 
@@ -42,6 +42,8 @@ CASES = {
     "mean_rating_by_user": (jobs.mean_rating_by_user, stats.MEAN_RATING_BY_USER_SQL),
     "top_rated_popular_recipes": (jobs.top_rated_popular_recipes, stats.TOP_RATED_POPULAR_RECIPES_SQL),
     "preference_label_audit": (jobs.preference_label_audit, stats.PREFERENCE_LABEL_AUDIT_SQL),
+    "similar_recipes": (jobs.similar_recipes, similarity.SIMILAR_RECIPES_SQL),
+    "request_lateness_audit": (jobs.request_lateness_audit, lateness.LATE_DELIVERIES_SQL),
     "route_requests": (jobs.route_requests, onboarding.ROUTE_REQUESTS_SQL),
     "parse_cuisines": (jobs.parse_cuisines, onboarding.PARSE_CUISINES_SQL),
     "seed_ratings": (jobs.seed_ratings, onboarding.SEED_RATINGS_SQL),
