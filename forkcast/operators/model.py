@@ -323,6 +323,29 @@ def top_k_overlap(first: RatingModel, second: RatingModel, k: int = 20) -> DataF
     )
 
 
+def evaluate_lists(lists: DataFrame, split: DataFrame, liked: float = 4, n: int = 20) -> DataFrame:
+    """Do users find what they like in their lists? One row over the users with a list and a target.
+
+    A user's targets are the recipes that held-out rows rate ``liked`` or
+    more. ``recall`` is the mean share of them that the user's list holds;
+    ``popular_recall`` is the same if everybody got the ``n`` recipes with the
+    most training rows. Both are NULL without such users.
+    """
+    targets = holdout_rows(split).filter(F.col("rating") >= liked).select("user_id", "recipe_id").distinct()
+    counts = training_rows(split).groupBy("recipe_id").agg(F.count(F.lit(1)).alias("rows"))
+    popular = counts.orderBy(F.desc("rows"), F.asc("recipe_id")).limit(n).select("recipe_id", F.lit(1).alias("popular"))
+    wanted = join_checked(targets, lists.select("user_id").distinct(), "user_id", "left_semi")
+    found = wanted.join(F.broadcast(popular), "recipe_id", "left").join(
+        lists.select("user_id", "recipe_id", F.lit(1).alias("listed")), ["user_id", "recipe_id"], "left"
+    )
+    shares = found.groupBy("user_id").agg(
+        (F.count("listed") / F.count(F.lit(1))).alias("recall"), (F.count("popular") / F.count(F.lit(1))).alias("popular_recall")
+    )
+    return shares.agg(
+        F.count(F.lit(1)).alias("users_scored"), F.avg("recall").alias("recall"), F.avg("popular_recall").alias("popular_recall")
+    )
+
+
 def fold_column(folds: int, seed: int) -> Column:
     """Fold number in [0, folds) from the pair hash, so a pair's rows share a fold."""
     return (pair_bucket(seed + 1, SPLIT_MODULUS) % F.lit(folds)).cast("int")

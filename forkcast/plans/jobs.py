@@ -16,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.operators import cleaning, fold_in, lateness, model, onboarding, serving, similarity, stats
+from forkcast.operators import catalog, cleaning, fold_in, lateness, model, onboarding, serving, similarity, stats
 from forkcast.plans import recommend
 from forkcast.sources import tables
 from forkcast.sources.csv import read_csv, write_csv
 from forkcast.sources.rating_log import RatingLog, overwrite_log, read_log_location
-from forkcast.sources.schemas import RAW_RATINGS
+from forkcast.sources.schemas import RATING_LOG, RAW_RATINGS, RECIPE_CATALOG
+from forkcast.sources.versions import TableVersions
 from forkcast.sources.workspace import fresh_dir
 
 # Ids looked up by the recipe-name report besides the catalog's smallest id.
@@ -112,6 +113,21 @@ def append_seed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _log_with_appends(spark, data_dir).append(rows).read(spark)
 
 
+def rebuild_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the log by its sources: the cleaned export, all seeds and one row per submission.
+
+    Cleaning alone would lose the seeds and submissions. The old log stays
+    readable, and running the job again gives the same rows.
+    """
+    log = TableVersions.begin(
+        spark, fresh_dir(spark, "rating-log-versions"), RATING_LOG, tables.table_path(data_dir, "rating_log")
+    )
+    cleaned = cleaning.clean_ratings(tables.raw_ratings(spark, data_dir))
+    seeds = onboarding.seed_log_rows(tables.user_requests(spark, data_dir), tables.starter_recipes(spark, data_dir))
+    submitted = onboarding.submitted_log_rows(tables.submitted_ratings(spark, data_dir))
+    return log.replace(cleaned.unionByName(seeds).unionByName(submitted))
+
+
 # Profiling the log.
 
 
@@ -139,6 +155,15 @@ def repeated_catalog_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.repeated_catalog_recipes(tables.recipe_catalog(spark, data_dir))
 
 
+def clean_recipe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalog with one uniform row per recipe, and the rows that disagree as a table beside it."""
+    path = fresh_dir(spark, "recipe-catalog")
+    raw = tables.recipe_catalog(spark, data_dir)
+    catalog.clean_catalog(raw).write.parquet(f"{path}/recipes")
+    catalog.conflicting_rows(raw).write.parquet(f"{path}/conflicts")
+    return tables.read_parquet(spark, f"{path}/recipes", RECIPE_CATALOG)
+
+
 def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-figure profile of the log from one scan (approximate median)."""
     return stats.rating_profile(_log(spark, data_dir))
@@ -390,6 +415,13 @@ def evaluate_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.evaluate_holdout_rmse(predictions, model.training_rows(split))
 
 
+def evaluate_recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of held-out liked recipes in each user's top twenty, against showing everyone the most rated."""
+    split = split_ratings(spark, data_dir)
+    lists = model.top_k_recommendations(log_model(spark, data_dir, split), 20)
+    return model.evaluate_lists(lists, split)
+
+
 def holdout_rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout RMSE and baseline per bucket of user training activity."""
     split = split_ratings(spark, data_dir)
@@ -478,6 +510,12 @@ CLEAN_AND_PROFILE_RAW_RATINGS_SQL = (
 APPEND_SUBMITTED_RATINGS_SQL = recommend.LOG_WITH_SUBMISSIONS_SQL
 APPEND_SEED_RATINGS_SQL = recommend.LOG_WITH_SEEDS_SQL
 
+REBUILD_RATING_LOG_SQL = f"""
+{cleaning.CLEAN_RATINGS_SQL}
+UNION ALL SELECT user_id, recipe_id, rating FROM ({onboarding.SEED_RATINGS_SQL})
+UNION ALL SELECT user_id, recipe_id, rating FROM (SELECT DISTINCT * FROM submitted_ratings)
+"""
+
 RECIPE_NAMES_SQL = f"""
 SELECT recipe_id, name FROM recipe_catalog
 WHERE recipe_id IN ({", ".join(str(i) for i in RECIPE_NAME_IDS)}, (SELECT min(recipe_id) FROM recipe_catalog))

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkcast.operators.fold_in import load_recipe_factors, save_recipe_factors
+from forkcast.operators.model import AlsParams
 from forkcast.operators.stats import key_stats, popular_recipes, profile_from_key_stats, rating_profile_exact_sql
+from forkcast.plans.jobs import log_model
 from forkcast.plans.recommend import LOG_WITH_SUBMISSIONS_SQL
 from forkcast.sources import tables
 from forkcast.sources.rating_log import RatingLog, read_log_location
@@ -130,6 +133,31 @@ def stream_request_recommendations(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.parquet(f"{work}/recommendations/batch-*")
 
 
+def stream_ratings_after_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each request with the ratings its user submits within seven days, as both feeds stream in."""
+    work = fresh_dir(spark, "stream-ratings-after")
+    matches = streams.ratings_after_requests(
+        _stream_of(spark, data_dir, "user_requests", USER_REQUESTS),
+        _stream_of(spark, data_dir, "submitted_ratings", SUBMITTED_RATINGS),
+    )
+    streams.run([streams.to_file_sink(matches, f"{work}/matches", f"{work}/checkpoint")])
+    return spark.read.schema(matches.schema).parquet(f"{work}/matches")
+
+
+def stream_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all users' factors current against the saved log model; return them with the recipes' own."""
+    work = fresh_dir(spark, "stream-user-factors")
+    save_recipe_factors(log_model(spark, data_dir), f"{work}/recipes")
+    recipes = load_recipe_factors(spark, f"{work}/recipes")
+    feed = _stream_of(spark, data_dir, "submitted_ratings", SUBMITTED_RATINGS)
+    log = tables.rating_log(spark, data_dir)
+    streams.run([streams.user_factor_stream(feed, log, recipes, AlsParams().rank, work)])
+    users = streams.current_user_factors(spark, work)
+    return recipes.select(F.lit("recipe").alias("side"), F.col("recipe_id").alias("id"), "features").unionByName(
+        users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features")
+    )
+
+
 # Reference SQL (DuckDB dialect) for the final state of the streams, over views named after the tables.
 RECIPE_RATING_COUNTS_SQL = """
 SELECT recipe_id, count(*) AS submissions, avg(CAST(rating AS DOUBLE)) AS mean_rating,
@@ -144,3 +172,9 @@ GROUP BY recipe_id HAVING count(rating) >= 5
 """
 
 PROFILE_WITH_SUBMISSIONS_SQL = f"WITH grown AS ({LOG_WITH_SUBMISSIONS_SQL}) {rating_profile_exact_sql('grown')}"
+
+RATINGS_AFTER_REQUESTS_SQL = """
+SELECT request_id, submission_id, r.user_id, recipe_id, rating, requested_at, submitted_at
+FROM user_requests r JOIN (SELECT DISTINCT * FROM submitted_ratings) s
+  ON r.user_id = s.user_id AND submitted_at BETWEEN requested_at AND requested_at + INTERVAL 168 HOURS
+"""

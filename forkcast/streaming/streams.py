@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from forkcast.operators.cleaning import clean_ratings
+from forkcast.operators.fold_in import add_sums, rating_sums, solve_factors
 from forkcast.operators.onboarding import route_requests, seed_log_rows
 from forkcast.operators.stats import key_stats
 from forkcast.plans.recommend import ServingSettings, fit_batch_model, serve_with
@@ -154,6 +155,71 @@ def submission_key_stats(submitted: DataFrame, dedupe_horizon: str | None = None
     return key_stats(conform_to_log(distinct_submission_stream(submitted, dedupe_horizon)))
 
 
+def ratings_after_requests(
+    requests: DataFrame, submitted: DataFrame, within: str = "7 days", lateness: str | None = None
+) -> DataFrame:
+    """Each request with the ratings that its user submits ``within`` that time after it, both ends included.
+
+    Two streams are joined, and either may be ahead. Without ``lateness``
+    rows match however late they arrive, so all are kept in the state store.
+    With it (for example ``"10 days"``) rows are forgotten once their match
+    would be later than that.
+    """
+    rated = distinct_submission_stream(submitted, lateness)
+    if lateness:
+        requests = requests.withWatermark("requested_at", lateness)
+    asked = requests.select("request_id", "user_id", "requested_at").alias("asked")
+    rated = rated.select("submission_id", "user_id", "recipe_id", "rating", "submitted_at").alias("rated")
+    after = F.expr(f"submitted_at >= requested_at AND submitted_at <= requested_at + INTERVAL {within}")
+    return asked.join(rated, (F.col("asked.user_id") == F.col("rated.user_id")) & after).select(
+        "request_id", "submission_id", "asked.user_id", "recipe_id", "rating", "requested_at", "submitted_at"
+    )
+
+
+def user_factor_stream(
+    submitted: DataFrame,
+    log: DataFrame,
+    recipe_factors: DataFrame,
+    rank: int,
+    work: str,
+    dedupe_horizon: str | None = None,
+    once: bool = True,
+) -> StreamingQuery:
+    """Keep the factors of all users current in ``work/factors`` while ratings stream in; nothing is trained.
+
+    A user's factors follow from sums over their ratings (see ``fold_in``).
+    Those of the log are made once, at the first start; the stream keeps
+    those of the submissions as state. Each micro-batch solves for the users it
+    touched, into a folder named by its id, so that a replayed batch rewrites
+    its own rows. ``current_user_factors`` reads the latest ones.
+    """
+    spark, base = submitted.sparkSession, f"{work}/log-sums"
+    log_sums = rating_sums(log, recipe_factors, rank, "user_id")
+    log_sums.write.mode("ignore").parquet(base)
+    known = spark.read.schema(log_sums.schema).parquet(base)
+
+    def write(sums: DataFrame, batch_id: int) -> None:
+        solved = solve_factors(sums, rank, "user_id").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        solved.write.mode("overwrite").parquet(f"{work}/factors/batch-{batch_id + 1:09d}")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        touched = known.join(batch.select("user_id"), "user_id", "left_semi")
+        write(add_sums(batch.unionByName(touched), rank, "user_id"), batch_id)
+        batch.unpersist()
+
+    write(known, -1)
+    sums = rating_sums(distinct_submission_stream(submitted, dedupe_horizon), recipe_factors, rank, "user_id")
+    writer = sums.writeStream.outputMode("update").foreachBatch(write_batch)
+    return _start(writer, f"{work}/checkpoint", once).start()
+
+
+def current_user_factors(spark: SparkSession, work: str) -> DataFrame:
+    """``user_id`` and ``features`` of every user, as of the latest micro-batch that touched them."""
+    changes = spark.read.schema("user_id int, features array<float>, batch_id long").parquet(f"{work}/factors/batch-*")
+    return latest_per_key(changes, ["user_id"])
+
+
 def run(queries: list[StreamingQuery]) -> None:
     """Wait for queries started with an available-now trigger to drain their input."""
     for q in queries:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from forkcast.operators import cleaning, lateness, model, onboarding, similarity, stats
+from forkcast.operators import catalog, cleaning, lateness, model, onboarding, similarity, stats
 from forkcast.plans import jobs, recommend
+from forkcast.streaming import jobs as stream_jobs
 from tests.helpers import assert_same_rows, duck_views
 
 CASES = {
@@ -44,6 +45,9 @@ CASES = {
     "preference_label_audit": (jobs.preference_label_audit, stats.PREFERENCE_LABEL_AUDIT_SQL),
     "similar_recipes": (jobs.similar_recipes, similarity.SIMILAR_RECIPES_SQL),
     "request_lateness_audit": (jobs.request_lateness_audit, lateness.LATE_DELIVERIES_SQL),
+    "rebuild_rating_log": (jobs.rebuild_rating_log, jobs.REBUILD_RATING_LOG_SQL),
+    "clean_recipe_catalog": (jobs.clean_recipe_catalog, catalog.CLEAN_CATALOG_SQL),
+    "stream_ratings_after_requests": (stream_jobs.stream_ratings_after_requests, stream_jobs.RATINGS_AFTER_REQUESTS_SQL),
     "route_requests": (jobs.route_requests, onboarding.ROUTE_REQUESTS_SQL),
     "parse_cuisines": (jobs.parse_cuisines, onboarding.PARSE_CUISINES_SQL),
     "seed_ratings": (jobs.seed_ratings, onboarding.SEED_RATINGS_SQL),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from forkcast.operators import cleaning, onboarding, stats
+from forkcast.operators import cleaning, fold_in, onboarding, stats
 from forkcast.sources import tables
 from forkcast.sources.rating_log import read_log_location
 from forkcast.sources.schemas import RAW_RATINGS, SUBMITTED_RATINGS, USER_REQUESTS
@@ -142,3 +143,61 @@ def test_recommendation_stream_serves_each_batch(spark, sf0001, scratch):
     seeded = onboarding.seed_ratings(requests, tables.starter_recipes(spark, sf0001)).filter("rating is not null")
     often = seeded.groupBy("request_id").count().filter("count >= 10").join(free, "request_id", "left_semi")
     assert often.join(recs, "request_id", "left_anti").count() == 0
+
+
+def test_young_logs_are_served_without_recommendations(spark, sf0001, scratch):
+    from forkcast.sources.rating_log import RatingLog
+
+    tables.rating_log(spark, sf0001).limit(3).write.parquet(f"{scratch}/log")
+    requests, starter = tables.user_requests(spark, sf0001), tables.starter_recipes(spark, sf0001)
+    land(requests, f"{scratch}/landing", 2)
+    stream = streams.read_stream(spark, f"{scratch}/landing", USER_REQUESTS, 1)
+    log, catalog = RatingLog((f"{scratch}/log",)), tables.recipe_catalog(spark, sf0001)
+    streams.run([streams.recommendation_stream(stream, log, starter.limit(0), catalog, f"{scratch}/work")])
+    assert spark.read.parquet(f"{scratch}/work/recommendations/batch-*").count() == 0
+
+
+def after_requests(requests, feed):
+    """Requests with their users' distinct submissions of the next seven days, as a batch join."""
+    rated = onboarding.distinct_submissions(feed)
+    near = F.expr("submitted_at BETWEEN requested_at AND requested_at + INTERVAL 7 DAYS")
+    return requests.select("request_id", "user_id", "requested_at").join(rated, "user_id").filter(near)
+
+
+def test_requests_meet_later_ratings_across_restarts(spark, sf001, scratch):
+    requests = tables.user_requests(spark, sf001)
+    first = F.expr("requested_at + make_interval(0, 0, 0, CAST(request_id % 9 AS INT))").alias("submitted_at")
+    feed = requests.select(  # a rating 0 to 8 days after each request, so that both ends of the week occur
+        F.col("request_id").alias("submission_id"), "user_id", F.lit(7).alias("recipe_id"), F.lit(3.0).cast("float").alias("rating"), first
+    )
+    early, late = F.col("submission_id") % 2 == 0, F.col("submission_id") % 2 == 1
+    steps = [(feed.filter(early), requests.filter("request_id % 3 = 0")), (feed.filter(late).unionByName(feed.limit(30)), requests.filter("request_id % 3 > 0"))]
+    for rated, asked in steps:
+        land(rated, f"{scratch}/ratings", 2)
+        land(asked, f"{scratch}/requests", 2)
+        matches = streams.ratings_after_requests(
+            streams.read_stream(spark, f"{scratch}/requests", USER_REQUESTS, 1),
+            streams.read_stream(spark, f"{scratch}/ratings", SUBMITTED_RATINGS, 1),
+        )
+        streams.run([streams.to_file_sink(matches, f"{scratch}/matches", f"{scratch}/ckpt")])
+    got = spark.read.schema(matches.schema).parquet(f"{scratch}/matches")
+    want = after_requests(requests, feed).select(*got.columns)
+    assert want.count() > 50
+    assert_same_rows(got.collect(), want.collect(), "matches")
+
+
+def test_streamed_user_factors_equal_the_batch_result(spark, sf001, scratch):
+    log, feed = tables.rating_log(spark, sf001), tables.submitted_ratings(spark, sf001)
+    ids = log.select("recipe_id").distinct()
+    weights = F.array(*[(F.pmod(F.xxhash64("recipe_id", F.lit(i)), F.lit(100)) / 60).cast("float") for i in range(3)])
+    recipes = ids.select("recipe_id", weights.alias("features")).checkpoint()
+    for part in (feed.filter("submission_id % 2 = 0"), feed.filter("submission_id % 2 = 1").unionByName(feed.limit(40))):
+        land(part, f"{scratch}/landing", 2)
+        stream = streams.read_stream(spark, f"{scratch}/landing", SUBMITTED_RATINGS, 1)
+        streams.run([streams.user_factor_stream(stream, log, recipes, 3, f"{scratch}/work")])
+    rated = log.unionByName(onboarding.submitted_log_rows(feed))
+    want = fold_in.solve_factors(fold_in.rating_sums(rated, recipes, 3, "user_id"), 3, "user_id")
+    got = {r.user_id: r.features for r in streams.current_user_factors(spark, f"{scratch}/work").collect()}
+    want = {r.user_id: r.features for r in want.collect()}
+    assert got.keys() == want.keys()
+    assert all(got[user] == pytest.approx(features, abs=1e-5) for user, features in want.items())
