@@ -17,10 +17,13 @@ once. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.llm.rows import written
+from forkcast.operators.joins import join_checked
 
 #: A value that at least so many owners have is a widely copied example.
 EXAMPLE_OWNERS = 3
@@ -38,13 +41,15 @@ MIN_ASSIGNED = 12
 
 BASE_KINDS = ("assign", "access", "hex")
 _KINDS = (*BASE_KINDS, "vendor")
-_SPAN = "struct<start:int,kind:int,end:int,value:bigint>"
+#: A match as it follows the one before: characters and bytes between them, its own, and a hash of its value.
+_PIECES = "array<struct<kind:int,gap:int,gap_bytes:int,size:int,size_bytes:int,value:bigint>>"
+_JUDGED = "array<struct<start:int,kind:int,end:int,live:boolean,first_byte:bigint,last_byte:bigint,masked_to:bigint>>"
 
 EXAMPLE_MASK, SECRET_MASK = "[EXAMPLE SECRET]", "[SECRET]"
 
 
 def _matches(text: Column, pattern: str, kind: str, value_group: int = 0, min_value: int = 0) -> Column:
-    """The spans of a pattern's matches whose value is long enough.
+    """The pieces of a pattern's matches; those whose value is too short have none.
 
     The text between the matches and the matches themselves give the
     positions: a match starts after all that stands before it.
@@ -52,62 +57,76 @@ def _matches(text: Column, pattern: str, kind: str, value_group: int = 0, min_va
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
-    pieces = F.zip_with(
-        F.slice(between, 1, F.size(found)), F.arrays_zip(found.alias("whole"), values.alias("value")),
-        lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit["whole"]).alias("size"), hit["value"].alias("value")),
-    )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
 
-    def add(done: Column, piece: Column) -> Column:
-        begin = done["at"] + piece["gap"]
-        end = begin + piece["size"]
-        span = F.struct(
-            begin.alias("start"), F.lit(_KINDS.index(kind)).alias("kind"), end.alias("end"), F.xxhash64(piece["value"]).alias("value")
+    def piece(gap: Column, hit: Column) -> Column:
+        whole, value = hit["whole"], hit["value"]
+        return F.struct(
+            F.lit(_KINDS.index(kind)).alias("kind"),
+            F.length(gap).alias("gap"),
+            F.octet_length(gap).alias("gap_bytes"),
+            F.length(whole).alias("size"),
+            F.octet_length(whole).alias("size_bytes"),
+            F.when(F.length(value) >= min_value, F.xxhash64(value)).alias("value"),
         )
-        kept = F.when(F.length(piece["value"]) >= min_value, F.array_append(done["spans"], span)).otherwise(done["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
 
-    spans = F.aggregate(pieces, start, add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    pieces = F.zip_with(F.slice(between, 1, F.size(found)), F.arrays_zip(found.alias("whole"), values.alias("value")), piece)
+    return F.when(text.rlike(pattern), pieces).otherwise(F.array().cast(_PIECES))
 
 
-def candidate_spans(text: Column) -> Column:
-    """All candidates of a text, by start and then kind, with a hash of each one's value."""
+def candidates(text: Column) -> Column:
+    """The pieces of all candidates of a text, kind by kind."""
     text = F.coalesce(text.cast("string"), F.lit(""))
-    return F.array_sort(
-        F.concat(
-            _matches(text, ASSIGN, "assign", value_group=2, min_value=MIN_ASSIGNED),
-            _matches(text, ACCESS, "access"),
-            _matches(text, HEX, "hex"),
-            _matches(text, VENDOR, "vendor"),
-        )
+    return F.concat(
+        _matches(text, ASSIGN, "assign", value_group=2, min_value=MIN_ASSIGNED),
+        _matches(text, ACCESS, "access"),
+        _matches(text, HEX, "hex"),
+        _matches(text, VENDOR, "vendor"),
     )
 
 
 def ownership(found: DataFrame) -> DataFrame:
     """For each candidate ``value``: the distinct ``repositories`` and ``owners`` that have it.
 
-    ``found`` has ``spans``, ``repository`` and ``owner``. Copies within an
+    ``found`` has ``pieces``, ``repository`` and ``owner``. Copies within an
     owner fold before the shuffle, so a value in a third of all rows is a
     few rows by then.
     """
-    values = found.select(F.explode("spans.value").alias("value"), "repository", "owner").distinct()
-    return values.groupBy("value").agg(
+    values = found.select(F.explode("pieces.value").alias("value"), "repository", "owner").where("value is not null")
+    return values.distinct().groupBy("value").agg(
         F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")
     )
 
 
-def _judged(found: DataFrame) -> DataFrame:
-    """``row`` and its ``judged`` spans, each with ``live``: false for widely copied examples."""
-    examples = ownership(found).select(F.col("value").alias("known"), (F.col("owners") < EXAMPLE_OWNERS).alias("live"))
-    each = found.select("row", F.explode("spans").alias("span"))
-    return (
-        each.join(examples, F.col("span.value") == F.col("known"))
-        .select("row", F.struct("span.start", "span.kind", "span.end", "live").alias("span"))
-        .groupBy("row")
-        .agg(F.array_sort(F.collect_list("span")).alias("judged"))
-        .withColumnRenamed("row", "judged_row")
+def _spans(found: DataFrame) -> DataFrame:
+    """A row for each candidate with its ``row``, place and ``value``: a running sum over each kind's pieces.
+
+    ``masked_to`` is where the candidates before it end, in bytes.
+    """
+    each = found.where(F.size("pieces") > 0).repartition("row").select("row", F.posexplode("pieces").alias("pos", "piece"))
+    so_far = Window.partitionBy("row", "piece.kind").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("piece.gap") + F.col("piece.size")).over(so_far)
+    last_byte = F.sum(F.col("piece.gap_bytes") + F.col("piece.size_bytes")).over(so_far)
+    placed = each.select("row", "piece", end.alias("end"), last_byte.alias("last_byte")).where("piece.value is not null")
+    spans = placed.select(
+        "row",
+        (F.col("end") - F.col("piece.size")).cast("int").alias("start"),
+        "piece.kind",
+        F.col("end").cast("int").alias("end"),
+        (F.col("last_byte") - F.col("piece.size_bytes")).alias("first_byte"),
+        "last_byte",
+        "piece.value",
     )
+    earlier = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn("masked_to", F.coalesce(F.max("last_byte").over(earlier), F.lit(0)))
+
+
+def _judged(found: DataFrame) -> DataFrame:
+    """``judged_row`` and its ``judged`` spans in order, each with ``live``: false for widely copied examples."""
+    copied = ownership(found).where(F.col("owners") >= EXAMPLE_OWNERS).select("value", F.lit(False).alias("live"))
+    live = F.coalesce("live", F.lit(True)).alias("live")
+    span = F.struct("start", "kind", "end", live, "first_byte", "last_byte", "masked_to").alias("span")
+    judged = join_checked(_spans(found), copied, "value", "left").select("row", span)
+    return judged.groupBy(F.col("row").alias("judged_row")).agg(F.array_sort(F.collect_list("span")).alias("judged"))
 
 
 def _listed(spans: Column) -> Column:
@@ -120,25 +139,28 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFram
     """Counts, digest and list of every document's secrets, with ``n_live`` and ``n_examples``."""
     marked = docs.select(
         "doc_id",
-        candidate_spans(F.col("text")).alias("spans"),
+        candidates(F.col("text")).alias("pieces"),
         F.coalesce(repository, F.lit("")).alias("repository"),
         F.coalesce(owner, F.lit("")).alias("owner"),
     )
     found = written(marked.withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
-    joined = found.join(_judged(found), F.col("row") == F.col("judged_row"), "left")
-    judged = F.coalesce("judged", F.array().cast("array<struct<start:int,kind:int,end:int,live:boolean>>"))
+    joined = found.select("doc_id", "row").join(_judged(found), F.col("row") == F.col("judged_row"), "left")
+    spans = joined.select("doc_id", F.coalesce("judged", F.array().cast(_JUDGED)).alias("spans"))
     vendor = len(BASE_KINDS)
 
-    def count(kind: int) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    def count(condition: Callable[[Column], Column], name: str) -> Column:
+        return F.size(F.filter("spans", condition)).cast("long").alias(name)
+
+    def of_kind(kind: int) -> Callable[[Column], Column]:
+        return lambda s: s["kind"] == kind
 
-    return joined.select(
+    return spans.select(
         "doc_id",
-        *(count(i).alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)),
+        *(count(of_kind(i), f"n_{kind}") for i, kind in enumerate(BASE_KINDS)),
         F.sha2(_listed(F.filter("spans", lambda s: s["kind"] < vendor)), 256).alias("base_sha256"),
-        _listed(F.filter(judged, lambda s: (s["kind"] < vendor) | s["live"])).alias("spans"),
-        F.size(F.filter(judged, lambda s: s["live"])).cast("long").alias("n_live"),
-        F.size(F.filter(judged, lambda s: ~s["live"])).cast("long").alias("n_examples"),
+        _listed(F.filter("spans", lambda s: (s["kind"] < vendor) | s["live"])).alias("spans"),
+        count(lambda s: s["live"], "n_live"),
+        count(lambda s: ~s["live"], "n_examples"),
     )
 
 
@@ -146,30 +168,33 @@ def mask_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFram
     """All documents and columns, with every secret in the text replaced by a mark that says whether it looked live."""
     marked = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
-        candidate_spans(F.col("text")).alias("spans"),
+        candidates(F.col("text")).alias("pieces"),
         F.coalesce(repository, F.lit("")).alias("repository"),
         F.coalesce(owner, F.lit("")).alias("owner"),
         F.monotonically_increasing_id().alias("row"),
     )
     found = written(marked, "documents-with-candidates")
-    hit = found.where(F.size("spans") > 0)
-    masked = hit.join(_judged(hit), F.col("row") == F.col("judged_row"))
-    changed = masked.select(F.col("doc").withField("text", _masked(F.col("doc.text"), F.col("judged"))).alias("doc"))
-    return found.where(F.size("spans") == 0).select("doc").unionByName(changed).select("doc.*")
+    joined = found.select("doc", "row").join(_judged(found), F.col("row") == F.col("judged_row"), "left")
+    text = F.when(F.col("judged").isNull(), F.col("doc.text")).otherwise(_masked(F.col("doc.text"), F.col("judged")))
+    return joined.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
 def _masked(text: Column, judged: Column) -> Column:
-    """The text with each run of overlapping spans replaced by the mark of its first one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    """The text with each run of overlapping spans replaced by the mark of its first one.
+
+    The parts between are cut from the bytes, where any place is reached at once.
+    """
+
+    def mask(raw: Column) -> Column:
+        def part(start: Column, length: Column) -> Column:
+            return F.substr(raw, (start + 1).cast("int"), length.cast("int")).cast("string")
 
-    def add(done: Column, span: Column) -> Column:
-        mark = F.when(span["live"], SECRET_MASK).otherwise(EXAMPLE_MASK)
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        fresh = span["start"] >= done["at"]
-        parts = F.when(fresh, F.concat(done["parts"], F.array(before, mark))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+        def marked(span: Column) -> Column:
+            mark = F.when(span["live"], SECRET_MASK).otherwise(EXAMPLE_MASK)
+            return F.concat(part(span["masked_to"], span["first_byte"] - span["masked_to"]), mark)
 
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+        firsts = F.filter(judged, lambda s: s["first_byte"] >= s["masked_to"])
+        rest = F.array_max(F.transform(judged, lambda s: s["last_byte"]))
+        return F.concat(F.array_join(F.transform(firsts, marked), ""), part(rest, F.octet_length(raw)))
 
-    return F.aggregate(judged, start, add, finish)
+    return F.get(F.transform(F.array(text.cast("binary")), mask), F.lit(0))  # so that the bytes are made once
