@@ -32,6 +32,10 @@ KINDS = ("email", "ip", "card", "phone")
 LABELERS = ("form", "checksum", "gazetteer", "context")
 #: A proposed span is added from this probability on.
 MIN_PROBABILITY = 0.8
+#: What is assumed of a labeler before its votes are compared: this share of so many votes was right.
+ASSUMED_RIGHT, ASSUMED_VOTES = 0.9, 10
+#: How strongly the span classifier's weights are held small.
+PENALTY = 1e-4
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -42,23 +46,55 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOOSE_PHONE = re.compile(
     r"(?<![\w.+-])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{2,4}\)\x20?|[0-9]{2,4}[\x20.-])[0-9]{3,4}[\x20.-][0-9]{4}(?![\w-])"
 )
+_AT = r"(?:\x20?[(\[](?:at|@)[)\]]\x20?|\x20at\x20)"
+_DOT = r"(?:\x20?[(\[](?:dot|\.)[)\]]\x20?|\x20dot\x20)"
 _SPELLED_EMAIL = re.compile(
-    r"[A-Za-z0-9._%+-]{1,64}\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?[A-Za-z0-9-]{1,63}"
-    r"\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?[A-Za-z]{2,12}\b"
+    rf"(?<![\w.+-])[A-Za-z0-9._%+-]{{1,64}}{_AT}[A-Za-z0-9-]{{1,63}}(?:(?:{_DOT}|\.)[A-Za-z0-9-]{{1,63}})*{_DOT}[A-Za-z]{{2,12}}(?!\w)"
 )
-_SPELLED_SIGNS = ("(dot)", "[dot]", " dot ")
+_SPELLED_SIGNS = ("(dot)", "[dot]", " dot ", "(.)", "[.]")
 
 #: Words that announce each kind, in English, German, French and Spanish.
 CONTEXT_WORDS = {
-    "email": ("email", "e-mail", "mail", "contact", "kontakt", "correo", "courriel"),
+    "email": ("email", "e-mail", "mail", "contact", "kontakt", "correo", "courriel", "write", "reach"),
     "ip": ("ip", "address", "adresse", "dirección", "host", "server", "client"),
     "card": ("card", "visa", "mastercard", "amex", "credit", "karte", "carte", "tarjeta"),
-    "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
+    "phone": (
+        "phone", "tel", "call", "mobile", "cell", "fax", "whatsapp", "sms", "telefon", "telefonnummer", "handy", "mobil",
+        "téléphone", "portable", "appelez", "teléfono", "móvil", "llame",
+    ),
 }
-#: Common top-level domains, leading digits of card issuers, and country calling codes.
-DOMAIN_ENDS = ("com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "uk", "eu")
-ISSUER_STARTS = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65", "35")
-CALLING_CODES = ("1", "33", "34", "39", "44", "49", "52", "54", "55", "61", "81", "86", "91")
+#: Words that announce other numbers, in the same languages.
+OTHER_NUMBERS = frozenset((
+    "order", "article", "item", "invoice", "serial", "part", "model", "isbn", "ticket", "case", "tracking", "reference", "ref",
+    "sku", "version", "bestellung", "bestellnummer", "artikel", "artikelnummer", "rechnung", "seriennummer", "commande",
+    "facture", "référence", "pedido", "artículo", "factura", "referencia",
+))
+#: Generic top-level domains in wide use; every two-letter one is a country's.
+GENERIC_DOMAINS = frozenset((
+    "aero", "app", "art", "biz", "blog", "cat", "cloud", "club", "com", "coop", "dev", "edu", "email", "gov", "info", "int",
+    "jobs", "live", "mil", "mobi", "museum", "name", "net", "news", "online", "org", "page", "post", "pro", "shop", "site",
+    "store", "studio", "tech", "tel", "top", "travel", "web", "wiki", "work", "world", "xyz",
+))
+#: The first four digits of payment cards, by issuer.
+ISSUERS = (
+    (2221, 2720), (3000, 3059), (3400, 3499), (3528, 3589), (3600, 3699), (3700, 3799), (3800, 3999), (4000, 4999),
+    (5018, 5018), (5020, 5020), (5038, 5038), (5100, 5599), (5893, 5893), (6011, 6011), (6200, 6299), (6304, 6304),
+    (6440, 6599), (6759, 6763),
+)
+#: International calling codes; where only two digits are listed here as a zone, a third one follows.
+CALLING_CODES = (
+    "1", "7", "20", "27", "30", "31", "32", "33", "34", "36", "39", "40", "41", "43", "44", "45", "46", "47",
+    "48", "49", "51", "52", "53", "54", "55", "56", "57", "58", "60", "61", "62", "63", "64", "65", "66", "81", "82", "84", "86",
+    "90", "91", "92", "93", "94", "95", "98",
+)
+CALLING_ZONES = (
+    "21", "22", "23", "24", "25", "26", "29", "35", "37", "38", "42", "50", "59", "67", "68", "80", "85", "87",
+    "88", "96", "97", "99",
+)
+#: Addresses that belong to no one machine on the internet.
+SPECIAL_NETWORKS = ("0.", "10.", "127.", "169.254.", "192.168.", "255.")
+#: Characters before a span in which its context is looked for.
+CONTEXT_CHARACTERS = 48
 
 Span = tuple[int, int, int]
 
@@ -125,25 +161,42 @@ def loose_spans(text: str, strict: list[Span]) -> list[Span]:
     return free
 
 
+def _vote(yes: bool) -> int:
+    return 1 if yes else -1
+
+
+def _known(kind: int, found: str, digits: str) -> int:
+    """The gazetteers' vote; they have no opinion on numbers without a country code."""
+    if kind == 0:
+        ending = re.split(r"[^A-Za-z0-9-]+", found)[-1].lower()
+        return _vote(ending in GENERIC_DOMAINS or len(ending) == 2 and ending.isalpha())
+    if kind == 1:
+        return _vote(not found.startswith(SPECIAL_NETWORKS))
+    if kind == 2:
+        return _vote(any(low <= int(digits[:4]) <= high for low, high in ISSUERS))
+    return _vote(digits.startswith((*CALLING_CODES, *CALLING_ZONES))) if found.startswith("+") else 0
+
+
+def _announced(kind: int, before: str) -> int:
+    """The vote of the last telling word before a span: one that announces its kind, or another number."""
+    for word in reversed(re.findall(r"[\w-]+", before.lower())):
+        if word in CONTEXT_WORDS[KINDS[kind]]:
+            return 1
+        if kind >= 2 and word in OTHER_NUMBERS:
+            return -1
+    return 0
+
+
 def votes(text: str, span: Span, strict: bool) -> tuple[int, ...]:
-    """Each labeler's vote on a span: 1 personal, -1 not, 0 no opinion."""
+    """Each labeler's vote on a span: 1 personal, -1 not, 0 no opinion.
+
+    The form labeler knows the strict forms only, and the checksum labeler
+    only cards.
+    """
     start, kind, end = span
     found, digits = text[start:end], _digits(text[start:end])
-    before = set(re.findall(r"[\w-]+", text[max(0, start - 40) : start].lower()))
-    if kind == 0:
-        checksum = 0
-        known = found.lower().replace(")", "").replace("]", "").split(".")[-1].split(" ")[-1].endswith(DOMAIN_ENDS)
-    elif kind == 1:
-        checksum = 0
-        known = not found.startswith(("0.", "127.", "255."))
-    elif kind == 2:
-        checksum = 1 if luhn(digits) else -1
-        known = digits.startswith(ISSUER_STARTS)
-    else:
-        checksum = 1 if 10 <= len(digits) <= 15 else -1
-        known = found.startswith("+") and digits.startswith(CALLING_CODES)
-    context = bool(before.intersection(CONTEXT_WORDS[KINDS[kind]]))
-    return 1 if strict else -1, checksum, 1 if known else -1, int(context)
+    checksum = _vote(luhn(digits)) if kind == 2 else 0
+    return int(strict), checksum, _known(kind, found, digits), _announced(kind, text[max(0, start - CONTEXT_CHARACTERS) : start])
 
 
 def _pattern(text: str, span: Span, strict: bool) -> int:
@@ -165,42 +218,53 @@ def _features(code: int) -> tuple[int, list[int], list[int]]:
     return code // 2, found[::-1], [code % 2]
 
 
+def _log_odds(chance: np.ndarray) -> np.ndarray:
+    return np.log(chance) - np.log(1 - chance)
+
+
 def estimate_reliability(ballots: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
-    """Each pattern's probability of being personal data, and each labeler's vote shares by class.
+    """Each pattern's probability of being personal data, and how often each labeler's votes are right.
 
-    Starts from the share of yes among the votes given, then alternates
-    between the labelers' shares and the patterns' probabilities.
+    Alternates between the two. A vote counts by its labeler's reliability,
+    no vote counts nothing, and a pattern without votes is undecided. Every
+    labeler starts as one that was right in ``ASSUMED_RIGHT`` of
+    ``ASSUMED_VOTES`` votes, so that those who seldom meet others are
+    believed too, and agreement can't settle on the wrong side.
     """
-    given = np.maximum((ballots != 0).sum(axis=1), 1)
-    chance = np.clip((ballots == 1).sum(axis=1) / given, 0.05, 0.95)
-    shares = np.zeros((2, ballots.shape[1], 3))
+    right = np.full(ballots.shape[1], ASSUMED_RIGHT)
     for _ in range(rounds):
-        log = np.zeros((2, len(ballots)))
-        for which, weight in enumerate((counts * (1 - chance), counts * chance)):
-            for labeler in range(ballots.shape[1]):
-                n = np.bincount(ballots[:, labeler] + 1, weights=weight, minlength=3) + 1
-                shares[which, labeler] = n / n.sum()
-                log[which] += np.log(shares[which, labeler][ballots[:, labeler] + 1])
-            log[which] += np.log((weight.sum() + 1) / (counts.sum() + 2))
-        chance = 1 / (1 + np.exp(np.clip(log[0] - log[1], -50, 50)))
-    return chance, shares
+        chance = 1 / (1 + np.exp(-np.clip(ballots @ _log_odds(right), -50, 50)))
+        agreed = counts @ np.where(ballots > 0, chance[:, None], np.where(ballots < 0, 1 - chance[:, None], 0.0))
+        given = counts @ (ballots != 0)
+        right = (agreed + ASSUMED_RIGHT * ASSUMED_VOTES) / (given + ASSUMED_VOTES)
+        right = np.clip(right, 0.5, 0.999)
+    return chance, right
 
 
 def fit_spans(patterns: dict[int, int]) -> dict[int, float]:
-    """The classifier's probability for each pattern, from how often the patterns occur."""
+    """The classifier's probability for each pattern, from how often the patterns occur.
+
+    A labeler may know one kind better than another, so its reliability is
+    estimated for each kind, and the classifier weighs its votes by kind.
+    """
     if not patterns:
         return {}
     codes, counts = sorted(patterns), np.array([patterns[c] for c in sorted(patterns)], dtype=float)
     parts = [_features(code) for code in codes]
-    ballots = np.array([votes for _, votes, _ in parts])
-    target, _ = estimate_reliability(ballots, counts)
-    kinds = np.eye(len(KINDS))[[kind for kind, _, _ in parts]]
-    inputs = np.hstack([np.ones((len(codes), 1)), kinds, ballots == 1, ballots == -1, np.array([rest for *_, rest in parts])])
+    ballots, kinds = np.array([votes for _, votes, _ in parts]), np.array([kind for kind, _, _ in parts])
+    target = np.zeros(len(codes))
+    for kind in np.unique(kinds):
+        target[kinds == kind], _ = estimate_reliability(ballots[kinds == kind], counts[kinds == kind])
+    by_kind = np.eye(len(KINDS))[kinds]
+    weighed = (by_kind[:, :, None] * ballots[:, None, :]).reshape(len(codes), -1)
+    inputs = np.hstack([by_kind, weighed, np.array([rest for *_, rest in parts])])
     weights, share = np.zeros(inputs.shape[1]), np.sqrt(counts) / np.sqrt(counts).sum()
-    for _ in range(3000):
-        guess = 1 / (1 + np.exp(-inputs @ weights))
-        weights -= 1.0 * (inputs.T @ (share * (guess - target)) + 1e-4 * weights)
-    return dict(zip(codes, (1 / (1 + np.exp(-inputs @ weights))).tolist(), strict=True))
+    for _ in range(50):  # Newton's method; the small penalty keeps separable patterns finite
+        guess = 1 / (1 + np.exp(-np.clip(inputs @ weights, -50, 50)))
+        slope = inputs.T @ (share * (guess - target)) + PENALTY * weights
+        curve = (inputs * (share * guess * (1 - guess))[:, None]).T @ inputs + PENALTY * np.eye(len(weights))
+        weights -= np.linalg.solve(curve, slope)
+    return dict(zip(codes, (1 / (1 + np.exp(-np.clip(inputs @ weights, -50, 50)))).tolist(), strict=True))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
