@@ -1,18 +1,17 @@
 """Shards of equal size that keep linked documents together.
 
-Documents with the same text are linked. The largest groups are placed
-first, each in as few shards as hold it. Every other document starts in a
-shard by a hash of its id, among the places left. Then, round by round, the
-groups that are apart ask to meet in the shard with room that already holds
-most of their members. Requests are admitted in lots, if what a lot brings
-to the shards, less what it takes away, fits there; documents without links
-make room, since moving them cuts nothing. A group that has met stays, so
-the rounds come to an end: when no lot is admitted any more. The last step
-evens out the sizes to within one row by moving unlinked documents, and
-linked ones only where nearly all are linked.
-
-A group is a handful of counts (how many of its members started where), not
-a list or pairs, so any number of copies may be linked.
+Documents with the same text are linked. Every document starts in a shard by
+a hash of its id. Then, round by round, the groups that are apart ask to meet
+in the shard that holds most of their members, among those where the whole
+group still fits beside the groups that have met there. Larger groups are
+heard first. A group that has met stays, and one that was turned away asks
+again, for what is left. Documents without links make room at the end, since
+moving them cuts nothing: that step evens out the sizes to within one row.
+
+A text with more copies than a shard has rows is cut into parts of a shard's
+size first. All groups take the same rounds. A group is a handful of counts
+(how many of its members started where), not a list or pairs, so any number of copies
+may be linked, and the driver sees sums only.
 
 A null text has no links and eight bytes. Rows with equal ids start together
 but move apart where the sizes ask for it. An empty table gives an empty
@@ -22,7 +21,6 @@ result.
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,87 +29,81 @@ from forkcast.llm.rows import dealt, ranked, written
 
 SHARDS = 24
 ROW_OVERHEAD = 8
-#: A group is large if it has more than one in so many of all rows, so there are fewer large groups than this.
-LARGE_GROUPS = 2000
-#: Requests to meet are admitted in so many lots.
-LOTS = 256
+#: Requests of about equally large groups are heard in so many lots, then, where no lot fits, in finer ones.
+LOTS = (64, 4096)
 #: Rows that are numbered in one task.
 RANKED_AT_ONCE = 20_000
 
 
-def place_large(totals: dict[int, int], room: list[int]) -> dict[int, list[tuple[int, int]]]:
-    """The shards of each group, each with the number of members placed up to there.
+def admit(asking: list[tuple[int, int, int, int]], room: list[int]) -> list[tuple[int, int, int]]:
+    """How many lots each shard admits: ``(magnitude, shard, lots)``, the largest groups first.
 
-    The largest group comes first. It fills the emptiest shards until the
-    rest of it fits in one, and that goes where it leaves the least room.
-    ``room`` is lowered by what is placed.
+    ``asking`` has ``(magnitude, shard, lot, rows)``. Smaller groups wait
+    while larger ones that were turned away may find room elsewhere in the
+    next round. ``room`` is lowered by what is admitted.
     """
-    placed = {}
-    for group, total in sorted(totals.items(), key=lambda item: (-item[1], item[0])):
-        parts, left = [], total
-        while left:
-            fitting = [shard for shard, free in enumerate(room) if free >= left]
-            shard = min(fitting, key=room.__getitem__) if fitting else room.index(max(room))
-            taken = min(room[shard], left)
-            room[shard] -= taken
-            left -= taken
-            parts.append((total - left, shard))
-        placed[group] = parts
-    return placed
+    lots: dict[int, dict[int, dict[int, int]]] = defaultdict(lambda: defaultdict(dict))
+    for magnitude, shard, lot, rows in asking:
+        lots[magnitude][shard][lot] = rows
+    admitted, refused = [], False
+    for magnitude in sorted(lots, reverse=True):
+        if admitted and refused:
+            break
+        for shard, sizes in lots[magnitude].items():
+            until = 0
+            for lot, rows in sorted(sizes.items()):
+                if rows > room[shard]:
+                    refused = True
+                    break
+                room[shard] -= rows
+                until = lot + 1
+            if until:
+                admitted.append((magnitude, shard, until))
+    return admitted
 
 
 def place_linked(groups: DataFrame, room: list[int]) -> DataFrame:
-    """``groups`` with the ``shard`` where each one meets, null for those that stay where they are.
+    """``groups`` with the ``shard`` where each one meets, null for those that find no room as a whole.
 
-    A group has a ``link`` and ``held``, the number ``n`` of its members that
-    start in each ``shard``. Each round is one small table of changes for the
-    driver. ``room`` is what the groups leave free where they start. Once no
-    lot fits, a lot may overfill shards by half as many rows as it has groups:
-    each row too many cuts one group at most, so more are mended than cut.
+    A group has a ``link``, its ``total`` and ``held``, the number ``n`` of
+    its members that start in each ``shard``. Each round is one small table of
+    sums for the driver.
     """
-    placed = written(groups.withColumn("shard", F.lit(None).cast("int")), "linked-groups")
-    crowded = False
-    for turn in count():
-        wishes = _wishes(placed, [shard for shard, free in enumerate(room) if free > 0 or crowded], turn)
-        movers = wishes.select("lot", "wish", F.explode("held").alias("from")).where("from.shard != wish")
-        gain = F.struct(F.col("wish").alias("shard"), F.col("from.n").alias("n"))
-        loss = F.struct(F.col("from.shard").alias("shard"), (-F.col("from.n")).alias("n"))
-        each = movers.select("lot", F.explode(F.array(gain, loss)).alias("change"))
-        changes: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for row in each.groupBy("lot", "change.shard").agg(F.sum("change.n").alias("n")).collect():
-            changes[row.lot].append((row.shard, row.n))
-        asking = wishes.where("wish is not null").groupBy("lot").count().collect() if crowded else []
-        groups_of = {row.lot: row["count"] for row in asking}
-        admitted = []
-        for lot, change in sorted(changes.items()):
-            if sum(max(0, n - room[shard]) - max(0, -room[shard]) for shard, n in change) <= groups_of.get(lot, 0) // 2:
-                admitted.append(lot)
-                for shard, n in change:
-                    room[shard] -= n
-        if not admitted:
-            if crowded:
-                return placed
-            crowded = True
-            continue
-        met = F.when(F.array_contains(F.lit(admitted), F.col("lot")), F.col("wish"))
-        placed = written(wishes.select("link", "held", F.coalesce("shard", met).alias("shard")), "linked-groups")
-
-
-def _wishes(placed: DataFrame, free: list[int], turn: int) -> DataFrame:
-    """The groups with the shard where each one that is apart would like to meet, and the lot its request is in.
-
-    That is the shard with most of its members among the ``free`` ones, or
-    any free one if it has no member there. Ties go by a hash, so that no
-    shard is asked for more than others.
+    placed, turn = written(groups.withColumn("shard", F.lit(None).cast("int")), "linked-groups"), 0
+    for lots in LOTS:
+        while True:
+            wishes = _wishes(placed, room, turn, lots)
+            asking = wishes.where("wish is not null").groupBy("magnitude", "wish", "lot").agg(F.sum("total"))
+            admitted = admit([tuple(row) for row in asking.collect()], room)
+            if not admitted:
+                break
+            table = placed.sparkSession.createDataFrame(admitted, "magnitude int, wish int, until int")
+            heard = wishes.join(F.broadcast(table), ["magnitude", "wish"], "left")
+            met = F.when(F.col("lot") < F.col("until"), F.col("wish"))
+            placed = written(heard.select("link", "total", "held", F.coalesce("shard", met).alias("shard")), "linked-groups")
+            turn += 1
+    return placed
+
+
+def _wishes(placed: DataFrame, room: list[int], turn: int, lots: int) -> DataFrame:
+    """The groups with the shard where each one that is apart would like to meet, its magnitude, and its request's lot.
+
+    That is the shard with most of its members among those with room for all
+    of them, or any such shard if it has no member there. Ties go by a hash,
+    so that no shard is asked for more than others.
     """
-    if not free:
-        return placed.withColumns({"wish": F.lit(None).cast("int"), "lot": F.lit(0)})
-    inside = F.filter("held", lambda h: F.array_contains(F.lit(free), h["shard"]))
+    free = F.lit(room)
+    inside = F.filter("held", lambda h: F.get(free, h["shard"]) >= F.col("total"))
     sized = F.transform(inside, lambda h: F.struct(h["n"], F.xxhash64("link", h["shard"]), h["shard"].alias("shard")))
-    other = F.get(F.lit(free), F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(len(free))).cast("int"))
-    wish = F.when(F.col("shard").isNull() & (F.size("held") > 1), F.coalesce(F.array_max(sized)["shard"], other))
-    lot = F.pmod(F.xxhash64("link", F.lit(turn), F.lit("lot")), F.lit(LOTS)).cast("int")
-    return placed.withColumns({"wish": wish, "lot": lot})
+    others = F.filter(F.lit(list(range(len(room)))), lambda shard: F.get(free, shard) >= F.col("total"))
+    other = F.get(others, F.pmod(F.xxhash64("link", F.lit(turn)), F.greatest(F.size(others), F.lit(1))).cast("int"))
+    return placed.withColumns(
+        {
+            "wish": F.when(F.col("shard").isNull(), F.coalesce(F.array_max(sized)["shard"], other)),
+            "magnitude": F.floor(F.log2("total")).cast("int"),
+            "lot": F.pmod(F.xxhash64("link", F.lit(turn), F.lit("lot")), F.lit(lots)).cast("int"),
+        }
+    )
 
 
 def _evened(counts: list[int], quotas: list[int], shard: Column, rank: Column) -> tuple[Column, Column]:
@@ -135,13 +127,6 @@ def _evened(counts: list[int], quotas: list[int], shard: Column, rank: Column) -
     return new_shard.cast("int"), new_slot.cast("long")
 
 
-def _started(room: list[int]) -> Column:
-    """The shard a document starts in, by a hash of its id: each one as often as it has room."""
-    ends = list(accumulate(room))
-    place = dealt(max(1, ends[-1]), "doc_id")
-    return sum((place >= end).cast("int") for end in ends[:-1]) + F.lit(0)
-
-
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and its gapless ``slot`` for every document."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -159,29 +144,25 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     buckets = max(1, total // shards // RANKED_AT_ONCE)
     order = ["doc_id", "text_crc32", "size"]
 
-    totals = rows.where("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    large = {row.link: row.n for row in totals.where(F.col("n") > total // LARGE_GROUPS).collect()}
-    room = list(quotas)
-    parts = [(link, *map(list, zip(*ends, strict=True))) for link, ends in place_large(large, room).items()]
-    table = docs.sparkSession.createDataFrame(parts, "_link long, ends array<long>, shards array<int>")
-    marked = rows.join(F.broadcast(table), F.col("link") == F.col("_link"), "left")
-    members = ranked(marked.where("ends is not null"), "link", order, dealt(buckets * shards, "doc_id", "text_crc32"))
-    part = F.size(F.filter("ends", lambda end: end <= F.col("rank")))
-    first = members.select(*order, F.get("shards", part).alias("shard"), F.lit(False).alias("single"))
-
-    others = marked.where("ends is null").select(*order, "link", _started(room).alias("home"))
-    cells = others.where("link is not null").groupBy("link", "home").agg(F.count(F.lit(1)).alias("n"))
-    held = F.collect_list(F.struct(F.col("home").alias("shard"), "n")).alias("held")
-    groups = written(cells.groupBy("link").agg(held, F.sum("n").alias("total")).where("total > 1").drop("total"), "groups")
-    for row in groups.select(F.explode("held").alias("h")).groupBy("h.shard").agg(F.sum("h.n").alias("n")).collect():
-        room[row.shard] -= row.n
-    placed = place_linked(groups, room).select(F.col("link").alias("_link"), "shard", F.explode("held").alias("h"))
-    named = placed.select("_link", F.col("h.shard").alias("_home"), F.coalesce("shard", "h.shard").alias("_shard"))
-    rest = others.join(named, (F.col("link") == F.col("_link")) & (F.col("home") == F.col("_home")), "left").select(
-        *order, F.coalesce("_shard", "home").alias("shard"), F.col("_shard").isNull().alias("single")
+    sizes = rows.where("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("n"))
+    part_rows = max(1, total // shards)
+    oversized = F.broadcast(sizes.where(F.col("n") > part_rows).select("link"))  # no more than there are shards
+    cut = ranked(rows.join(oversized, "link", "left_semi"), "link", order, dealt(buckets * shards, "doc_id", "text_crc32"))
+    parts = cut.withColumn("link", F.xxhash64("link", F.floor(F.col("rank") / part_rows))).drop("rank")
+    started = written(
+        parts.unionByName(rows.join(oversized, "link", "left_anti")).withColumn("home", dealt(shards, "doc_id").cast("int")),
+        "started-documents",
     )
 
-    joined = written(first.unionByName(rest), "placed-documents")
+    cells = started.where("link is not null").groupBy("link", "home").agg(F.count(F.lit(1)).alias("n"))
+    held = F.collect_list(F.struct(F.col("home").alias("shard"), "n")).alias("held")
+    groups = cells.groupBy("link").agg(F.sum("n").alias("total"), held).where("total > 1")
+    placed = place_linked(groups, list(quotas)).where("shard is not null")
+    named = placed.select(F.col("link").alias("_link"), F.explode("held.shard").alias("_home"), F.col("shard").alias("_shard"))
+    met = started.join(named, (F.col("link") == F.col("_link")) & (F.col("home") == F.col("_home")), "left")
+    moved = met.select(*order, F.coalesce("_shard", "home").alias("shard"), F.col("_shard").isNull().alias("single"))
+
+    joined = written(moved, "placed-documents")
     found = {row.shard: row["count"] for row in joined.groupBy("shard").count().collect()}
     bucket = F.col("single").cast("long") * buckets + dealt(buckets, "doc_id", "text_crc32")
     numbered = ranked(joined, "shard", order, bucket)

@@ -107,6 +107,17 @@ def test_a_text_larger_than_a_shard_takes_as_few_as_hold_it(spark):
     assert rows.shard.value_counts().tolist() == [1000] * 6
 
 
+def test_groups_of_all_sizes_meet_by_the_same_rounds(spark):
+    """Groups of 2 to 300 rows in shards of 500: no size is treated apart, and nearly all meet."""
+    sizes = [300, 280, 200, 150, 120, *[40] * 8, *[7] * 40, *[2] * 300]
+    texts = [f"group {g}" for g, size in enumerate(sizes) for _ in range(size)]
+    texts += [f"single {i}" for i in range(3000 - len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.shard_documents(docs, shards=6).toPandas().sort_values("doc_id")
+    apart = rows.assign(text=texts).groupby("text").shard.nunique() > 1
+    assert rows.shard.value_counts().tolist() == [500] * 6 and apart.sum() <= 2
+
+
 def test_few_vectors_are_searched_exactly_and_odd_ones_left_out(spark):
     random = np.random.default_rng(5)
     vectors = [(i, random.normal(size=4).tolist()) for i in range(40)]
