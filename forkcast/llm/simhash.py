@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from forkcast.llm.components import connected_components
 from forkcast.llm.rows import beside_texts, map_texts, written
+from forkcast.operators.joins import join_checked
 
 BITS = 64
 SHINGLE_WORDS = 4
@@ -37,8 +38,10 @@ HASH_SEED = 42
 
 #: Fingerprints that one group of variants starts from, on average.
 GROUP_FINGERPRINTS = 2048
-#: Variants spelled out at once; larger groups are halved by one more bit first.
+#: Variants spelled out at once; those of larger groups are dealt into portions.
 VARIANTS_AT_ONCE = 4_000_000
+#: A group with more fingerprints than this is worked through by several tasks, at most ``MOST_TASKS``.
+CROWDED_GROUP, MOST_TASKS = 16_384, 64
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -74,60 +77,90 @@ def ball(bits: int, radius: int) -> np.ndarray:
     return np.array(masks, dtype=np.uint64)
 
 
-def shared_variants(prints: np.ndarray, radius: np.ndarray, bits: int, odd: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _portion(values: np.ndarray, bits: int) -> np.ndarray:
+    """A number of so many bits for each value, each bit the parity of half the value's.
+
+    Changing a value by a mask changes its number by the mask's number, so the
+    variants that fall into a portion can be named without making the others.
+    """
+    halves = np.random.default_rng(5).integers(0, 2**64, bits, dtype=np.uint64)
+    found = np.zeros(len(values), dtype=np.int64)
+    for i, half in enumerate(halves):
+        found |= (np.bitwise_count(values & half) & 1).astype(np.int64) << i
+    return found
+
+
+def _by_portion(values: np.ndarray, bits: int) -> list[np.ndarray]:
+    """The positions of the values in each portion."""
+    numbers = _portion(values, bits)
+    return np.split(np.argsort(numbers, kind="stable"), np.cumsum(np.bincount(numbers, minlength=2**bits))[:-1])
+
+
+def shared_variants(
+    prints: np.ndarray, radius: np.ndarray, bits: int, odd: bool = False, part: int = 0, parts: int = 1
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of fingerprints that share a variant of their low ``bits`` bits, paired with the first that has it.
 
     ``radius`` says how many of those bits each fingerprint may still change.
     With ``odd``, the first is one that reaches the variant with a change to
-    spare, so that no pair is more than an odd distance apart.
+    spare, so that no pair is more than an odd distance apart. Variants are
+    spelled out portion by portion; of ``parts`` (a power of two) equal
+    shares of them only number ``part`` is looked at.
     """
-    sizes = np.array([len(ball(bits, r)) for r in range(int(radius.max(initial=0)) + 1)])
-    if sizes[radius].sum() > VARIANTS_AT_ONCE and bits > 1:
-        bit = (prints >> np.uint64(bits - 1)) & np.uint64(1)
-        for value in (0, 1):
-            left = radius - (bit != value)
-            inside = np.flatnonzero(left >= 0)
-            if len(inside) > 1:
-                for one, first in shared_variants(prints[inside], left[inside], bits - 1, odd):
-                    yield inside[one], inside[first]
-        return
+    balls = {int(r): ball(bits, int(r)) for r in np.unique(radius)}
+    total = sum(len(masks) * int((radius == r).sum()) for r, masks in balls.items())
+    split = max(parts.bit_length() - 1, math.ceil(math.log2(max(1, total / VARIANTS_AT_ONCE))))
     low = prints & np.uint64((1 << bits) - 1)
-    variants, owners, spares = [], [], []
-    for r in np.unique(radius):
+    reaching = []
+    for r, masks in balls.items():
+        spare = np.bitwise_count(masks) <= r - odd
         own = np.flatnonzero(radius == r)
-        spares.append(np.tile(np.bitwise_count(ball(bits, int(r))) <= r - odd, len(own)))
-        variants.append((low[own, None] ^ ball(bits, int(r))).ravel())
-        owners.append(np.repeat(own, len(ball(bits, int(r)))))
-    variant, owner = np.concatenate(variants), np.concatenate(owners)
+        reaching.append((masks, spare, _by_portion(masks, split), [own[places] for places in _by_portion(low[own], split)]))
+    for portion in range(part, 2**split, parts):
+        variants, owners, spares = [], [], []
+        for masks, spare, masks_in, owners_in in reaching:
+            for number, own in enumerate(owners_in):
+                chosen = masks_in[number ^ portion]
+                if len(own) and len(chosen):
+                    variants.append((low[own, None] ^ masks[chosen]).ravel())
+                    owners.append(np.repeat(own, len(chosen)))
+                    spares.append(np.tile(spare[chosen], len(own)))
+        if variants:
+            yield from _first_sharers(np.concatenate(variants), np.concatenate(owners), np.concatenate(spares), len(prints))
+
+
+def _first_sharers(
+    variant: np.ndarray, owner: np.ndarray, spare: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The owners of each variant that several have, paired with the first of them that has a change to spare."""
     in_order = np.sort(variant)
     met = np.unique(in_order[1:][in_order[1:] == in_order[:-1]])
     if not len(met):
         return
     place = np.minimum(np.searchsorted(met, variant), len(met) - 1)
     shared = met[place] == variant
-    place, owner, spare = place[shared], owner[shared], np.concatenate(spares)[shared]
-    first = np.full(len(met), len(prints))
+    place, owner, spare = place[shared], owner[shared], spare[shared]
+    first = np.full(len(met), count)
     np.minimum.at(first, place[spare], owner[spare])
-    linked = first[place] < len(prints)
-    pairs = np.unique(np.stack([owner, first[place]])[:, linked], axis=1)
-    yield pairs[0], pairs[1]
+    linked = first[place] < count
+    yield owner[linked], first[place[linked]]
 
 
 def _roots(count: int, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each of ``count`` positions the smallest one that the pairs lead to."""
+    """For each of ``count`` positions the smallest one that the pairs lead to.
+
+    Pairs are merged as they come and not kept.
+    """
     root = np.arange(count)
-    found = list(pairs)
-    if not found:
-        return root
-    a, b = (np.concatenate(side) for side in zip(*found, strict=True))
-    while True:
-        before = root.copy()
-        low = np.minimum(root[a], root[b])
-        np.minimum.at(root, a, low)
-        np.minimum.at(root, b, low)
-        root = root[root]
-        if (root == before).all():
-            return root
+    for a, b in pairs:
+        while (root[a] != root[b]).any():
+            one, other = root[a], root[b]
+            low = np.minimum(one, other)
+            np.minimum.at(root, one, low)
+            np.minimum.at(root, other, low)
+            while (root[root] != root).any():
+                root = root[root]
+    return root
 
 
 def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -146,14 +179,23 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) ->
         "fingerprint", F.col("own").bitwiseXOR(F.col("mask")).alias("variants"), F.bit_count("mask").alias("changed")
     )
 
+    sizes = sent.groupBy("variants").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWDED_GROUP)
+    tasks = F.least(F.lit(MOST_TASKS), F.pow(F.lit(2), F.ceil(F.log2(F.col("n") / CROWDED_GROUP)))).cast("int")
+    crowded = join_checked(sent, sizes.select("variants", tasks.alias("parts")), "variants", "left")
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = crowded.select("*", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")).select(
+        "fingerprint", "changed", "part", parts.alias("parts"), (F.col("variants") * MOST_TASKS + F.col("part")).alias("place")
+    )
+
     def meet(group: pa.Table) -> pa.Table:
+        part, parts = (group[name][0].as_py() for name in ("part", "parts"))
         signed = np.sort(group["fingerprint"].to_numpy())
         order = np.argsort(group["fingerprint"].to_numpy())
         left = radius - group["changed"].to_numpy()[order].astype(np.int64)
         unsigned = signed.view(np.uint64)
 
         def verified() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for one, other in shared_variants(unsigned, left, rest, max_distance % 2 == 1):
+            for one, other in shared_variants(unsigned, left, rest, max_distance % 2 == 1, part, parts):
                 near = np.bitwise_count(unsigned[one] ^ unsigned[other]) <= max_distance
                 yield one[near], other[near]
 
@@ -161,7 +203,7 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) ->
         moved = root != np.arange(len(signed))
         return pa.table({"a": signed[moved], "b": signed[root[moved]]})
 
-    return sent.groupBy("variants").applyInArrow(meet, "a long, b long")
+    return dealt.groupBy("place").applyInArrow(meet, "a long, b long")
 
 
 def _rooted(prints: DataFrame, order: Column, max_distance: int) -> DataFrame:
