@@ -4,8 +4,9 @@ A bounded sample of the vectors gives a graph of nearest neighbours, which is
 cut into parts of equal size with few links between them. A small network
 learns which part a vector belongs to. It then files every vector under its
 likeliest part and sends every query to its several likeliest ones, where
-all vectors are compared exactly. How many parts a query visits is set by
-the share of the sample's own neighbours that this finds.
+all vectors are compared exactly. How many parts a query visits is measured:
+some probes are compared with every vector, and enough parts are visited to
+find nearly all of their true neighbours.
 
 Parts are compared in blocks of bounded size, so a vector that very many
 rows share fills more blocks, not a larger task.
@@ -29,20 +30,21 @@ from pyspark.sql import functions as F
 from forkcast.llm.rows import written
 
 NEIGHBOURS = 10
-#: Vectors that the partitioning is learned from, at most about this many.
-SAMPLE_VECTORS = 6000
-ROWS_PER_PART, MAX_PARTS = 1000, 256
-TARGET_RECALL = 0.95
+#: The partitioning is learned from this many vectors, or from so many for each part if that is more.
+SAMPLE_VECTORS, SAMPLE_PER_PART = 6000, 20
+#: Parts grow in number with the table, up to a bound that keeps the sample small enough for one machine.
+ROWS_PER_PART, MAX_PARTS = 1000, 1024
+#: Vectors that are compared with all others, and the share of their neighbours that visits must find.
+PROBES, TARGET_RECALL = 200, 0.96
 #: Candidates, and queries, that are compared in one task at once.
 BLOCK_ROWS = 4000
 
 
 class Router(NamedTuple):
-    """A network with one hidden layer that scores the parts, and how many of them a query visits."""
+    """A network with one hidden layer that scores the parts."""
 
     hidden: np.ndarray
     output: np.ndarray
-    visits: int
 
     def parts(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` likeliest parts of each vector, the likeliest first."""
@@ -117,7 +119,7 @@ def balanced_parts(graph: np.ndarray, parts: int, rounds: int = 20) -> np.ndarra
 def train_router(vectors: np.ndarray, parts: int, steps: int = 300) -> Router:
     """Partition a sample's neighbour graph and learn it."""
     if parts < 2:
-        return Router(np.zeros((vectors.shape[1] + 1, 1)), np.zeros((2, 1)), 1)
+        return Router(np.zeros((vectors.shape[1] + 1, 1)), np.zeros((2, 1)))
     graph = neighbour_graph(vectors, NEIGHBOURS)
     target = np.eye(parts)[balanced_parts(graph, parts)]
     random = np.random.default_rng(11)
@@ -135,11 +137,7 @@ def train_router(vectors: np.ndarray, parts: int, steps: int = 300) -> Router:
             moment[0] = 0.9 * moment[0] + 0.1 * slope
             moment[1] = 0.99 * moment[1] + 0.01 * slope**2
             weight -= 0.02 * (moment[0] / (1 - 0.9**step)) / (np.sqrt(moment[1] / (1 - 0.99**step)) + 1e-8)
-    ranks = np.argsort(np.argsort(-_scores(vectors, *weights)[1], axis=1, kind="stable"), axis=1)
-    filed = ranks.argmin(axis=1)
-    reached = np.sort(ranks[np.arange(len(vectors))[:, None], filed[graph]].ravel())
-    visits = int(reached[min(len(reached) - 1, int(TARGET_RECALL * len(reached)))]) + 1
-    return Router(*weights, min(parts, max(visits, 2)))
+    return Router(*weights)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -172,6 +170,32 @@ def _filed(vectors: DataFrame, router: Router, visits: int) -> DataFrame:
     return found.select("vec_id", "embedding", F.explode("parts").alias("part"))
 
 
+def _visits(candidates: DataFrame, router: Router, probes: np.ndarray, parts: int, k: int) -> int:
+    """How many of its likeliest parts a query must visit to find ``TARGET_RECALL`` of its ``k`` nearest others.
+
+    The probes are compared with all filed vectors; of each batch, a probe's
+    nearest go on.
+    """
+    if parts < 2 or not len(probes):
+        return 1
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows, part = _matrix(batch.column(0), batch.num_rows), batch.column(1).to_numpy()
+                squares = (probes**2).sum(axis=1)[:, None] + (rows**2).sum(axis=1) - 2 * probes @ rows.T
+                near = np.argsort(squares, axis=1)[:, : k + 1]
+                columns = np.repeat(np.arange(len(probes)), near.shape[1]), np.take_along_axis(squares, near, axis=1).ravel(), part[near].ravel()
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["probe", "square", "part"])
+
+    found = candidates.select("embedding", "part").mapInArrow(compare, "probe long, square double, part long")
+    rank = F.row_number().over(Window.partitionBy("probe").orderBy("square", "part"))
+    true = found.withColumn("rank", rank).where(F.col("rank").between(2, k + 1)).select("probe", "part").collect()  # the first is itself
+    order = np.argsort(router.parts(probes, parts), axis=1)
+    reached = np.sort([order[row.probe, row.part] for row in true])
+    return int(reached[min(len(reached) - 1, int(TARGET_RECALL * len(reached)))]) + 1 if len(reached) else 1
+
+
 def _nearest_in_block(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def compare(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         found: list[tuple] = []
@@ -197,12 +221,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (Euclidean distance) of each query's nearest others."""
     rows = usable_vectors(vectors)
     total = rows.count()
-    chosen = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(1_000_000)) < int(1e6 * min(1, SAMPLE_VECTORS / max(1, total)))
-    sample = [row.embedding for row in rows.where(chosen).orderBy("vec_id").select("embedding").collect()]
-    parts = min(MAX_PARTS, total // ROWS_PER_PART, len(sample) // 20)
-    router = train_router(np.array(sample, dtype=float).reshape(len(sample), len(sample[0]) if sample else 0), parts)
+    parts = min(MAX_PARTS, total // ROWS_PER_PART)
+    wanted = max(SAMPLE_VECTORS, SAMPLE_PER_PART * parts)
+    chosen = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(1_000_000)) < int(1e6 * min(1, wanted / max(1, total)))
+    taken = [row.embedding for row in rows.where(chosen).orderBy("vec_id").select("embedding").collect()]
+    sample = np.array(taken, dtype=float).reshape(len(taken), len(taken[0]) if taken else 0)
+    parts = min(parts, len(sample) // SAMPLE_PER_PART)
+    router = train_router(sample, parts)
     candidates = written(_filed(rows, router, 1), "filed-vectors")
-    queries = written(_filed(rows.where(is_query), router, router.visits), "routed-queries")
+    visits = _visits(candidates, router, sample[:: max(1, len(sample) // PROBES)], parts, k)
+    queries = written(_filed(rows.where(is_query), router, visits), "routed-queries")
 
     def blocks(filed: DataFrame) -> Column:
         sizes = {row.part: row["count"] for row in filed.groupBy("part").count().collect()}

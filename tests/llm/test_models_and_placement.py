@@ -145,3 +145,20 @@ def test_learned_partitions_reach_the_recall(spark, monkeypatch):
         nearest = set(np.argsort(distance)[1:11].tolist())
         hits += len(nearest & {r.vec_id for r in found if r.query_id == query})
     assert hits >= 0.9 * 300
+
+
+def test_clustered_vectors_need_few_visits(spark, monkeypatch):
+    """20 parts over 100 tight clusters: most parts needn't be looked at."""
+    monkeypatch.setattr(neighbours, "ROWS_PER_PART", 200)
+    seen, count = [], neighbours._visits
+    monkeypatch.setattr(neighbours, "_visits", lambda *args: seen.append((count(*args), args[3])) or seen[-1][0])
+    random = np.random.default_rng(8)
+    rows = random.normal(size=(100, 16))[random.integers(0, 100, 4000)] * 3 + random.normal(size=(4000, 16)) * 0.3
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 100 == 0).collect()
+    hits = 0
+    for query in range(0, 4000, 100):
+        nearest = set(np.argsort(((rows - rows[query]) ** 2).sum(axis=1))[1:11].tolist())
+        hits += len(nearest & {r.vec_id for r in found if r.query_id == query})
+    visits, parts = seen[0]
+    assert parts == 20 and visits <= parts / 5 and hits >= 0.9 * 400
