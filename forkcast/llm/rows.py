@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,14 +73,44 @@ def filter_texts(docs: DataFrame, keep_text: Callable[[Iterator[str | None]], It
     return docs.mapInArrow(run, docs.schema)
 
 
+_work_tables: ContextVar[list[str] | None] = ContextVar("work_tables", default=None)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a table in the session's shared folder: computed once, and whole after an executor is lost."""
     spark = df.sparkSession
     path = fresh_dir(spark, name)
+    made = _work_tables.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def file_at(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path there."""
+    return fs.FileSystem.from_uri("/" + path[5:].lstrip("/") if path.startswith("file:") else path)
+
+
+@contextmanager
+def work_tables() -> Iterator[list[str]]:
+    """Lists the tables that ``written`` makes inside; those still listed at the end are removed.
+
+    A table that is needed later must be taken off the list. Only tables made
+    inside may be on it.
+    """
+    made: list[str] = []
+    token = _work_tables.set(made)
+    try:
+        yield made
+    finally:
+        _work_tables.reset(token)
+        for path in made:
+            system, place = file_at(path)
+            if system.get_file_info(place).type == fs.FileType.Directory:
+                system.delete_dir(place)
+
+
 def sent_once(spark: SparkSession, data: object) -> Broadcast:
     """Plain data of bounded size for ``made_once``."""
     return spark.sparkContext.broadcast({"data": data})

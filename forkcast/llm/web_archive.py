@@ -34,11 +34,10 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.llm.rows import written
+from forkcast.llm.rows import file_at, written
 from forkcast.operators.joins import join_checked
 from forkcast.sources.workspace import fresh_dir
 
@@ -54,11 +53,6 @@ END, END_64_PLACE, END_64, ENTRY, MEMBER = b"PK\5\6", b"PK\6\7", b"PK\6\6", b"PK
 LONGEST_COMMENT = 65_535
 
 
-def file_at(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path there."""
-    return fs.FileSystem.from_uri("/" + path[5:].lstrip("/") if path.startswith("file:") else path)
-
-
 def payload_digest(payload: bytes) -> str:
     """The bare SHA-1 of a payload in base32."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
