@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forkcast.llm import language_id, packing, quality_rules, secrets, simhash
 from forkcast.llm.jobs import vocabulary
-from forkcast.llm.rows import read_documents, training_rows, written
+from forkcast.llm.rows import read_documents, training_rows, work_tables, written
 
 
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,8 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The packed sequences of a folder's documents."""
-    result = read_documents(spark, folder)
+    """The packed sequences of a folder's documents.
+
+    A stage's input and work tables are removed once its result is written.
+    """
+    result, before = read_documents(spark, folder), []
     for name, stage in STAGES:
-        result = written(stage(spark, result, folder), f"corpus-{name}")
+        with work_tables() as made:
+            made += before
+            result = written(stage(spark, result, folder), f"corpus-{name}")
+            before = [made.pop()]
     return result
