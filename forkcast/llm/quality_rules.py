@@ -17,6 +17,7 @@ base rules alone decide. Repeated rows are judged each for itself.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.llm.rows import filter_texts, map_texts, written
+from forkcast.llm.rows import beside_texts, map_texts, written
 from forkcast.llm.text_stats import CHAR_CLASSES, TextStats, text_stats
 
 #: Digits and characters beyond ASCII count with the lower-case letters: a number or a
@@ -35,8 +36,8 @@ _OTHER_CLASSES = [i for i in range(len(CHAR_CLASSES)) if i not in _WORD_CLASSES]
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
-MAX_CLASS_DISTANCE = 0.015
-MAX_WORD_DISTANCE = 0.13
+MAX_CLASS_DISTANCE = 0.1225
+MAX_WORD_DISTANCE = 0.3606
 MIN_WORDS_FOR_COMMON = 200
 MIN_REFERENCE_DOCS = 10
 
@@ -67,15 +68,15 @@ def _histograms(stats: TextStats) -> tuple[list[int], list[int]]:
     return [int(n) for n in classes], [*common, stats.n_words - sum(common)]
 
 
-def profiles(docs: DataFrame, keep: tuple[str, ...] = ("doc_id", "lang")) -> DataFrame:
-    """Counts and histograms of every document's whole text."""
+def _profile(texts: Iterator[str | None]) -> Iterator[tuple]:
+    for text in texts:
+        s = text_stats(text)
+        yield s.n_words, s.word_chars, s.n_symbols, s.n_dup_lines, s.n_repeat_words, *_histograms(s)
 
-    def compute(texts: Iterator[str | None]) -> Iterator[tuple]:
-        for text in texts:
-            s = text_stats(text)
-            yield s.n_words, s.word_chars, s.n_symbols, s.n_dup_lines, s.n_repeat_words, *_histograms(s)
 
-    return map_texts(docs, compute, PROFILE_FIELDS, keep)
+def profiles(docs: DataFrame, keep: tuple[str, ...] = ("doc_id", "lang")) -> DataFrame:
+    """Counts and histograms of every document's whole text."""
+    return map_texts(docs, _profile, PROFILE_FIELDS, keep)
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
@@ -94,12 +95,12 @@ def divergence(rows: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def _nearest(classes: np.ndarray, common: np.ndarray, references: dict[str, Reference]) -> tuple[np.ndarray, np.ndarray]:
-    """Both distances of each row from the reference that is nearest over the two together."""
+    """Both Jensen-Shannon distances of each row from the reference that is nearest over the two together."""
     by_class = np.array([divergence(_shares(classes), ref[0]) for ref in references.values()])
     by_word = np.array([divergence(_shares(common), ref[1]) for ref in references.values()])
     best = (by_class + by_word).argmin(axis=0)
     at = np.arange(len(classes))
-    return by_class[best, at], by_word[best, at]
+    return np.sqrt(by_class[best, at]), np.sqrt(by_word[best, at])
 
 
 def _matrix(column: pa.Array, rows: int) -> np.ndarray:
@@ -196,13 +197,23 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the quality rules keep, with all their columns."""
-    references = fit_references(written(profiles(docs), "text-profiles"))
+    """The documents that the quality rules keep, with all their columns.
 
-    def keep_text(texts: Iterator[str | None]) -> Iterator[bool]:
-        for text in texts:
-            s = text_stats(text)
-            classes, common = (np.array([h], dtype=float) for h in _histograms(s))
-            yield bool(_verdicts(np.array([s.n_words]), np.array([s.n_repeat_words]), classes, common, references)[1][0])
+    Every text is counted once: its counts are written beside it, and judged
+    in batches once the references are known.
+    """
+    fields = re.sub(r"(\w+) (?=long|array)", r"_profile_\1 ", PROFILE_FIELDS)
+    counted = written(beside_texts(docs, _profile, fields), "profiled-documents")
+    names, own = docs.columns, len(docs.columns)
+    profile = counted.select("lang", *[F.col(c).alias(c.removeprefix("_profile_")) for c in counted.columns[own:]])
+    references = fit_references(profile)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                n, _, _, _, repeated, classes, common = batch.columns[own:]
+                histograms = _matrix(classes, len(n)), _matrix(common, len(n))
+                kept = _verdicts(n.to_numpy(), repeated.to_numpy(), *histograms, references)[1]
+                yield batch.select(names).filter(pa.array(kept))
 
-    return filter_texts(docs, keep_text)
+    return counted.mapInArrow(run, docs.schema)
