@@ -40,8 +40,9 @@ HASH_SEED = 42
 GROUP_FINGERPRINTS = 2048
 #: Variants spelled out at once; those of larger groups are dealt into portions.
 VARIANTS_AT_ONCE = 4_000_000
-#: A group with more fingerprints than this is worked through by several tasks, at most ``MOST_TASKS``.
-CROWDED_GROUP, MOST_TASKS = 16_384, 64
+#: A group with more variants than this is worked through by several tasks, at most ``MOST_TASKS``. Only many
+#: different fingerprints around one centre make it so large: groups have about 4 million, whatever the corpus.
+CROWDED_GROUP, MOST_TASKS = 32_000_000, 64
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -179,7 +180,8 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) ->
         "fingerprint", F.col("own").bitwiseXOR(F.col("mask")).alias("variants"), F.bit_count("mask").alias("changed")
     )
 
-    sizes = sent.groupBy("variants").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWDED_GROUP)
+    reached = F.lit([len(ball(rest, radius - changed)) for changed in range(radius + 1)])
+    sizes = sent.groupBy("variants").agg(F.sum(F.get(reached, "changed")).alias("n")).where(F.col("n") > CROWDED_GROUP)
     tasks = F.least(F.lit(MOST_TASKS), F.pow(F.lit(2), F.ceil(F.log2(F.col("n") / CROWDED_GROUP)))).cast("int")
     crowded = join_checked(sent, sizes.select("variants", tasks.alias("parts")), "variants", "left")
     parts = F.coalesce("parts", F.lit(1))
