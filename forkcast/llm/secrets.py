@@ -174,9 +174,11 @@ def mask_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFram
         F.monotonically_increasing_id().alias("row"),
     )
     found = written(marked, "documents-with-candidates")
-    joined = found.select("doc", "row").join(_judged(found), F.col("row") == F.col("judged_row"), "left")
-    text = F.when(F.col("judged").isNull(), F.col("doc.text")).otherwise(_masked(F.col("doc.text"), F.col("judged")))
-    return joined.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    hit = found.where(F.exists("pieces", lambda p: p["value"].isNotNull()))
+    masked = hit.join(_judged(hit), F.col("row") == F.col("judged_row"))
+    changed = masked.select(F.col("doc").withField("text", _masked(F.col("doc.text"), F.col("judged"))).alias("doc"))
+    clean = found.where(~F.exists("pieces", lambda p: p["value"].isNotNull())).select("doc")
+    return clean.unionByName(changed).select("doc.*")
 
 
 def _masked(text: Column, judged: Column) -> Column:
