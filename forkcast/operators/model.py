@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.operators.joins import join_checked
+from forkcast.operators.onboarding import distinct_submissions
 from forkcast.sources.workspace import shared_dir
 from forkcast.vocabulary import SPLIT_SEED, TRAIN_FRACTION
 
@@ -233,18 +234,25 @@ def recommend_for_requests(
     )
 
 
-def predict_holdout(model: RatingModel, split: DataFrame) -> DataFrame:
-    """Held-out rows the model can score, with ``prediction = u.v`` as float.
+def with_predictions(model: RatingModel, rated: DataFrame, how: str = "inner") -> DataFrame:
+    """``rated`` with the model's ``prediction`` u.v as a double, not clamped.
 
-    The factors join as checked sides, so a recipe with a large share of all
-    ratings is not shuffled to one task.
+    Rows whose user or recipe has no factors go, or stay with a NULL where
+    ``how`` is "left". The factors join as checked sides, so a recipe with a
+    large share of all ratings is not shuffled to one task.
     """
     recipes = model.itemFactors.select(F.col("id").alias("recipe_id"), F.col("features").alias("recipe_factors"))
     users = model.userFactors.select(F.col("id").alias("user_id"), F.col("features").alias("user_factors"))
-    rated = join_checked(join_checked(holdout_rows(split), recipes, "recipe_id"), users, "user_id")
+    known = join_checked(join_checked(rated, recipes, "recipe_id", how), users, "user_id", how)
     products = F.zip_with("user_factors", "recipe_factors", lambda u, v: u.cast("double") * v)
     prediction = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    return rated.select("user_id", "recipe_id", "rating", prediction.cast("float").alias("prediction"))
+    return known.select(*rated.columns, prediction.alias("prediction"))
+
+
+def predict_holdout(model: RatingModel, split: DataFrame) -> DataFrame:
+    """Held-out rows the model can score, with ``prediction = u.v`` as float."""
+    scored = with_predictions(model, holdout_rows(split))
+    return scored.withColumn("prediction", F.col("prediction").cast("float"))
 
 
 def evaluate_holdout_rmse(predictions: DataFrame, train: DataFrame) -> DataFrame:
@@ -265,6 +273,32 @@ def evaluate_holdout_rmse(predictions: DataFrame, train: DataFrame) -> DataFrame
     )
 
 
+def error_by_month(model: RatingModel, train: DataFrame, submitted: DataFrame) -> DataFrame:
+    """The model's error on ratings submitted in each month (UTC), against predicting the mean training rating.
+
+    Each submission counts once, if it gives 1 to 5 stars. ``ratings_scored``
+    are those whose user and recipe the model knows; without any, both
+    errors are NULL.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("submitted_at") / 86400).cast("int"))
+    stars = F.col("rating").between(1, 5) & F.col("submitted_at").isNotNull()
+    rated = distinct_submissions(submitted.filter(stars)).select(
+        F.trunc(day, "month").alias("month"), "user_id", "recipe_id", F.col("rating").cast("double").alias("rating")
+    )
+    train_mean = usable_ratings(train).select(F.avg(F.col("rating").cast("double"))).scalar()
+    scored = with_predictions(model, rated, "left").select(
+        "month",
+        (F.col("prediction") - F.col("rating")).alias("err"),
+        F.when(F.col("prediction").isNotNull(), train_mean - F.col("rating")).alias("baseline_err"),
+    )
+    return scored.groupBy("month").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count("err").alias("ratings_scored"),
+        F.sqrt(F.avg(F.col("err") * F.col("err"))).alias("rmse"),
+        F.sqrt(F.avg(F.col("baseline_err") * F.col("baseline_err"))).alias("baseline_rmse"),
+    )
+
+
 def activity_bucket(count: Column) -> Column:
     """Users by number of training ratings: '1', '2-4', '5-19', '20+'."""
     return (

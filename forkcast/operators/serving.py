@@ -14,12 +14,12 @@ adaptive execution splits the hot recipes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.functions.preferences import fits_cook_time, fits_spice
 from forkcast.operators.joins import join_checked
-from forkcast.vocabulary import TOP_N
+from forkcast.vocabulary import COOK_TIME_30, COOK_TIME_60, NO_SPICY, TOP_N
 
 RESULT_COLUMNS = (
     "request_id",
@@ -41,6 +41,9 @@ def catalog_fields(catalog: DataFrame) -> DataFrame:
     )
 
 
+#: Stands for all answers that filter nothing.
+ANY_ANSWER = 0
+
 ANSWER_COLUMNS = ("k", "cook_time", "spicy_pref")
 
 
@@ -135,6 +138,88 @@ def personalize(
     return ranked.select(*columns)
 
 
+def popular_by_answers(
+    popular: DataFrame, catalog: DataFrame, n: int = TOP_N, include_15_min: bool = False
+) -> DataFrame:
+    """The ``n`` most rated recipes for each pair of answers that filter differently, as one list a row.
+
+    ``popular``: ``(recipe_id, num_reviews)``. A recipe that fits with several
+    catalog rows is listed with the first of them. The answers are
+    ``cook_time`` and ``spicy_pref`` as ``filtering_answers`` gives them, so
+    there are six rows at most.
+    """
+    answers = F.array(
+        *[
+            F.struct(F.lit(time).alias("cook_time"), F.lit(spice).alias("spicy_pref"))
+            for time in (COOK_TIME_30, COOK_TIME_60, ANY_ANSWER)
+            for spice in (NO_SPICY, ANY_ANSWER)
+        ]
+    )
+    counts = popular.select(F.col("recipe_id").cast("bigint").alias("recipe_key"), "recipe_id", "num_reviews")
+    offered = join_checked(catalog_fields(catalog), counts, "recipe_key").select("*", F.explode(answers).alias("answer"))
+    fitting = offered.filter(
+        fits_cook_time("answer.cook_time", "time_to_cook", include_15_min)
+        & fits_spice("answer.spicy_pref", "spicy_or_no")
+    )
+    first_row = F.min(F.struct("name", "recipe_url", "time_to_cook", "spicy_or_no")).alias("fields")
+    recipes = fitting.groupBy("answer", "recipe_id", "num_reviews").agg(first_row)
+    # only the first n of each task's recipes are shuffled for this window
+    most_rated = Window.partitionBy("answer").orderBy(F.desc("num_reviews"), F.asc("recipe_id"))
+    best = recipes.withColumn("place", F.row_number().over(most_rated)).filter(F.col("place") <= n)
+    lists = best.groupBy("answer").agg(F.array_sort(F.collect_list(F.struct("place", "recipe_id", "fields"))).alias("fillers"))
+    return lists.select("answer.*", "fillers")
+
+
+def filtering_answers() -> tuple[Column, Column]:
+    """``cook_time`` and ``spicy_pref`` with every answer that filters nothing as ``ANY_ANSWER``."""
+    time, spice = F.col("cook_time"), F.col("spicy_pref")
+    return (
+        F.when(time.isin(COOK_TIME_30, COOK_TIME_60), time).otherwise(ANY_ANSWER).alias("cook_time"),
+        F.when(spice == NO_SPICY, spice).otherwise(ANY_ANSWER).alias("spicy_pref"),
+    )
+
+
+def fill_lists(
+    served: DataFrame,
+    routed: DataFrame,
+    popular: DataFrame,
+    catalog: DataFrame,
+    n: int = TOP_N,
+    include_15_min: bool = False,
+) -> DataFrame:
+    """Served lists filled up to ``n`` rows with the most rated recipes that fit the request's answers.
+
+    ``served`` rows stay as they are, with ``source`` 'model'. Fillers have
+    ``source`` 'popular' and no rating, come after them, and repeat no recipe
+    of the list. A routed request without any row gets fillers only. A list
+    lacks at most ``n`` recipes less those it holds, so the ``n`` most rated ones
+    for its answers always hold enough to choose from.
+    """
+    held = served.groupBy("request_id").agg(
+        F.count(F.lit(1)).cast("int").alias("length"), F.collect_set("recipe_id").alias("held")
+    )
+    lists = routed.select("request_id", "user_id", "user_type", *filtering_answers()).join(held, "request_id", "left")
+    short = lists.withColumn("length", F.coalesce("length", F.lit(0))).filter(F.col("length") < n)
+    # six rows of at most n recipes each
+    fillers = F.broadcast(popular_by_answers(popular, catalog, n, include_15_min))
+    unused = F.filter("fillers", lambda f: ~F.coalesce(F.array_contains("held", f["recipe_id"]), F.lit(False)))
+    added = (
+        short.join(fillers, ["cook_time", "spicy_pref"])
+        .select("*", F.posexplode(F.slice(unused, F.lit(1), F.lit(n) - F.col("length"))).alias("pos", "filler"))
+        .select(
+            "request_id",
+            (F.col("length") + F.col("pos") + 1).cast("int").alias("rank"),
+            "user_id",
+            "user_type",
+            "filler.recipe_id",
+            F.lit(None).cast("float").alias("rating"),
+            "filler.fields.*",
+            F.lit("popular").alias("source"),
+        )
+    )
+    return served.withColumn("source", F.lit("model")).unionByName(added)
+
+
 def flatten_recommendations(lists: DataFrame) -> DataFrame:
     """Nested ``(user_id, recommendations array<struct<recipe_id, rating>>)`` as one row per element.
 

@@ -16,12 +16,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.operators import catalog, cleaning, fold_in, lateness, model, onboarding, serving, similarity, stats
+from forkcast.operators import (
+    catalog,
+    cleaning,
+    fold_in,
+    lateness,
+    model,
+    onboarding,
+    serving,
+    similarity,
+    starters,
+    stats,
+)
 from forkcast.plans import recommend
 from forkcast.sources import tables
 from forkcast.sources.csv import read_csv, write_csv
 from forkcast.sources.rating_log import RatingLog, overwrite_log, read_log_location
-from forkcast.sources.schemas import RATING_LOG, RAW_RATINGS, RECIPE_CATALOG
+from forkcast.sources.schemas import RATING_LOG, RAW_RATINGS, RECIPE_CATALOG, STARTER_RECIPES
 from forkcast.sources.versions import TableVersions
 from forkcast.sources.workspace import fresh_dir
 
@@ -315,6 +326,15 @@ def starter_ratings_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
     return onboarding.starter_ratings_by_cuisine(tables.starter_recipes(spark, data_dir), _log(spark, data_dir))
 
 
+def refresh_starter_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the onboarding picks with today's ratings, and those no user can reach as a table beside them."""
+    path = fresh_dir(spark, "starter-recipes")
+    old = tables.starter_recipes(spark, data_dir)
+    starters.refresh_starters(old, _log(spark, data_dir)).write.parquet(f"{path}/picks")
+    starters.unreachable_starters(old).write.parquet(f"{path}/unreachable")
+    return tables.read_parquet(spark, f"{path}/picks", STARTER_RECIPES)
+
+
 def redelivered_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submission ids delivered more than once."""
     return onboarding.redelivered_submissions(tables.submitted_ratings(spark, data_dir))
@@ -429,6 +449,13 @@ def holdout_rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFra
     return model.holdout_rmse_by_user_activity(predictions, model.training_rows(split))
 
 
+def model_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the log model on the ratings submitted in each month, to decide how often to train anew."""
+    split = split_ratings(spark, data_dir)
+    fitted = log_model(spark, data_dir, split)
+    return model.error_by_month(fitted, model.training_rows(split), tables.submitted_ratings(spark, data_dir))
+
+
 # Seed of the second fit that the stability report compares with the log model.
 STABILITY_SEED = 7
 
@@ -495,6 +522,17 @@ def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.recommendations
 
 
+def fill_short_recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mixed batch with every list filled up to twenty by the most rated recipes that fit its answers."""
+    return recommend.serve_full_lists(
+        _log_with_appends(spark, data_dir),
+        tables.user_requests(spark, data_dir),
+        tables.starter_recipes(spark, data_dir),
+        tables.recipe_catalog(spark, data_dir),
+        tables.submitted_ratings(spark, data_dir),
+    )
+
+
 def recommendation_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog coverage and concentration of one mixed serving batch."""
     return serving.catalog_coverage(serve_requests(spark, data_dir), tables.recipe_catalog(spark, data_dir))

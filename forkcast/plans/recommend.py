@@ -38,8 +38,8 @@ from forkcast.operators.onboarding import (
     starter_seeds,
     submitted_log_rows,
 )
-from forkcast.operators.serving import personalize
-from forkcast.operators.stats import popular_rating_rows
+from forkcast.operators.serving import fill_lists, personalize
+from forkcast.operators.stats import popular_rating_rows, popular_recipes
 from forkcast.sources.rating_log import RatingLog
 from forkcast.vocabulary import (
     K_NEW,
@@ -69,11 +69,12 @@ class ServingSettings:
 
 @dataclass
 class Served:
-    """A batch's recommendations and the model that produced them."""
+    """A batch's recommendations, the model that produced them, and the grown log behind it."""
 
     recommendations: DataFrame
     model: RatingModel
     split: DataFrame
+    log: DataFrame
 
 
 def grown_log(log: DataFrame | RatingLog, new_rows: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def train_and_serve(
 ) -> Served:
     """Threshold, split, fit one model, score the routed requests, personalize."""
     model, split = fit_batch_model(rows, settings)
-    return Served(serve_with(model, routed, catalog, settings, carry, max_k), model, split)
+    return Served(serve_with(model, routed, catalog, settings, carry, max_k), model, split, rows)
 
 
 def recommend_new_users(
@@ -182,6 +183,26 @@ def serve_requests(
     return train_and_serve(rows, routed, catalog, settings, carry=("user_type",))
 
 
+def serve_full_lists(
+    log: DataFrame | RatingLog,
+    requests: DataFrame,
+    starter: DataFrame,
+    catalog: DataFrame,
+    submitted: DataFrame,
+    settings: ServingSettings = ServingSettings(),
+) -> DataFrame:
+    """``serve_requests``, with short lists filled up by the most rated recipes that fit the answers."""
+    served = serve_requests(log, requests, starter, catalog, submitted, settings)
+    return fill_lists(
+        served.recommendations.checkpoint(),
+        route_requests(requests, settings.k_new, settings.k_returning),
+        popular_recipes(served.log, settings.min_ratings),
+        catalog,
+        settings.n,
+        settings.include_15_min,
+    )
+
+
 def recommend_with_factors(
     recipe_factors: DataFrame,
     requests: DataFrame,

@@ -3,8 +3,8 @@
 Each version is a folder of its own, and a small Parquet table lists the
 finished ones. A new version counts from the moment its line is added, which is
 the last step. A run that fails before that leaves the old version current,
-and nothing is deleted, so readers of an old version finish undisturbed. One
-job at a time may replace a table.
+and nothing is deleted unless ``delete_old`` is called, so readers of an old
+version finish undisturbed. One job at a time may replace a table.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ class TableVersions:
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType) -> None:
         self.spark, self.root, self.schema = spark, root, schema
+        self._written: set[str] = set()
 
     @classmethod
     def begin(cls, spark: SparkSession, root: str, schema: StructType, existing: str) -> TableVersions:
@@ -36,8 +37,11 @@ class TableVersions:
         line = self.spark.createDataFrame([(version, path, rows)], VERSIONS).coalesce(1)
         line.write.mode("append").parquet(f"{self.root}/versions")
 
+    def _versions(self) -> DataFrame:
+        return self.spark.read.schema(VERSIONS).parquet(f"{self.root}/versions").orderBy(F.desc("version"))
+
     def _current(self):
-        return self.spark.read.schema(VERSIONS).parquet(f"{self.root}/versions").orderBy(F.desc("version")).first()
+        return self._versions().first()
 
     def read(self) -> DataFrame:
         """A fresh scan of the current version."""
@@ -62,6 +66,7 @@ class TableVersions:
         """
         version = self._current().version + 1
         path = f"{self.root}/version-{version:06d}-{uuid.uuid4().hex[:8]}"
+        self._written.add(path)
         self._in_schema(rows).write.parquet(path)
         written = self.spark.read.schema(self.schema).parquet(path).count()
         if expected is not None and written != expected:
@@ -69,6 +74,18 @@ class TableVersions:
         self._commit(version, path, written)
         return self.read()
 
+    def delete_old(self) -> list[str]:
+        """Delete the data of old versions that this object wrote; return the folders of the others that still exist."""
+        left = []
+        for version in self._versions().collect()[1:]:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(version.path)
+            files = folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+            if version.path in self._written:
+                files.delete(folder, True)
+            elif files.exists(folder):
+                left.append(version.path)
+        return left
+
     def compact(self, file_bytes: int = FILE_BYTES) -> DataFrame:
         """Merge the current version's files into at most one for each started ``file_bytes`` of their size."""
         rows = self.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from forkcast.operators import catalog, cleaning, lateness, model, onboarding, similarity, stats
+from forkcast.operators import catalog, cleaning, lateness, model, onboarding, similarity, starters, stats
 from forkcast.plans import jobs, recommend
 from forkcast.streaming import jobs as stream_jobs
 from tests.helpers import assert_same_rows, duck_views
@@ -47,6 +47,7 @@ CASES = {
     "request_lateness_audit": (jobs.request_lateness_audit, lateness.LATE_DELIVERIES_SQL),
     "rebuild_rating_log": (jobs.rebuild_rating_log, jobs.REBUILD_RATING_LOG_SQL),
     "clean_recipe_catalog": (jobs.clean_recipe_catalog, catalog.CLEAN_CATALOG_SQL),
+    "refresh_starter_recipes": (jobs.refresh_starter_recipes, starters.REFRESH_STARTERS_SQL),
     "stream_ratings_after_requests": (stream_jobs.stream_ratings_after_requests, stream_jobs.RATINGS_AFTER_REQUESTS_SQL),
     "route_requests": (jobs.route_requests, onboarding.ROUTE_REQUESTS_SQL),
     "parse_cuisines": (jobs.parse_cuisines, onboarding.PARSE_CUISINES_SQL),
