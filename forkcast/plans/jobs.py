@@ -439,7 +439,7 @@ def evaluate_recommendation_lists(spark: SparkSession, data_dir: str) -> DataFra
     """Share of held-out liked recipes in each user's top twenty, against showing everyone the most rated."""
     split = split_ratings(spark, data_dir)
     lists = model.top_k_recommendations(log_model(spark, data_dir, split), 20)
-    return model.evaluate_lists(lists, split)
+    return model.evaluate_lists(lists.checkpoint(), split)  # read twice, but scored once
 
 
 def holdout_rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
