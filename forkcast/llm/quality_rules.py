@@ -1,7 +1,8 @@
 """Quality rules: text that looks unlike its language is turned away.
 
 Every document gives two histograms: its character classes and its share of
-common words. A language's reference is the mean histogram of its
+common words. Which words are common is counted on the documents of each
+language, so any language can be judged. A language's reference is the mean histogram of its
 documents, taken twice more over those no further from it than the average,
 so that tables and symbol noise do not bend it. A document is compared with
 the nearest reference by the Jensen-Shannon distance (in bits, 0 to 1). Two
@@ -18,7 +19,7 @@ base rules alone decide. Repeated rows are judged each for itself.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.llm.rows import beside_texts, map_texts, written
-from forkcast.llm.text_stats import CHAR_CLASSES, TextStats, text_stats
+from forkcast.llm.rows import Compute, beside_texts, map_texts, texts_of, written
+from forkcast.llm.text_stats import CHAR_CLASSES, text_stats
+from forkcast.operators.joins import join_checked
 
 #: Digits and characters beyond ASCII count with the lower-case letters: a number or a
 #: foreign passage in a short text is no fault.
@@ -41,18 +43,10 @@ MAX_WORD_DISTANCE = 0.3606
 MIN_WORDS_FOR_COMMON = 200
 MIN_REFERENCE_DOCS = 10
 
-#: Frequent words of written English, German, French and Spanish.
-COMMON_WORDS = tuple(
-    dict.fromkeys(
-        (
-            "the of and to in a is that it for was with as on be at by this from or an are which not "
-            "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es "
-            "de la le et les des en un du une que est pour qui dans par plus pas au sur avec il sont "
-            "el y los del se las por para con no su al lo como más pero sus ya una"
-        ).split()
-    )
-)
-_COMMON_BYTES = [word.encode() for word in COMMON_WORDS]
+#: How many words the word histograms count at most; all others count together.
+COMMON_WORDS = 100
+#: Word shares that a task adds up before it passes them on.
+SHARES_AT_ONCE = 500_000
 
 Reference = tuple[np.ndarray, np.ndarray]
 
@@ -62,21 +56,57 @@ PROFILE_FIELDS = (
 )
 
 
-def _histograms(stats: TextStats) -> tuple[list[int], list[int]]:
-    common = [stats.words.get(word, 0) for word in _COMMON_BYTES]
-    classes = [stats.classes[_WORD_CLASSES].sum(), *stats.classes[_OTHER_CLASSES]]
-    return [int(n) for n in classes], [*common, stats.n_words - sum(common)]
+def common_words(docs: DataFrame, most: int = COMMON_WORDS) -> list[bytes]:
+    """The lower-cased words that fill most of a usual document of any language, at most ``most`` of them.
+
+    A document counts the same whatever its length, from ``MIN_WORDS`` words
+    on. Languages with fewer than ``MIN_REFERENCE_DOCS`` documents name none.
+    """
 
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: Counter = Counter()
 
-def _profile(texts: Iterator[str | None]) -> Iterator[tuple]:
-    for text in texts:
-        s = text_stats(text)
-        yield s.n_words, s.word_chars, s.n_symbols, s.n_dup_lines, s.n_repeat_words, *_histograms(s)
+        def summed() -> pa.RecordBatch:
+            langs, words = zip(*total)
+            return pa.RecordBatch.from_pydict({"lang": langs, "word": words, "millionths": list(total.values())})
+
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
+                words = text.encode("utf-8", "surrogatepass").lower().split()
+                if len(words) >= MIN_WORDS:
+                    for word, n in Counter(words).items():
+                        total[lang, word] += 1_000_000 * n // len(words)
+                if len(total) >= SHARES_AT_ONCE:
+                    yield summed()
+                    total.clear()
+        if total:
+            yield summed()
+
+    texts = docs.where("lang is not null and text is not null").select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    parts = texts.mapInArrow(shares, "lang string, word binary, millionths long")
+    filled = parts.groupBy("lang", "word").agg(F.sum("millionths").alias("n"))
+    sizes = texts.groupBy("lang").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= MIN_REFERENCE_DOCS)
+    first = join_checked(filled, sizes, "lang").orderBy(F.desc(F.col("n") / F.col("docs")), "lang", "word").limit(most)
+    return sorted({bytes(row.word) for row in first.select("word").collect()})
+
+
+def _profiler(common: list[bytes]) -> Compute:
+    """Computes ``PROFILE_FIELDS`` of texts, with the histogram of the given words."""
+
+    def profile(texts: Iterator[str | None]) -> Iterator[tuple]:
+        for text in texts:
+            s = text_stats(text)
+            classes = [s.classes[_WORD_CLASSES].sum(), *s.classes[_OTHER_CLASSES]]
+            found = [s.words.get(word, 0) for word in common]
+            histograms = [int(n) for n in classes], [*found, s.n_words - sum(found)]
+            yield s.n_words, s.word_chars, s.n_symbols, s.n_dup_lines, s.n_repeat_words, *histograms
+
+    return profile
 
 
 def profiles(docs: DataFrame, keep: tuple[str, ...] = ("doc_id", "lang")) -> DataFrame:
     """Counts and histograms of every document's whole text."""
-    return map_texts(docs, _profile, PROFILE_FIELDS, keep)
+    return map_texts(docs, _profiler(common_words(docs)), PROFILE_FIELDS, keep)
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
@@ -199,11 +229,11 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that the quality rules keep, with all their columns.
 
-    Every text is counted once: its counts are written beside it, and judged
-    in batches once the references are known.
+    Once the common words are known, every text's counts are written beside
+    it, and judged in batches once the references are known too.
     """
     fields = re.sub(r"(\w+) (?=long|array)", r"_profile_\1 ", PROFILE_FIELDS)
-    counted = written(beside_texts(docs, _profile, fields), "profiled-documents")
+    counted = written(beside_texts(docs, _profiler(common_words(docs)), fields), "profiled-documents")
     names, own = docs.columns, len(docs.columns)
     profile = counted.select("lang", *[F.col(c).alias(c.removeprefix("_profile_")) for c in counted.columns[own:]])
     references = fit_references(profile)
