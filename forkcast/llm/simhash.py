@@ -220,9 +220,9 @@ def _rooted(prints: DataFrame, order: Column, max_distance: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id`` reachable."""
     prints = written(fingerprints(docs, shingle_words), "fingerprints")
-    rooted = _rooted(prints, F.col("doc_id"), max_distance)
+    rooted = written(_rooted(prints, F.col("doc_id"), max_distance), "fingerprint-roots")
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = written(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint-components")
+    named = written(join_checked(rooted, smallest, "root").select("fingerprint", "component_id"), "fingerprint-components")
     hexed = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
     return prints.join(named, "fingerprint").select("doc_id", hexed, "component_id")
 
