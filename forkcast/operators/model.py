@@ -10,7 +10,8 @@ Repeatability. The split is a hash of ``(user_id, recipe_id, seed)``, so it
 depends only on row values: it does not move when the input is
 repartitioned, and every repeat of a pair lands on the same side. ALS gets
 an explicit seed and explicit block counts, because both change the
-factors.
+factors. Unless they are set, the block counts follow from the number of
+ratings, so the same ratings give the same blocks on any machine.
 
 Cost. Scoring is users x recipes x rank, so requests are scored with
 ``recommendForUserSubset`` for the requested users only, and one model
@@ -34,8 +35,9 @@ from forkcast.vocabulary import SPLIT_SEED, TRAIN_FRACTION
 SPLIT_BUCKETS = 10_000
 SPLIT_MODULUS = 1_000_003
 
-
-DEFAULT_BLOCKS = 10
+#: ALS blocks of each side where none are set: one for so many ratings, and so many at least.
+BLOCK_RATINGS = 1_000_000
+LEAST_BLOCKS = 10
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,9 @@ class AlsParams:
     """ALS settings; block counts are explicit so that reruns agree.
 
     Block counts left as ``None`` come from the session setting
-    ``forkcast.als.blocks``. It is the parallelism of every sweep, and it must
-    stay the same between runs that should agree. A local session may leave
-    it out (10); a cluster must set it, to about its number of executor cores.
+    ``forkcast.als.blocks``, or else from the number of ratings. They are the
+    parallelism of every sweep, and must stay the same between runs that
+    should agree.
     """
 
     rank: int = 5
@@ -58,13 +60,9 @@ class AlsParams:
     checkpoint_interval: int = 10
 
 
-def _blocks(spark, given: int | None) -> int:
-    if given:
-        return given
+def _blocks(spark, given: int | None, ratings: int) -> int:
     conf = spark.conf.get("forkcast.als.blocks", None)
-    if not conf and not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set forkcast.als.blocks to about the number of executor cores; it is the parallelism of ALS")
-    return int(conf) if conf else DEFAULT_BLOCKS
+    return given or int(conf or max(LEAST_BLOCKS, -(-ratings // BLOCK_RATINGS)))
 
 
 def pair_bucket(seed: int, buckets: int = SPLIT_BUCKETS) -> Column:
@@ -113,8 +111,8 @@ def holdout_rows(split: DataFrame) -> DataFrame:
     return usable_ratings(split.filter(~F.col("in_train"))).select("user_id", "recipe_id", "rating")
 
 
-def als_estimator(params: AlsParams = AlsParams(), spark=None) -> ALS:
-    """The ALS estimator for ``params``; block counts default to the session setting."""
+def als_estimator(params: AlsParams = AlsParams(), spark=None, ratings: int = 0) -> ALS:
+    """The ALS estimator for ``params`` and a number of ``ratings``, which matters for block counts that are not set."""
     spark = spark or SparkSession.getActiveSession()
     return ALS(
         userCol="user_id",
@@ -127,8 +125,8 @@ def als_estimator(params: AlsParams = AlsParams(), spark=None) -> ALS:
         implicitPrefs=False,
         coldStartStrategy="drop",
         seed=params.seed,
-        numUserBlocks=_blocks(spark, params.num_user_blocks),
-        numItemBlocks=_blocks(spark, params.num_item_blocks),
+        numUserBlocks=_blocks(spark, params.num_user_blocks, ratings),
+        numItemBlocks=_blocks(spark, params.num_item_blocks, ratings),
         checkpointInterval=params.checkpoint_interval,
     )
 
@@ -171,9 +169,10 @@ def train_rating_model(train: DataFrame, params: AlsParams = AlsParams()) -> Rat
     """
     shared_dir(train.sparkSession)
     rows = usable_ratings(train).select("user_id", "recipe_id", "rating")
-    if rows.isEmpty():
+    ratings = rows.count()
+    if not ratings:
         return EmptyModel(train.sparkSession, params.rank)
-    return als_estimator(params, train.sparkSession).fit(rows)
+    return als_estimator(params, train.sparkSession, ratings).fit(rows)
 
 
 def model_factors(model: RatingModel) -> DataFrame:

@@ -178,3 +178,15 @@ def test_top_k_overlap_between_seeds_is_a_share(planted, fitted):
     row = model.top_k_overlap(m, other, 5).collect()[0]
     assert row.users == m.userFactors.count()
     assert 0.0 <= row.identical_share <= row.mean_overlap <= 1.0
+
+
+def test_a_fit_needs_no_settings_on_a_cluster(spark, planted, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://hub:7077")
+    fit = model.train_rating_model(planted, model.AlsParams(max_iter=1))
+    assert fit.userFactors.count() == 60 and fit.itemFactors.count() == 25
+
+
+def test_blocks_follow_from_the_ratings_unless_they_are_set(spark):
+    blocks = [model.als_estimator(model.AlsParams(), spark, n).getNumUserBlocks() for n in (1, 10_000_000, 10_000_001)]
+    assert blocks == [10, 10, 11]
+    assert model.als_estimator(model.AlsParams(num_item_blocks=3), spark, 10**8).getNumItemBlocks() == 3
