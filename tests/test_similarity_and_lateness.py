@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
+
+import pyarrow as pa
 
 from forkcast.operators import lateness, similarity
 from forkcast.sources.schemas import RATING_LOG
@@ -28,6 +30,31 @@ def test_similar_recipes_ignore_repeats_low_ratings_and_nan(spark):
     assert sorted(map(tuple, got)) == [(1, 1, 2, 6, 1.0), (2, 1, 1, 6, 1.0), (3, 1, 1, 3, 0.5)]
 
 
+def test_pairs_of_recipes_are_counted_where_they_arise_not_shuffled(spark):
+    log = spark.createDataFrame([(u, r, 5.0) for u in range(6) for r in range(9)], RATING_LOG)
+    plan = similarity.similar_recipes(log)._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("FlatMapGroupsInArrow", 1)
+    assert "Exchange" not in after and "Exchange" in before
+
+
+def test_partners_are_the_same_in_slices_of_any_size(monkeypatch):
+    draw = random.Random(6)
+    users = [sorted(draw.sample(range(-20, 20), draw.randint(1, 12))) for _ in range(60)]
+    fans = Counter(r for liked in users for r in liked)
+    shared = Counter(pair for liked in users for pair in permutations(liked, 2))
+    want = set()
+    for a in fans:
+        ranked = sorted((-n / (fans[a] + fans[b] - n), b, n) for (x, b), n in shared.items() if x == a)
+        want |= {(a, i + 1, b, n, -s) for i, (s, b, n) in enumerate(ranked[:3])}
+    lists = [{"own": liked, "liked": liked, "fans": [fans[r] for r in liked]} for liked in users]
+    schema = pa.schema({"own": pa.list_(pa.int32()), "liked": pa.list_(pa.int32()), "fans": pa.list_(pa.int64())})
+    batches = [pa.RecordBatch.from_pylist(lists[i : i + 7], schema) for i in range(0, 60, 7)]
+    for pairs in (1, 50, 10**6):
+        monkeypatch.setattr(similarity, "SLICE_PAIRS", pairs)
+        (got,) = similarity._count_partners(3)(iter(batches))
+        assert {tuple(r.values()) for r in got.to_pylist()} == want and got.num_rows == len(want)
+
+
 def test_late_deliveries_equal_brute_force(spark):
     draw, start = random.Random(4), dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     steps = (dt.timedelta(microseconds=1), dt.timedelta(milliseconds=300), dt.timedelta(minutes=50), dt.timedelta(days=2))
