@@ -98,7 +98,9 @@ class ByteBpe:
         A space and letters are always one match.
         """
         matches = [[part] if part[1:].isalpha() and part[0] == " " else self._split.findall(part) for part in parts]
-        mapped = [match.encode().decode("latin-1").translate(_TO_CHARS) for found in matches for match in found]
+        # the byte between the matches is never part of UTF-8
+        text = b"\xff".join([match.encode() for found in matches for match in found])
+        mapped = text.decode("latin-1").translate(_TO_CHARS).split(_TO_CHARS[0xFF]) if text else []
         ids = iter(self._model.encode(mapped, num_threads=1) if len(mapped) > 1 else map(self._model.encode, mapped))
         return [next(ids) if len(found) == 1 else list(chain.from_iterable(islice(ids, len(found)))) for found in matches]
 
@@ -112,6 +114,23 @@ class ByteBpe:
             for parts in self._words.of(group):
                 yield list(chain.from_iterable(parts))
 
+    @cached_property
+    def _coded_words(self) -> WordCache:
+        """For each word its ids as decimals, with a space before each, and the bytes they decode to."""
+        decimals = [b" %d" % i for i in range(len(self.pieces))]
+
+        def code(parts: list[str]) -> list[tuple[bytes, bytes]]:
+            return [(b"".join([decimals[i] for i in ids]), self.decode(ids)) for ids in self._encode_parts(parts)]
+
+        return WordCache(code)
+
+    def round_trips(self, texts: Iterable[str | None]) -> Iterator[tuple[bytes, bytes]]:
+        """For each text its ids as decimals, with a space before each, and the bytes they decode to."""
+        for group in grouped(texts):
+            for parts in self._coded_words.of(group):
+                written, decoded = zip(*parts, strict=True)
+                yield b"".join(written), b"".join(decoded)
+
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self.pieces.__getitem__, ids))
@@ -139,10 +158,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     codec = sent_once(docs.sparkSession, read_ranks(ranks_path))
 
     def compute(texts: Iterator[str | None]) -> Iterator[tuple]:
-        bpe = made_once(codec, ByteBpe)
-        decimals = [str(i) for i in range(len(bpe.pieces))]
-        for ids in bpe.encode_all(texts):
-            written = " ".join(map(decimals.__getitem__, ids)).encode()
-            yield len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()
+        for written, decoded in made_once(codec, ByteBpe).round_trips(texts):
+            yield written.count(b" "), hashlib.sha256(written[1:]).hexdigest(), hashlib.sha256(decoded).hexdigest()
 
     return map_texts(docs, compute, "n_tokens long, ids_sha256 string, decoded_sha256 string")
